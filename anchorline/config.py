@@ -150,6 +150,10 @@ class SkewParams:
 
     max_keys: int = 32
     min_rows: int = 1_000_000
+    # A cohort (or other dimension unique on its key) is broadcast only when
+    # its counted rows are at most this many; beyond it, shuffle joins with
+    # the hot-key split are used.
+    broadcast_rows: int = 2_000_000
 
 
 @dataclass(frozen=True)

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from anchorline.config import SkewParams
 
 
-def hot_keys(facts: DataFrame, key: str, params: SkewParams) -> DataFrame:
-    """At most ``params.max_keys`` key values holding many rows of ``facts``.
+def hot_keys(facts: DataFrame, key: str, params: SkewParams) -> list:
+    """Up to ``params.max_keys`` key values holding at least ``min_rows`` rows.
 
-    A key is hot when it holds at least ``min_rows`` rows.  The result is lazy
-    and has at most ``max_keys`` rows whatever the data.
+    One aggregation pass over ``facts``; only the bounded top-k list reaches
+    the driver.
     """
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     top = counts.where(F.col("_rows") >= params.min_rows)
-    return top.orderBy(F.col("_rows").desc(), F.col(key)).limit(params.max_keys).select(key)
+    rows = top.orderBy(F.col("_rows").desc(), F.col(key)).limit(params.max_keys).collect()
+    return [r[0] for r in rows]
 
 
 def split_hot_join(
@@ -34,19 +35,23 @@ def split_hot_join(
     key: str,
     params: SkewParams,
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """``facts.join(dim, key, how)`` with hot keys of ``facts`` broadcast-joined.
 
     ``dim`` must be unique on ``key`` (a dimension), which bounds the
-    broadcast part by the number of hot keys.
+    broadcast part by the number of hot keys.  Without hot keys this is the
+    plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("split_hot_join supports inner and left joins")
-    hot = F.broadcast(hot if hot is not None else hot_keys(facts, key, params))
-    cold_part = facts.join(hot, key, "left_anti").join(dim, key, how)
-    dim_hot = dim.join(hot, key, "left_semi")
-    hot_part = facts.join(hot, key, "left_semi").join(F.broadcast(dim_hot), key, how)
+    hot = hot_keys(facts, key, params) if hot is None else hot
+    if not hot:
+        return facts.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(dim, key, how)
+    dim_hot = dim.where(is_hot)
+    hot_part = facts.where(is_hot).join(F.broadcast(dim_hot), key, how)
     return cold_part.unionByName(hot_part)
 
 

@@ -94,13 +94,20 @@ def tx_before_anchor(
     cohort: DataFrame,
     skew: SkewParams,
     carry: tuple[str, ...] = ("t0", "label"),
+    cohort_rows: int | None = None,
 ) -> DataFrame:
     """Every scoped row of a cohort user dated strictly before the user's ``t0``.
 
-    The cohort is one row per user; the join splits off the hottest users
+    The cohort is one row per user.  When its counted size ``cohort_rows`` is
+    within the broadcast bound it is broadcast and purchases are never
+    shuffled for the join; otherwise the join splits off the hottest users
     (bounded broadcast) so that a fleet account holding a large share of all
     purchases does not end up in a single join task.
     """
     dim = cohort.select("user_id", *carry)
     facts = scoped.where(F.col("user_id").isNotNull())
-    return split_hot_join(facts, dim, "user_id", skew).where(F.col("tx_date") < F.col("t0"))
+    if cohort_rows is not None and cohort_rows <= skew.broadcast_rows:
+        joined = facts.join(F.broadcast(dim), "user_id")
+    else:
+        joined = split_hot_join(facts, dim, "user_id", skew)
+    return joined.where(F.col("tx_date") < F.col("t0"))

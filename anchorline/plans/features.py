@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from anchorline.config import DEFAULT, FeatureWindow, Settings, add_months
 from anchorline.operators import activation, features, transactions
 from anchorline.operators.skew import split_hot_join
+from anchorline.session import checkpoint_dir
 from anchorline.sources import Sources
 
 FEATURE_COLUMNS = [
@@ -84,11 +85,39 @@ def _min_date(*days: dt.date | None) -> dt.date | None:
     return min(present) if present else None
 
 
-def feature_groups(src: Sources, cohort: DataFrame, window: FeatureWindow, settings: Settings = DEFAULT) -> FeatureGroups:
-    """Builds the five feature groups of ``cohort`` within ``window``."""
+def materialize_cohort(cohort: DataFrame, settings: Settings = DEFAULT) -> tuple[DataFrame, int]:
+    """Writes the cohort to the shared checkpoint folder and counts it.
+
+    Every feature group reads the cohort, so it is computed once; the
+    checkpoint also cuts its lineage, so a lost executor does not recompute
+    the activation history.  The count is the proven size bound that decides
+    whether the cohort may be broadcast.
+    """
+    checkpoint_dir(cohort.sparkSession)
+    stored = cohort.checkpoint(eager=True)
+    rows = stored.count()
+    if rows <= settings.skew.broadcast_rows:
+        stored = F.broadcast(stored)
+    return stored, rows
+
+
+def feature_groups(
+    src: Sources,
+    cohort: DataFrame,
+    window: FeatureWindow,
+    settings: Settings = DEFAULT,
+    cohort_rows: int | None = None,
+) -> FeatureGroups:
+    """Builds the five feature groups of ``cohort`` within ``window``.
+
+    ``cohort_rows`` is the counted size of an already materialized cohort;
+    without it the cohort is materialized here.
+    """
     vocab = settings.vocabulary
+    if cohort_rows is None:
+        cohort, cohort_rows = materialize_cohort(cohort, settings)
     scoped = transactions.scope_transactions(src.tx_headers, vocab, window.tx_from, window.tx_until)
-    before = transactions.tx_before_anchor(scoped, cohort, settings.skew, carry=("t0",))
+    before = transactions.tx_before_anchor(scoped, cohort, settings.skew, carry=("t0",), cohort_rows=cohort_rows)
     tx = features.transaction_features(before, vocab, window.trailing_months)
     cadence = features.purchase_cadence(transactions.key_day_gaps(scoped), cohort)
     tx = tx.join(cadence, "user_id", "left")
@@ -134,7 +163,8 @@ def feature_matrix(
     min_tx: int | None = 2,
 ) -> DataFrame:
     """Feature row per cohort user (``user_id, label, t0`` and the features)."""
-    return assemble_features(cohort, feature_groups(src, cohort, window, settings), min_tx)
+    cohort, rows = materialize_cohort(cohort, settings)
+    return assemble_features(cohort, feature_groups(src, cohort, window, settings, rows), min_tx)
 
 
 # ---------------------------------------------------------------- cohorts
