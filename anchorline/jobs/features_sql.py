@@ -276,3 +276,20 @@ SCORING_OUTCOMES_SQL = f"""WITH scored AS ({SCORING_SET_SQL}),
 labels AS ({REALIZED_LABELS_SQL})
 SELECT s.user_id, CAST(COALESCE(l.label, 0) AS INTEGER) AS outcome
 FROM scored s LEFT JOIN labels l ON l.user_id = s.user_id"""
+
+TRAINING_SET_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({training_set_sql(add_months(dt.date(2025, 1, 1), k), with_cutoff=True)}) b{k}"
+    for k in range(6)
+)
+
+SCORING_SET_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({scoring_set_sql(d, with_as_of=True)}) s{i}"
+    for i, d in enumerate((dt.date(2025, 6, 30), dt.date(2025, 7, 31), dt.date(2025, 8, 31), dt.date(2025, 9, 30)))
+)
+
+FIRST_ACTIVATION_SNAPSHOT_SQL = f"""SELECT user_id, CAST(arg_min(ts, struct_pack(t := ts, p := product)) AS DATE) AS activated_on,
+  arg_min(product, struct_pack(t := ts, p := product)) AS first_product,
+  MAX(loaded_at) AS last_loaded_at
+FROM (SELECT {uid('user_key')} AS user_id, ts, product, loaded_at FROM app_activity) a
+WHERE user_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY user_id"""

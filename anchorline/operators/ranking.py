@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from anchorline.config import DEFAULT, SkewParams
+from anchorline.operators.skew import split_hot_join
 from anchorline.session import checkpoint_dir
 
 
@@ -21,9 +23,20 @@ def global_rank(df: DataFrame, value: str, out: str, descending: bool = False, p
     ``value`` must be non-NULL.  ``partitions`` sets the number of ranges
     (default: the session's shuffle partition count).
     """
+    key = (-F.col(value)) if descending else F.col(value)
+    return rank_by(df, key, out, partitions)
+
+
+def rank_by(
+    df: DataFrame, key: F.Column, out: str, partitions: int | None = None, skew: SkewParams = DEFAULT.skew
+) -> DataFrame:
+    """Adds ``out``: 1 + the number of rows whose ``key`` is smaller (ascending rank).
+
+    ``key`` is any orderable, non-NULL expression, for instance a struct
+    that adds a tie-break.
+    """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key = (-F.col(value)) if descending else F.col(value)
     counts = df.groupBy(key.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     checkpoint_dir(spark)
     # Written to the shared checkpoint folder, so both uses below (and any
@@ -44,4 +57,5 @@ def global_rank(df: DataFrame, value: str, out: str, descending: bool = False, p
     ranks = local.join(F.broadcast(offsets), "_p").select(
         "_v", (F.col("_off") + F.col("_cum") - F.col("_n") + 1).alias(out)
     )
-    return df.withColumn("_v", key).join(ranks, "_v").drop("_v")
+    # ``ranks`` is unique per value; a value shared by many rows is split off.
+    return split_hot_join(df.withColumn("_v", key), ranks, "_v", skew).drop("_v")
