@@ -57,5 +57,9 @@ def rank_by(
     ranks = local.join(F.broadcast(offsets), "_p").select(
         "_v", (F.col("_off") + F.col("_cum") - F.col("_n") + 1).alias(out)
     )
-    # ``ranks`` is unique per value; a value shared by many rows is split off.
-    return split_hot_join(df.withColumn("_v", key), ranks, "_v", skew).drop("_v")
+    keyed = df.withColumn("_v", key)
+    # ``ranks`` is unique per value.  Broadcast it when its counted size is
+    # within the bound; otherwise a value shared by many rows is split off.
+    if ranged.count() <= skew.broadcast_rows:
+        return keyed.join(F.broadcast(ranks), "_v").drop("_v")
+    return split_hot_join(keyed, ranks, "_v", skew).drop("_v")
