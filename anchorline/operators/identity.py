@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from anchorline.config import SkewParams
 from anchorline.functions import user_id_from_text
 from anchorline.operators.skew import hot_keys, split_hot_join
-from anchorline.session import checkpoint_dir
+from anchorline.session import stash
 
 
 def device_links(devices: DataFrame) -> DataFrame:
@@ -47,11 +47,9 @@ def connected_components(links: DataFrame, skew: SkewParams, max_rounds: int = 6
 
     ``links`` holds ``(link, user_id)`` rows; repeats change nothing.
     """
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    edges = links.where(F.col("user_id").isNotNull()).distinct().checkpoint()
+    edges = stash(links.where(F.col("user_id").isNotNull()).distinct(), "edges")
     hot = hot_keys(edges, "link", skew)
-    labels = edges.select("user_id").distinct().withColumn("comp", F.col("user_id")).checkpoint()
+    labels = stash(edges.select("user_id").distinct().withColumn("comp", F.col("user_id")), "labels")
     for _ in range(max_rounds):
         link_min = edges.join(labels, "user_id").groupBy("link").agg(F.min("comp").alias("lcomp"))
         spread = split_hot_join(edges, link_min, "link", skew, hot=hot).groupBy("user_id").agg(
@@ -65,7 +63,7 @@ def connected_components(links: DataFrame, skew: SkewParams, max_rounds: int = 6
         jumped = split_hot_join(step, parent, "comp", skew).select(
             "user_id", F.least(F.col("comp"), F.col("pcomp")).alias("comp")
         )
-        jumped = jumped.checkpoint()
+        jumped = stash(jumped, "labels")
         changed = (
             jumped.join(labels.withColumnRenamed("comp", "old"), "user_id")
             .where(F.col("comp") != F.col("old"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anchorline.operators.ranking import rank_by
-from anchorline.session import checkpoint_dir
+from anchorline.session import stash
 
 EXCLUDED = ("user_id", "label", "t0")
 CATEGORICAL = "preferred_payment"
@@ -74,8 +74,7 @@ def fit(matrix: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> Prop
     # Every stage's fit and each optimizer pass reads the data: materialize
     # it once in the shared checkpoint folder instead of recomputing the
     # feature matrix per pass.
-    checkpoint_dir(matrix.sparkSession)
-    return PropensityModel(Pipeline(stages=stages).fit(data.checkpoint()), numeric)
+    return PropensityModel(Pipeline(stages=stages).fit(stash(data, "model-input")), numeric)
 
 
 def auc(scored: DataFrame, score: str = "score", label: str = "label") -> float:
@@ -86,8 +85,7 @@ def auc(scored: DataFrame, score: str = "score", label: str = "label") -> float:
 
 def holdout_report(matrix: DataFrame, holdout: F.Column) -> tuple[DataFrame, PropensityModel]:
     """Fits on the rows outside ``holdout`` and reports quality on the rows inside."""
-    checkpoint_dir(matrix.sparkSession)
-    matrix = matrix.checkpoint()
+    matrix = stash(matrix, "model-matrix")
     train = matrix.where(~holdout)
     test = matrix.where(holdout)
     model = fit(train)
@@ -102,8 +100,7 @@ def holdout_report(matrix: DataFrame, holdout: F.Column) -> tuple[DataFrame, Pro
 
 def scores(model: PropensityModel, matrix: DataFrame) -> DataFrame:
     """``(user_id, score, rank)``: rank 1 is the highest score, ties by user id."""
-    checkpoint_dir(matrix.sparkSession)
-    scored = model.score(matrix).select("user_id", "score").checkpoint()
+    scored = stash(model.score(matrix).select("user_id", "score"), "scores")
     ranked = rank_by(scored, F.struct((-F.col("score")).alias("s"), F.col("user_id").alias("u")), "rank")
     return ranked.select("user_id", "score", F.col("rank").cast("int").alias("rank"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from anchorline.config import DEFAULT, SkewParams
 from anchorline.operators.skew import split_hot_join
-from anchorline.session import checkpoint_dir
+from anchorline.session import stash
 
 
 def global_rank(df: DataFrame, value: str, out: str, descending: bool = False, partitions: int | None = None) -> DataFrame:
@@ -38,10 +38,9 @@ def rank_by(
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(key.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    checkpoint_dir(spark)
     # Written to the shared checkpoint folder, so both uses below (and any
     # retried task) see the same range assignment.
-    ranged = counts.repartitionByRange(parts, "_v").withColumn("_p", F.spark_partition_id()).checkpoint()
+    ranged = stash(counts.repartitionByRange(parts, "_v").withColumn("_p", F.spark_partition_id()), "ranges")
     local = ranged.withColumn(
         "_cum",
         F.sum("_n").over(Window.partitionBy("_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)),

@@ -28,7 +28,7 @@ from anchorline.operators.features import contact_identity_map
 from anchorline.operators.ranking import global_rank
 from anchorline.operators.skew import split_hot_join
 from anchorline.operators.transactions import key_day_gaps, scope_transactions
-from anchorline.session import checkpoint_dir
+from anchorline.session import stash
 
 
 def in_scope_rows(tx: DataFrame, vocab: Vocabulary, dedup: bool = True) -> DataFrame:
@@ -236,8 +236,7 @@ def rfm_segments(tx: DataFrame, vocab: Vocabulary, as_of: dt.date, months: int =
     )
     # Read by three ranks and a count: materialized once (one row per buyer)
     # in the shared checkpoint folder.
-    checkpoint_dir(per_user.sparkSession)
-    per_user = per_user.checkpoint()
+    per_user = stash(per_user, "rfm")
     n = per_user.count()
     ranked = global_rank(per_user, "recency", "_rr", descending=True)
     ranked = global_rank(ranked, "frequency", "_rf")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from anchorline.config import DEFAULT, FeatureWindow, Settings, add_months
 from anchorline.operators import activation, features, transactions
 from anchorline.operators.skew import split_hot_join
-from anchorline.session import checkpoint_dir
+from anchorline.session import stash
 from anchorline.sources import Sources
 
 FEATURE_COLUMNS = [
@@ -93,8 +93,7 @@ def materialize_cohort(cohort: DataFrame, settings: Settings = DEFAULT) -> tuple
     the activation history.  The count is the proven size bound that decides
     whether the cohort may be broadcast.
     """
-    checkpoint_dir(cohort.sparkSession)
-    stored = cohort.checkpoint(eager=True)
+    stored = stash(cohort, "cohort")
     rows = stored.count()
     if rows <= settings.skew.broadcast_rows:
         stored = F.broadcast(stored)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings of the jobs.  Adaptive execution re-plans every shuffle
 # from its measured size: it turns a sort-merge join into a broadcast join
@@ -70,3 +71,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:") :]
     return os.path.join(base, "tables", name)
+
+
+def stash(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as a Parquet table under the shared checkpoint folder and reads it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes ``df`` only once and
+    gives the planner the table's real size.  Each call writes a new folder.
+    """
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
