@@ -46,15 +46,22 @@ def key_day_gaps(scoped: DataFrame) -> DataFrame:
     """Days between successive purchase days of each raw key.
 
     One row per distinct ``(user_key, tx_date)`` with ``day_gap`` = days since
-    the key's previous purchase day, NULL on its first day.  Working on
-    distinct days bounds every window partition by the number of days in the
-    history, so a key holding a large share of all purchases does not end up
-    as one huge sorted partition.  Of the rows of one key and day, exactly one
-    carries this gap; all others have a gap of 0.
+    the key's previous purchase day, NULL on its first day.  Each key's
+    distinct days are gathered into one sorted array by a partially
+    aggregated ``collect_set``: the array holds at most one entry per
+    calendar day of the history, so a key holding a large share of all
+    purchases still yields a small array, and no window sort is needed.  Of
+    the rows of one key and day, exactly one carries this gap; all others
+    have a gap of 0.
     """
-    days = scoped.select("user_key", "tx_date").distinct()
-    prev = F.lag("tx_date").over(Window.partitionBy("user_key").orderBy("tx_date"))
-    return days.withColumn("day_gap", F.datediff(F.col("tx_date"), prev))
+    days = scoped.groupBy("user_key").agg(F.array_sort(F.collect_set("tx_date")).alias("_days"))
+    prev = F.concat(F.array(F.lit(None).cast("date")), F.slice(F.col("_days"), 1, F.size("_days") - 1))
+    pairs = F.arrays_zip(F.col("_days").alias("tx_date"), prev.alias("prev"))
+    return days.select("user_key", F.explode(pairs).alias("_d")).select(
+        "user_key",
+        F.col("_d.tx_date").alias("tx_date"),
+        F.datediff(F.col("_d.tx_date"), F.col("_d.prev")).alias("day_gap"),
+    )
 
 
 def with_row_gaps(scoped: DataFrame) -> DataFrame:
