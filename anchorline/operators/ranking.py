@@ -62,3 +62,64 @@ def rank_by(
     if ranged.count() <= skew.broadcast_rows:
         return keyed.join(F.broadcast(ranks), "_v").drop("_v")
     return split_hot_join(keyed, ranks, "_v", skew).drop("_v")
+
+
+def rank_columns(
+    df: DataFrame,
+    specs: dict[str, tuple[str, bool]],
+    partitions: int | None = None,
+    skew: SkewParams = DEFAULT.skew,
+) -> DataFrame:
+    """Adds one SQL ``RANK()`` column per entry of ``specs`` in a single pass.
+
+    ``specs`` maps an output column to ``(integer column, descending)``.  The
+    value counts of all columns are stacked as (metric, value) and share one
+    range partitioning; offsets restart per metric.
+    """
+    spark = df.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    metrics = list(specs)
+
+    def oriented(col: str, desc: bool) -> F.Column:
+        value = F.col(col).cast("bigint")
+        return -value if desc else value
+
+    stacked = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_m"), oriented(col, desc).alias("_v"))
+                    for i, (col, desc) in enumerate(specs.values())
+                ]
+            )
+        ).alias("_s")
+    ).select("_s._m", "_s._v")
+    counts = stacked.groupBy("_m", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = stash(counts.repartitionByRange(parts, "_m", "_v").withColumn("_p", F.spark_partition_id()), "ranges")
+    local = ranged.withColumn(
+        "_cum",
+        F.sum("_n").over(Window.partitionBy("_p", "_m").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    totals = ranged.groupBy("_m", "_p").agg(F.sum("_n").alias("_t"))
+    # One row per metric and range partition: a fixed, small table.
+    offsets = totals.withColumn(
+        "_off",
+        F.coalesce(
+            F.sum("_t").over(Window.partitionBy("_m").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_m", "_p", "_off")
+    ranks = local.join(F.broadcast(offsets), ["_m", "_p"]).select(
+        "_m", "_v", (F.col("_off") + F.col("_cum") - F.col("_n") + 1).alias("_rank")
+    )
+    small = ranged.count() <= skew.broadcast_rows
+    out = df
+    for i, name in enumerate(metrics):
+        col, desc = specs[name]
+        lookup = ranks.where(F.col("_m") == i).select(F.col("_v").alias(f"_v{i}"), F.col("_rank").alias(name))
+        keyed = out.withColumn(f"_v{i}", oriented(col, desc))
+        if small:
+            out = keyed.join(F.broadcast(lookup), f"_v{i}").drop(f"_v{i}")
+        else:
+            out = split_hot_join(keyed, lookup, f"_v{i}", skew).drop(f"_v{i}")
+    return out

@@ -25,7 +25,7 @@ from anchorline.functions import (
 )
 from anchorline.operators.activation import first_activation
 from anchorline.operators.features import contact_identity_map
-from anchorline.operators.ranking import global_rank
+from anchorline.operators.ranking import rank_columns
 from anchorline.operators.skew import split_hot_join
 from anchorline.operators.transactions import key_day_gaps, scope_transactions
 from anchorline.session import stash
@@ -238,9 +238,9 @@ def rfm_segments(tx: DataFrame, vocab: Vocabulary, as_of: dt.date, months: int =
     # in the shared checkpoint folder.
     per_user = stash(per_user, "rfm")
     n = per_user.count()
-    ranked = global_rank(per_user, "recency", "_rr", descending=True)
-    ranked = global_rank(ranked, "frequency", "_rf")
-    ranked = global_rank(ranked, "monetary", "_rm")
+    ranked = rank_columns(
+        per_user, {"_rr": ("recency", True), "_rf": ("frequency", False), "_rm": ("monetary", False)}
+    )
 
     def score(r: str) -> F.Column:
         return (F.floor(F.lit(5) * (F.col(r) - 1) / F.lit(max(n, 1))) + 1).cast("int")

@@ -167,3 +167,15 @@ def test_global_rank_matches_sql_rank(spark):
     got = {r.id: r.r for r in global_rank(df, "v", "r", descending=True, partitions=3).collect()}
     want = pd.Series(values).rank(method="min", ascending=False).astype(int)
     assert got == {i: int(want[i]) for i in range(len(values))}
+
+
+def test_rank_columns_match_sql_rank(spark):
+    from anchorline.operators.ranking import rank_columns
+
+    a = [5, 3, 3, 9, 1, 3, 7, 7, 2] * 3
+    b = [1, 1, 2, 2, 3, 3, 4, 4, 5] * 3
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(zip(a, b))], "id long, a long, b long")
+    got = {r.id: (r.ra, r.rb) for r in rank_columns(df, {"ra": ("a", True), "rb": ("b", False)}, partitions=4).collect()}
+    ra = pd.Series(a).rank(method="min", ascending=False).astype(int)
+    rb = pd.Series(b).rank(method="min", ascending=True).astype(int)
+    assert got == {i: (int(ra[i]), int(rb[i])) for i in range(len(a))}
