@@ -12,13 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 # from its measured size: it turns a sort-merge join into a broadcast join
 # when one side turns out small, splits skewed join partitions, and merges
 # small shuffle partitions.  Timestamps are wall-clock without a zone, so the
-# session zone is pinned to UTC to keep date truncation stable.
+# session zone is pinned to UTC to keep date truncation stable.  Streaming
+# state (one row per user, deduplication keys, sessions) is kept in RocksDB
+# so it can exceed executor memory, with changelog checkpointing to keep each
+# micro-batch commit small.
 JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
