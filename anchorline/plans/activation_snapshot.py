@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from anchorline.functions import user_id_from_key
 
 STATE_COLUMNS = ["user_id", "first_ts", "first_product", "last_loaded_at"]
+STATE_SCHEMA = "user_id bigint, first_ts timestamp_ntz, first_product string, last_loaded_at timestamp_ntz"
 OUTPUT_COLUMNS = ["user_id", "activated_on", "first_product", "last_loaded_at"]
 
 
@@ -68,18 +69,18 @@ def load_days(activity: DataFrame) -> list[dt.date]:
 
 
 def _versions(spark: SparkSession, folder: str) -> list[str]:
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hadoop_path)]
-    done = []
-    for name in names:
-        marker = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, name, "_SUCCESS"))
-        if name.startswith("load=") and fs.exists(marker):
-            done.append(name)
-    return sorted(done)
+    """Load days already applied: the ``load=<day>`` folders Spark can read.
+
+    Folders of a failed write hold no committed files and are not listed.
+    """
+    try:
+        stored = spark.read.option("basePath", folder).parquet(folder)
+    except Exception as err:  # no version written yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return []
+        raise
+    days = [r[0] for r in stored.select("load").distinct().collect()]
+    return sorted(f"load={d.isoformat() if hasattr(d, 'isoformat') else d}" for d in days)
 
 
 def maintain(activity: DataFrame, folder: str, days: list[dt.date] | None = None) -> DataFrame:
@@ -92,7 +93,7 @@ def maintain(activity: DataFrame, folder: str, days: list[dt.date] | None = None
     spark = activity.sparkSession
     days = load_days(activity) if days is None else days
     versions = _versions(spark, folder)
-    state = spark.read.parquet(os.path.join(folder, versions[-1])) if versions else None
+    state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(folder, versions[-1])) if versions else None
     applied = {v[len("load=") :] for v in versions}
     last = max(applied) if applied else None
     for day in days:
@@ -102,7 +103,7 @@ def maintain(activity: DataFrame, folder: str, days: list[dt.date] | None = None
         load = load_summary(activity.where(F.to_date("loaded_at") == F.lit(day)))
         target = os.path.join(folder, f"load={tag}")
         merge(state, load).write.mode("overwrite").parquet(target)
-        state = spark.read.parquet(target)
+        state = spark.read.schema(STATE_SCHEMA).parquet(target)
         last = tag
     if state is None:
         return publish(load_summary(activity.limit(0)))
