@@ -37,3 +37,16 @@ CASES = {
 def test_job_matches_sql(spark, name, scale):
     root = data_dir(scale)
     assert_same_rows(getattr(jobs, name)(spark, root), CASES[name], root)
+
+
+def test_training_set_without_broadcast_uses_the_hot_key_split(spark):
+    """Beyond the broadcast bound the cohort is shuffle-joined with hot users split off."""
+    from anchorline.config import Settings, SkewParams
+    from anchorline.plans import features as plans
+    from anchorline.sources import Sources
+
+    root = data_dir("sf0.01")
+    tight = Settings(skew=SkewParams(max_keys=4, min_rows=50, broadcast_rows=0))
+    src = Sources.load(spark, root)
+    assert_same_rows(plans.training_set(src, tight), sql.TRAINING_SET_SQL, root)
+    assert_same_rows(plans.scoring_set(src, tight), sql.SCORING_SET_SQL, root)
