@@ -85,6 +85,7 @@ TABLE_JOBS = {
             "normalized_user_keys",
             "source_quality_report",
             "feature_drift_summary",
+            "activation_after_first_open",
         )
     },
     "shared_device_components": batch.shared_device_components,

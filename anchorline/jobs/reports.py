@@ -189,3 +189,14 @@ def feature_drift_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-feature distribution shift between training and scoring sets."""
     src = Sources.load(spark, root)
     return quality.feature_drift(plans.training_set(src), plans.scoring_set(src))
+
+
+def activation_after_first_open(spark: SparkSession, root: str) -> DataFrame:
+    """Activation within seven days of a user's first marketing e-mail open, per month."""
+    return reports.activation_after_first_open(
+        _t(spark, root, "email_sent"),
+        _t(spark, root, "email_opens"),
+        _t(spark, root, "contacts"),
+        _t(spark, root, "app_activity"),
+        VOCAB,
+    )

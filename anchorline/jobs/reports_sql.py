@@ -264,3 +264,20 @@ QUARANTINE_BAD_KEYS_SQL = "\nUNION ALL\n".join(
 FROM {t} WHERE user_key IS NULL OR {uid('user_key')} IS NULL GROUP BY 1, 2, 3"""
     for t in ("app_activity", "tx_headers", "points_ledger")
 )
+
+ACTIVATION_AFTER_FIRST_OPEN_SQL = f"""WITH o AS (
+  SELECT lower(subscriber_key) AS k, MIN(CAST(ts AS DATE)) AS d FROM email_opens
+  WHERE event_type = 'Open' AND subscriber_key IS NOT NULL GROUP BY 1),
+m AS (
+  SELECT lower(contact_id) AS k, {uid_text('user_id')} AS user_id FROM contacts
+  WHERE contact_id IS NOT NULL AND {uid_text('user_id')} IS NOT NULL),
+f AS (SELECT m.user_id, MIN(o.d) AS opened_on FROM o JOIN m ON m.k = o.k GROUP BY m.user_id),
+act AS ({_FIRST_ACT})
+SELECT CAST(date_trunc('month', f.opened_on) AS DATE) AS month, COUNT(*) AS users,
+  COUNT(CASE WHEN date_diff('day', f.opened_on, a.act) BETWEEN 0 AND 7 THEN 1 END) AS activated,
+  COUNT(CASE WHEN a.act < f.opened_on THEN 1 END) AS active_before,
+  CASE WHEN COUNT(*) - COUNT(CASE WHEN a.act < f.opened_on THEN 1 END) > 0
+       THEN COUNT(CASE WHEN date_diff('day', f.opened_on, a.act) BETWEEN 0 AND 7 THEN 1 END)
+            / CAST(COUNT(*) - COUNT(CASE WHEN a.act < f.opened_on THEN 1 END) AS DOUBLE) END AS rate
+FROM f LEFT JOIN act a ON a.user_id = f.user_id
+GROUP BY 1"""

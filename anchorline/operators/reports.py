@@ -467,3 +467,38 @@ def approx_daily_active_devices(events: DataFrame, lg_k: int = 16) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.hll_sketch_estimate(distinct_sketch("device_id", lg_k)).cast("double").alias("devices_est"),
     )
+
+
+def activation_after_first_open(
+    sent: DataFrame, opens: DataFrame, contacts: DataFrame, activity: DataFrame, vocab: Vocabulary, days: int = 7
+) -> DataFrame:
+    """Per month of a user's first e-mail open: users, and how many activate within ``days`` after it.
+
+    Opens are resolved to users through the contact bridge; the first open is
+    reduced per subscriber key before the bridge join, so a heavily mailed
+    key adds one row.  ``active_before`` counts users whose first activation
+    precedes the open day; ``rate`` is ``activated`` over the users not yet
+    active (NULL when there are none).
+    """
+    log = email_event_log_opens(opens, vocab)
+    first_by_key = log.groupBy("subscriber_key").agg(F.min("event_day").alias("opened_on"))
+    bridge = contact_identity_map(contacts).select(F.col("contact_key").alias("subscriber_key"), "user_id")
+    first = first_by_key.join(bridge, "subscriber_key").groupBy("user_id").agg(F.min("opened_on").alias("opened_on"))
+    act = first_activation(activity)
+    joined = first.join(act, "user_id", "left")
+    lag = F.datediff(F.col("activated_on"), F.col("opened_on"))
+    out = joined.groupBy(month_start(F.col("opened_on")).alias("month")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.count_if(lag.between(0, days)).alias("activated"),
+        F.count_if(lag < 0).alias("active_before"),
+    )
+    return out.withColumn(
+        "rate", F.try_divide(F.col("activated"), (F.col("users") - F.col("active_before")).cast("double"))
+    )
+
+
+def email_event_log_opens(opens: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Open events with a key, as ``(subscriber_key, event_day)`` with the key lower-cased."""
+    return opens.where((F.col("event_type") == vocab.email_open_type) & F.col("subscriber_key").isNotNull()).select(
+        F.lower("subscriber_key").alias("subscriber_key"), F.to_date("ts").alias("event_day")
+    )

@@ -36,6 +36,7 @@ CASES = {
     "normalized_user_keys": sql.NORMALIZED_USER_KEYS_SQL,
     "source_quality_report": sql.SOURCE_QUALITY_REPORT_SQL,
     "quarantine_bad_keys": sql.QUARANTINE_BAD_KEYS_SQL,
+    "activation_after_first_open": sql.ACTIVATION_AFTER_FIRST_OPEN_SQL,
 }
 
 
