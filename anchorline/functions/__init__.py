@@ -9,6 +9,8 @@ from anchorline.functions.columns import (
     is_peak_hour,
     month_start,
     round_ratio,
+    wall_micros,
+    wall_timestamp,
 )
 from anchorline.functions.keys import user_id_from_key, user_id_from_text
 
@@ -21,6 +23,8 @@ __all__ = [
     "is_peak_hour",
     "month_start",
     "round_ratio",
+    "wall_micros",
+    "wall_timestamp",
     "user_id_from_key",
     "user_id_from_text",
 ]

@@ -69,3 +69,28 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     q = F.floor((F.abs(n) * (2 * scale) + d) / (d * 2))
     rounded = F.signum(n) * q / F.lit(scale)
     return F.when(d > 0, rounded.cast("double"))
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def wall_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 on the wall clock of a zone-less timestamp.
+
+    Built from the date and clock fields, so no session time zone (and no
+    daylight-saving jump) enters the arithmetic.
+    """
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    fraction = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return F.unix_date(F.to_date(ts)).cast("bigint") * _MICROS_PER_DAY + seconds.cast("bigint") * 1_000_000 + fraction
+
+
+def wall_timestamp(micros: Column) -> Column:
+    """Inverse of ``wall_micros``: the zone-less timestamp of a wall-clock microsecond count."""
+    days = F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int")
+    rest = micros - days.cast("bigint") * _MICROS_PER_DAY
+    day = F.date_from_unix_date(days)
+    hour = F.floor(rest / F.lit(3_600_000_000)).cast("int")
+    minute = F.floor((rest % 3_600_000_000) / F.lit(60_000_000)).cast("int")
+    second = ((rest % 60_000_000).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)

@@ -148,7 +148,8 @@ def email_event_log(
     def part(df: DataFrame, event_type: str, tag: str) -> DataFrame:
         cond = (F.col("event_type") == F.lit(event_type)) & F.col("subscriber_key").isNotNull()
         if before is not None:
-            cond = cond & (F.col("ts") < F.lit(dt.datetime.combine(before, dt.time())).cast("timestamp_ntz"))
+            midnight = F.lit(f"{before.isoformat()} 00:00:00").cast("timestamp_ntz")
+            cond = cond & (F.col("ts") < midnight)
         return df.where(cond).select(
             F.lit(tag).alias("source"),
             F.lower("subscriber_key").alias("subscriber_key"),

@@ -22,6 +22,7 @@ from anchorline.functions import (
     iso_weekday,
     month_start,
     user_id_from_key,
+    wall_micros,
 )
 from anchorline.operators.activation import first_activation
 from anchorline.operators.features import contact_identity_map
@@ -257,7 +258,7 @@ def rfm_segments(tx: DataFrame, vocab: Vocabulary, as_of: dt.date, months: int =
 
 
 def _delay_micros(later: F.Column, earlier: F.Column) -> F.Column:
-    return F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
+    return wall_micros(later) - wall_micros(earlier)
 
 
 def late_arrival_report(activity: DataFrame, tx: DataFrame) -> DataFrame:

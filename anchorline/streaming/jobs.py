@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from anchorline.config import DEFAULT, Vocabulary
-from anchorline.functions import event_gate, in_scope, month_start, user_id_from_key
+from anchorline.functions import event_gate, in_scope, month_start, user_id_from_key, wall_micros, wall_timestamp
 from anchorline.sources import SCHEMAS
 from anchorline.streaming import changelog
 
@@ -308,7 +308,7 @@ def _sessionize(key, batches, state):
 def session_updates(activity: DataFrame) -> DataFrame:
     """Per changed user, the full list of the user's sessions after the batch."""
     rows = activity.select(
-        user_id_from_key(F.col("user_key")).alias("user_id"), F.unix_micros(F.col("ts").cast("timestamp")).alias("t"), "product"
+        user_id_from_key(F.col("user_key")).alias("user_id"), wall_micros(F.col("ts")).alias("t"), "product"
     ).where(F.col("user_id").isNotNull() & F.col("t").isNotNull())
     return rows.groupBy("user_id").applyInPandasWithState(
         _sessionize, SESSIONS_OUT, SESSION_STATE, "update", "NoTimeout"
@@ -320,7 +320,7 @@ def stream_activity_sessions(activity: DataFrame, path: str, checkpoint: str) ->
 
 
 def _micros_to_ts(c: F.Column) -> F.Column:
-    return F.timestamp_micros(c).cast("timestamp_ntz")
+    return wall_timestamp(c)
 
 
 def read_activity_sessions(spark: SparkSession, path: str) -> DataFrame:

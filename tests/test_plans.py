@@ -77,3 +77,22 @@ def test_scoring_users_have_no_activity_up_to_as_of(spark):
     activity = read_table(spark, root, "app_activity")
     active = first_activation(activity, until=DEFAULT.scoring.as_of, inclusive=True)
     assert scored.join(active, "user_id").count() == 0
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    root = data_dir("odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    outputs = []
+    try:
+        for zone in ("UTC", "America/Santiago"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            outputs.append(
+                (
+                    sorted(map(tuple, jobs.training_set(spark, root).collect())),
+                    sorted(map(tuple, reports.late_arrival_report(spark, root).collect())),
+                    sorted(map(tuple, jobs.email_event_log(spark, root).collect())),
+                )
+            )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert outputs[0] == outputs[1]
