@@ -86,6 +86,7 @@ TABLE_JOBS = {
             "source_quality_report",
             "feature_drift_summary",
             "activation_after_first_open",
+            "fuel_to_store_conversion",
         )
     },
     "shared_device_components": batch.shared_device_components,

@@ -200,3 +200,8 @@ def activation_after_first_open(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "app_activity"),
         VOCAB,
     )
+
+
+def fuel_to_store_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """First store purchase within 90 days of the first fuel purchase, per month."""
+    return reports.fuel_to_store_conversion(_t(spark, root, "tx_headers"), VOCAB)

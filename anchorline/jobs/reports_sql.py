@@ -281,3 +281,17 @@ SELECT CAST(date_trunc('month', f.opened_on) AS DATE) AS month, COUNT(*) AS user
             / CAST(COUNT(*) - COUNT(CASE WHEN a.act < f.opened_on THEN 1 END) AS DOUBLE) END AS rate
 FROM f LEFT JOIN act a ON a.user_id = f.user_id
 GROUP BY 1"""
+
+FUEL_TO_STORE_CONVERSION_SQL = f"""WITH f AS (
+  SELECT {uid('user_key')} AS user_id,
+    MIN(CASE WHEN business = 'FUEL' THEN tx_date END) AS first_fuel,
+    MIN(CASE WHEN business <> 'FUEL' THEN tx_date END) AS first_store
+  FROM tx_headers WHERE {IN_SCOPE} AND {uid('user_key')} IS NOT NULL
+  GROUP BY 1)
+SELECT CAST(date_trunc('month', first_fuel) AS DATE) AS month, COUNT(*) AS fuel_starters,
+  COUNT(CASE WHEN first_store < first_fuel THEN 1 END) AS store_first,
+  COUNT(CASE WHEN date_diff('day', first_fuel, first_store) BETWEEN 0 AND 90 THEN 1 END) AS converted,
+  CASE WHEN COUNT(*) - COUNT(CASE WHEN first_store < first_fuel THEN 1 END) > 0
+       THEN COUNT(CASE WHEN date_diff('day', first_fuel, first_store) BETWEEN 0 AND 90 THEN 1 END)
+            / CAST(COUNT(*) - COUNT(CASE WHEN first_store < first_fuel THEN 1 END) AS DOUBLE) END AS rate
+FROM f WHERE first_fuel IS NOT NULL GROUP BY 1"""

@@ -503,3 +503,28 @@ def email_event_log_opens(opens: DataFrame, vocab: Vocabulary) -> DataFrame:
     return opens.where((F.col("event_type") == vocab.email_open_type) & F.col("subscriber_key").isNotNull()).select(
         F.lower("subscriber_key").alias("subscriber_key"), F.to_date("ts").alias("event_day")
     )
+
+
+def fuel_to_store_conversion(tx: DataFrame, vocab: Vocabulary, days: int = 90) -> DataFrame:
+    """Per month of a buyer's first fuel purchase: how many make a first store purchase within ``days``.
+
+    In-scope purchases of any date with a resolvable user.  ``store_first``
+    counts buyers whose first store purchase precedes their first fuel
+    purchase; ``rate`` is ``converted`` over the others (NULL when none).
+    One aggregation per buyer (partial-aggregated) and one per month.
+    """
+    rows = in_scope_rows(tx, vocab, dedup=False).where(F.col("user_id").isNotNull())
+    fuel = F.col("category") == F.lit(vocab.fuel_label)
+    firsts = rows.groupBy("user_id").agg(
+        F.min(F.when(fuel, F.col("tx_date"))).alias("first_fuel"),
+        F.min(F.when(~fuel, F.col("tx_date"))).alias("first_store"),
+    ).where(F.col("first_fuel").isNotNull())
+    lag = F.datediff(F.col("first_store"), F.col("first_fuel"))
+    out = firsts.groupBy(month_start(F.col("first_fuel")).alias("month")).agg(
+        F.count(F.lit(1)).alias("fuel_starters"),
+        F.count_if(lag < 0).alias("store_first"),
+        F.count_if(lag.between(0, days)).alias("converted"),
+    )
+    return out.withColumn(
+        "rate", F.try_divide(F.col("converted"), (F.col("fuel_starters") - F.col("store_first")).cast("double"))
+    )

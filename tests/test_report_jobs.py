@@ -37,6 +37,7 @@ CASES = {
     "source_quality_report": sql.SOURCE_QUALITY_REPORT_SQL,
     "quarantine_bad_keys": sql.QUARANTINE_BAD_KEYS_SQL,
     "activation_after_first_open": sql.ACTIVATION_AFTER_FIRST_OPEN_SQL,
+    "fuel_to_store_conversion": sql.FUEL_TO_STORE_CONVERSION_SQL,
 }
 
 
