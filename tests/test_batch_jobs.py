@@ -83,6 +83,19 @@ def test_components_of_a_long_chain(spark):
     assert {(r.component, r.size) for r in rows} == {(1, 40)}
 
 
+def test_components_of_a_long_chain_with_shuffled_ids(spark):
+    # 600 users in one path with ids in random order, plus a separate pair and a loner.
+    import random
+
+    ids = list(range(1, 601))
+    random.Random(3).shuffle(ids)
+    links = [(f"p{i}", ids[i]) for i in range(599)] + [(f"p{i}", ids[i + 1]) for i in range(599)]
+    links += [("x", 1001), ("x", 1002), ("solo", 2000)]
+    df = spark.createDataFrame(links, "link string, user_id long")
+    got = {r.user_id: (r.component, r.size) for r in identity.connected_components(df, SkewParams(min_rows=3)).collect()}
+    assert got == {**{u: (1, 600) for u in ids}, 1001: (1001, 2), 1002: (1001, 2), 2000: (2000, 1)}
+
+
 def test_activation_snapshot_load_by_load(spark):
     # Made-up activity rows: three loads, a late row with an earlier time,
     # an exact repeat and keys that do not parse.
