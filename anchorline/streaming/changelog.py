@@ -38,12 +38,20 @@ def upsert_writer(path: str, prepare: Callable[[DataFrame, int], DataFrame] | No
     return run
 
 
-def read_current(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches written under ``path``; empty when no batch has been written yet."""
+    full = f"{schema}, batch_id long"
+    try:
+        return spark.read.schema(full).parquet(path)
+    except Exception as err:  # nothing written yet
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], full)
+        raise
+
+
+def read_current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """The newest row of every key in the table at ``path``."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, batch_id long")
-    df = reader.parquet(path)
+    df = _written(spark, path, schema)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -51,5 +59,4 @@ def read_current(spark: SparkSession, path: str, keys: list[str], schema: str |
 
 def read_changes(spark: SparkSession, path: str, before_batch: int, schema: str) -> DataFrame:
     """Rows written by batches before ``before_batch`` (folders pruned by batch id)."""
-    df = spark.read.schema(f"{schema}, batch_id long").parquet(path)
-    return df.where(F.col("batch_id") < before_batch)
+    return _written(spark, path, schema).where(F.col("batch_id") < before_batch)
