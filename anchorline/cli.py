@@ -182,8 +182,8 @@ def run_scores(spark: SparkSession, root: str, out: str) -> None:
     write_table(scored, os.path.join(out, "scores"))
 
 
-def run_snapshot(spark: SparkSession, root: str, out: str) -> None:
-    activation_snapshot.maintain(read_table(spark, root, "app_activity"), out)
+def run_snapshot(spark: SparkSession, root: str, out: str, loads_per_version: int = 1) -> None:
+    activation_snapshot.maintain(read_table(spark, root, "app_activity"), out, loads_per_version=loads_per_version)
 
 
 STREAMS = {
@@ -213,6 +213,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master")
     parser.add_argument("--dates", help="comma-separated dates to refresh (backfills)")
     parser.add_argument("--redo", action="store_true", help="backfills: recompute stored dates too")
+    parser.add_argument("--loads-per-version", type=int, default=1, help="activation snapshot: loads folded per step")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     name, root, out = args.job, args.input, args.output
@@ -227,7 +228,9 @@ def main(argv: list[str] | None = None) -> int:
         "activation_scores": run_scores,
         "first_activation_snapshot": run_snapshot,
     }
-    if name in runners:
+    if name == "first_activation_snapshot":
+        run_snapshot(spark, root, out, args.loads_per_version)
+    elif name in runners:
         runners[name](spark, root, out)
     elif name in ("training_set_backfill", "scoring_set_backfill"):
         run_backfill(name, spark, root, out, dates, args.redo)

@@ -83,28 +83,30 @@ def _versions(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"load={d.isoformat() if hasattr(d, 'isoformat') else d}" for d in days)
 
 
-def maintain(activity: DataFrame, folder: str, days: list[dt.date] | None = None) -> DataFrame:
+def maintain(
+    activity: DataFrame, folder: str, days: list[dt.date] | None = None, loads_per_version: int = 1
+) -> DataFrame:
     """Applies the loads not yet stored under ``folder`` and returns the snapshot.
 
-    Each applied load writes ``folder/load=<day>`` (the full state after that
-    load); the newest complete version is the current snapshot, so a stopped
-    run resumes at the first unapplied load.
+    Each step writes ``folder/load=<day>`` (the full state after the loads up
+    to that day); the newest complete version is the current snapshot, so a
+    stopped run resumes at the first unapplied load.  The merge is a min /
+    max, so ``loads_per_version`` consecutive loads can be folded into one
+    step, which makes a first catch-up over a long history cheap.
     """
     spark = activity.sparkSession
     days = load_days(activity) if days is None else days
     versions = _versions(spark, folder)
     state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(folder, versions[-1])) if versions else None
-    applied = {v[len("load=") :] for v in versions}
-    last = max(applied) if applied else None
-    for day in days:
-        tag = day.isoformat()
-        if last is not None and tag <= last:
-            continue
-        load = load_summary(activity.where(F.to_date("loaded_at") == F.lit(day)))
-        target = os.path.join(folder, f"load={tag}")
+    last = versions[-1][len("load=") :] if versions else None
+    pending = [d for d in days if last is None or d.isoformat() > last]
+    step = max(1, loads_per_version)
+    for start in range(0, len(pending), step):
+        group = pending[start : start + step]
+        load = load_summary(activity.where(F.to_date("loaded_at").isin(group)))
+        target = os.path.join(folder, f"load={group[-1].isoformat()}")
         merge(state, load).write.mode("overwrite").parquet(target)
         state = spark.read.schema(STATE_SCHEMA).parquet(target)
-        last = tag
     if state is None:
         return publish(load_summary(activity.limit(0)))
     return publish(state)

@@ -123,6 +123,8 @@ def test_activation_snapshot_load_by_load(spark):
     again = {tuple(r) for r in activation_snapshot.maintain(df, folder).collect()}
     batch = {tuple(r) for r in activation_snapshot.first_activation_snapshot(df).collect()}
     assert final == batch == again
+    folded = tempfile.mkdtemp(prefix="run-snapshot-")
+    assert {tuple(r) for r in activation_snapshot.maintain(df, folded, loads_per_version=2).collect()} == batch
     one = {r[0]: r for r in final}
     assert one[1][1] == dt.date(2025, 1, 2) and one[1][2] == "PERFIL"
     assert one[2][3] == dt.datetime(2025, 1, 5, 13)
