@@ -177,3 +177,19 @@ def test_empty_inputs_give_empty_groups(spark):
     assert features.transaction_features(before, V).count() == 0
     assert features.preferred_payment(before, V).count() == 0
     assert transactions.key_day_gaps(transactions.scope_transactions(tx, V)).count() == 0
+
+
+def test_sources_with_a_missing_or_mistyped_column_fail(spark):
+    import tempfile
+
+    import pytest
+
+    from anchorline.sources import SchemaMismatch, read_table
+
+    root = tempfile.mkdtemp(prefix="run-schema-")
+    spark.createDataFrame([(1, "x")], "user_id long, registered_at string").write.parquet(f"{root}/users.parquet")
+    spark.createDataFrame([("d1",)], "device_id string").write.parquet(f"{root}/devices.parquet")
+    with pytest.raises(SchemaMismatch, match="registered_at is string"):
+        read_table(spark, root, "users")
+    with pytest.raises(SchemaMismatch, match="missing column user_id"):
+        read_table(spark, root, "devices")
