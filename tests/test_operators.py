@@ -193,3 +193,40 @@ def test_sources_with_a_missing_or_mistyped_column_fail(spark):
         read_table(spark, root, "users")
     with pytest.raises(SchemaMismatch, match="missing column user_id"):
         read_table(spark, root, "devices")
+
+
+def test_round_ratio_matches_exact_fractions(spark):
+    import random
+    from fractions import Fraction
+
+    rng = random.Random(11)
+    rows = [(rng.randint(-10**9, 10**9), rng.randint(1, 10**6), rng.choice([0, 2, 3])) for _ in range(300)]
+    rows += [(1, 2, 0), (-1, 2, 0), (5, 1000, 2), (-5, 1000, 2), (1, 8, 2)]
+    df = spark.createDataFrame(rows, "n long, d long, k int")
+    outs = {}
+    for k in (0, 2, 3):
+        part = df.where(F.col("k") == k).select("n", "d", round_ratio(F.col("n"), F.col("d"), k).alias("r"))
+        outs.update({(r.n, r.d, k): r.r for r in part.collect()})
+
+    def exact(n, d, k):
+        q = Fraction(abs(n), d) * 10**k
+        whole = int(q) + (1 if q - int(q) >= Fraction(1, 2) else 0)
+        return (-whole if n < 0 else whole) / 10**k
+
+    for n, d, k in rows:
+        assert outs[(n, d, k)] == exact(n, d, k), (n, d, k)
+
+
+def test_row_gaps_keep_every_row_and_one_positive_gap_per_later_day(spark):
+    import os
+
+    from anchorline.sources import read_table
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    scoped = transactions.scope_transactions(read_table(spark, root, "tx_headers"), V)
+    gapped = transactions.with_row_gaps(scoped)
+    assert gapped.count() == scoped.count()
+    key_days = scoped.select("user_key", "tx_date").distinct().count()
+    keys = scoped.select("user_key").distinct().count()
+    assert gapped.where(F.col("gap_days") > 0).count() == key_days - keys
+    assert gapped.where(F.col("gap_days").isNull()).count() == keys
