@@ -293,3 +293,25 @@ FIRST_ACTIVATION_SNAPSHOT_SQL = f"""SELECT user_id, CAST(arg_min(ts, struct_pack
 FROM (SELECT {uid('user_key')} AS user_id, ts, product, loaded_at FROM app_activity) a
 WHERE user_id IS NOT NULL AND ts IS NOT NULL
 GROUP BY user_id"""
+
+
+def snapshot_cohort_cte(as_of: dt.date) -> str:
+    return f"""act AS (
+  SELECT DISTINCT user_id FROM (
+    SELECT {uid('user_key')} AS user_id, CAST(ts AS DATE) AS day FROM app_activity) a
+  WHERE user_id IS NOT NULL AND day IS NOT NULL AND day < {_d(as_of)}),
+cohort AS (
+  SELECT u.user_id,
+         CAST(CASE WHEN u.user_id IN (SELECT user_id FROM act) THEN 1 ELSE 0 END AS INTEGER) AS label,
+         {_d(as_of)} AS t0
+  FROM users u
+  WHERE u.registered_at IS NULL OR CAST(u.registered_at AS DATE) < {_d(as_of)})"""
+
+
+_SNAP = DEFAULT.snapshot
+
+USER_FEATURE_SNAPSHOT_SQL = f"""WITH {snapshot_cohort_cte(_SNAP.as_of)},
+{group_ctes(add_months(_SNAP.as_of, -_SNAP.history_months), _SNAP.as_of - dt.timedelta(days=1), None)}
+SELECT c.user_id, c.label AS activated, {FEATURE_SELECT}
+FROM cohort c LEFT JOIN txagg t ON t.user_id = c.user_id
+{FEATURE_JOINS}"""

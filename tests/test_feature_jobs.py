@@ -29,6 +29,7 @@ CASES = {
     "training_set": sql.TRAINING_SET_SQL,
     "scoring_set": sql.SCORING_SET_SQL,
     "scoring_outcomes": sql.SCORING_OUTCOMES_SQL,
+    "user_feature_snapshot": sql.USER_FEATURE_SNAPSHOT_SQL,
 }
 
 
