@@ -104,6 +104,18 @@ def test_approx_quantiles_rank_error(spark, scale):
             assert at_or_below >= (q - 0.01) * n
 
 
+def test_feature_drift_matches_sql_within_float_noise(spark):
+    root = data_dir("sf0.01")
+    got = {r[0]: r[1:] for r in jobs.feature_drift_summary(spark, root).collect()}
+    want = {r[0]: r[1:] for r in duck(root).execute(sql.FEATURE_DRIFT_SUMMARY_SQL).fetchall()}
+    assert set(got) == set(want)
+    for name, values in want.items():
+        for g, w in zip(got[name], values):
+            assert (g is None) == (w is None), name
+            if w is not None:
+                assert abs(g - w) <= 1e-9 * max(1.0, abs(w)), (name, g, w)
+
+
 def test_feature_drift_columns(spark):
     out = jobs.feature_drift_summary(spark, data_dir("sf0.01")).collect()
     names = {r.column_name for r in out}
