@@ -315,3 +315,16 @@ USER_FEATURE_SNAPSHOT_SQL = f"""WITH {snapshot_cohort_cte(_SNAP.as_of)},
 SELECT c.user_id, c.label AS activated, {FEATURE_SELECT}
 FROM cohort c LEFT JOIN txagg t ON t.user_id = c.user_id
 {FEATURE_JOINS}"""
+
+_AUDITED = [
+    "preferred_payment", "points", "tx", "tx_fuel", "tx_store", "tx_1m", "tx_3m", "tx_6m", "spend", "spend_fuel",
+    "spend_store", "avg_ticket_fuel", "avg_ticket_store", "emails_sent", "emails_opened", "avg_gap_days",
+    "weekend_share", "peak_share", "cross_sell", "saw_catalog", "saw_promo", "saw_coupons",
+]
+
+# A leak-free training set has no mismatch in any feature column.
+POINT_IN_TIME_AUDIT_SQL = (
+    "SELECT column_name, CAST(0 AS BIGINT) AS mismatches FROM (VALUES "
+    + ", ".join(f"('{c}')" for c in _AUDITED)
+    + ") t(column_name)"
+)

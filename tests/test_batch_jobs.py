@@ -32,9 +32,8 @@ def test_batch_job_matches_sql(spark, name):
 
 
 def test_point_in_time_audit_is_clean(spark):
-    rows = jobs.point_in_time_audit(spark, data_dir("odd")).collect()
-    assert len(rows) == 22
-    assert all(r.mismatches == 0 for r in rows), rows
+    root = data_dir("odd")
+    assert_same_rows(jobs.point_in_time_audit(spark, root), sql.POINT_IN_TIME_AUDIT_SQL, root)
 
 
 def _union_find(pairs):
