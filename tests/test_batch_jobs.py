@@ -193,3 +193,24 @@ def test_rank_columns_match_sql_rank(spark):
     ra = pd.Series(a).rank(method="min", ascending=False).astype(int)
     rb = pd.Series(b).rank(method="min", ascending=True).astype(int)
     assert got == {i: (int(ra[i]), int(rb[i])) for i in range(len(a))}
+
+
+def test_audit_truncation_removes_only_post_anchor_facts(spark):
+    from anchorline.functions import user_id_from_key
+    from anchorline.plans import audit
+    from anchorline.plans import features as plans
+
+    src = Sources.load(spark, data_dir("odd"))
+    cohort = plans.training_cohort(src).select("user_id", "t0")
+    cut = audit.truncated_sources(src, cohort)
+
+    def after_t0(tx):
+        keyed = tx.withColumn("user_id", user_id_from_key(F.col("user_key")))
+        return keyed.join(cohort, "user_id").where(F.col("tx_date") >= F.col("t0")).count()
+
+    removed = after_t0(src.tx_headers)
+    assert removed > 0 and after_t0(cut.tx_headers) == 0
+    assert src.tx_headers.count() - cut.tx_headers.count() == removed
+    bad = spark.createDataFrame([("tx", 0), ("points", 3)], "column_name string, mismatches long")
+    with pytest.raises(audit.PointInTimeLeak, match="points=3"):
+        audit.assert_no_leak(bad)
