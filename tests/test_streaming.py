@@ -73,3 +73,22 @@ def test_sessions_merge_when_a_late_row_bridges_them(spark):
     rows = jobs.read_activity_sessions(spark, out).collect()
     assert len(rows) == 1
     assert (rows[0].events, rows[0].products) == (4, 3)
+
+
+def test_site_spend_updates_late_days_across_restarts(spark):
+    # Made-up purchases: a split tender, an exact repeat in a later file, and a
+    # late row for an earlier day arriving after a restart.
+    base = tempfile.mkdtemp(prefix="run-stream-")
+    land, out, ckpt = f"{base}/land", f"{base}/out", f"{base}/ckpt"
+
+    def row(tx_id, day, payment, amount, site, loaded):
+        return ("PERSONAS_1", tx_id, day, f"{day} 10:00:00", "FUEL", payment, amount, "CAJA", "PERSONAS", site, loaded)
+
+    first = row("F-1", "2025-01-01", "EFECTIVO", "100", "S1", "2025-01-01 12:00:00")
+    _write(spark, "tx_headers", [first, row("F-1", "2025-01-01", "DINERO", "50", "S1", "2025-01-01 12:00:00"),
+                                 row("F-2", "2025-01-02", "EFECTIVO", "10", None, "2025-01-02 12:00:00")], land, "p0")
+    jobs.stream_daily_site_spend(jobs.read_feed(spark, f"{land}/*", "tx_headers", 1), out, ckpt)
+    _write(spark, "tx_headers", [first, row("F-3", "2025-01-01", "EFECTIVO", "7", "S1", "2025-01-03 12:00:00")], land, "p1")
+    jobs.stream_daily_site_spend(jobs.read_feed(spark, f"{land}/*", "tx_headers", 1), out, ckpt)
+    got = {(r.tx_date, r.site): (r.spend, r.purchases) for r in jobs.read_daily_site_spend(spark, out).collect()}
+    assert got == {(dt.date(2025, 1, 1), "S1"): (157, 2), (dt.date(2025, 1, 2), None): (10, 1)}
