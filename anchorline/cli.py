@@ -87,6 +87,7 @@ TABLE_JOBS = {
             "feature_drift_summary",
             "activation_after_first_open",
             "fuel_to_store_conversion",
+            "station_return_rate",
         )
     },
     "shared_device_components": batch.shared_device_components,

@@ -205,3 +205,8 @@ def activation_after_first_open(spark: SparkSession, root: str) -> DataFrame:
 def fuel_to_store_conversion(spark: SparkSession, root: str) -> DataFrame:
     """First store purchase within 90 days of the first fuel purchase, per month."""
     return reports.fuel_to_store_conversion(_t(spark, root, "tx_headers"), VOCAB)
+
+
+def station_return_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers per month and station, and how many come back to it within 30 days."""
+    return reports.station_return_rate(_t(spark, root, "tx_headers"), VOCAB)

@@ -328,3 +328,18 @@ a AS (
 SELECT column_name, train_mean, score_mean, train_null_share, score_null_share,
   CASE WHEN sd <> 0 THEN (score_mean - train_mean) / sd END AS std_diff
 FROM a"""
+
+STATION_RETURN_RATE_SQL = f"""WITH v AS (
+  SELECT DISTINCT {uid('user_key')} AS user_id, site, tx_date FROM tx_headers
+  WHERE {IN_SCOPE} AND site IS NOT NULL AND {uid('user_key')} IS NOT NULL),
+f AS (
+  SELECT user_id, site, CAST(date_trunc('month', tx_date) AS DATE) AS month, MIN(tx_date) AS first_day
+  FROM v GROUP BY 1, 2, 3)
+SELECT f.month, f.site, COUNT(*) AS buyers,
+  COUNT(CASE WHEN EXISTS (
+    SELECT 1 FROM v WHERE v.user_id = f.user_id AND v.site = f.site
+      AND v.tx_date > f.first_day AND v.tx_date <= f.first_day + INTERVAL 30 DAY) THEN 1 END) AS returned,
+  COUNT(CASE WHEN EXISTS (
+    SELECT 1 FROM v WHERE v.user_id = f.user_id AND v.site = f.site
+      AND v.tx_date > f.first_day AND v.tx_date <= f.first_day + INTERVAL 30 DAY) THEN 1 END) / CAST(COUNT(*) AS DOUBLE) AS rate
+FROM f GROUP BY 1, 2"""

@@ -528,3 +528,30 @@ def fuel_to_store_conversion(tx: DataFrame, vocab: Vocabulary, days: int = 90) -
     return out.withColumn(
         "rate", F.try_divide(F.col("converted"), (F.col("fuel_starters") - F.col("store_first")).cast("double"))
     )
+
+
+def station_return_rate(tx: DataFrame, vocab: Vocabulary, days: int = 30) -> DataFrame:
+    """Per month and station: buyers, and how many buy there again within ``days`` of their first visit that month.
+
+    In-scope purchases with a station and a resolvable user.  Each
+    (user, station) keeps its distinct purchase days in one array (at most
+    one entry per calendar day, so a fleet account stays small); a buyer of
+    a month returns when any later day of the same station falls within
+    ``days`` after the buyer's first day there in that month.
+    """
+    rows = in_scope_rows(tx, vocab, dedup=False).where(F.col("site").isNotNull() & F.col("user_id").isNotNull())
+    visits = rows.groupBy("user_id", "site").agg(F.array_sort(F.collect_set("tx_date")).alias("_days"))
+    firsts = visits.select(
+        "user_id", "site", "_days", F.explode(
+            F.array_distinct(F.transform("_days", lambda d: F.trunc(d, "month")))
+        ).alias("month")
+    ).withColumn(
+        "_first", F.array_min(F.filter("_days", lambda d: F.trunc(d, "month") == F.col("month")))
+    )
+    returned = F.exists(
+        "_days", lambda d: (d > F.col("_first")) & (d <= F.date_add(F.col("_first"), days))
+    )
+    out = firsts.groupBy("month", "site").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(returned).alias("returned")
+    )
+    return out.withColumn("rate", F.col("returned") / F.col("buyers"))

@@ -38,6 +38,7 @@ CASES = {
     "quarantine_bad_keys": sql.QUARANTINE_BAD_KEYS_SQL,
     "activation_after_first_open": sql.ACTIVATION_AFTER_FIRST_OPEN_SQL,
     "fuel_to_store_conversion": sql.FUEL_TO_STORE_CONVERSION_SQL,
+    "station_return_rate": sql.STATION_RETURN_RATE_SQL,
 }
 
 
