@@ -93,6 +93,7 @@ TABLE_JOBS = {
     "shared_device_components": batch.shared_device_components,
     "identity_components": batch.identity_components,
     "propensity_evaluation": batch.propensity_evaluation,
+    "scoring_set_explanations": batch.scoring_set_explanations,
 }
 
 

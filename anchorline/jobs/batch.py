@@ -74,3 +74,10 @@ def propensity_evaluation(spark: SparkSession, root: str) -> DataFrame:
         "user_id", F.coalesce(F.col("outcome"), F.lit(0)).alias("outcome")
     )
     return propensity.evaluate(scored, outcomes)
+
+
+def scoring_set_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """The three inputs that contribute most to each scored user's propensity score."""
+    src = Sources.load(spark, root)
+    model = propensity.fit(plans.training_set(src))
+    return propensity.explanations(model, plans.scoring_set(src))

@@ -119,3 +119,42 @@ def evaluate(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
     return scored.sparkSession.createDataFrame(
         [(n, pos, value, lift)], "users bigint, positives bigint, auc double, top_decile_lift double"
     )
+
+
+def input_names(model: PropensityModel) -> list[str]:
+    """Names of the model's input slots, in the order of its coefficients.
+
+    Numeric values, then their missing indicators, then one slot per tender
+    category known to the indexer (unseen tenders take the slot after them).
+    """
+    labels = list(model.pipeline.stages[0].labels)
+    width = model.pipeline.stages[-1].numFeatures - 2 * len(model.numeric)
+    categories = labels + ["<unseen>"] * max(0, width - len(labels))
+    tenders = [f"{CATEGORICAL}={c}" for c in categories[:width]]
+    return [*model.numeric, *[f"{c} missing" for c in model.numeric], *tenders]
+
+
+def explanations(model: PropensityModel, matrix: DataFrame, top: int = 3) -> DataFrame:
+    """``(user_id, score, feature_1..top)``: inputs with the largest |coefficient x scaled value|.
+
+    The coefficient vector has one entry per input slot (a few dozen), so it
+    travels as a literal array; the ranking runs per row in the JVM.
+    Ties go to the smaller name.
+    """
+    names = input_names(model)
+    coefficients = model.pipeline.stages[-1].coefficients.toArray().tolist()
+    if len(names) != len(coefficients):
+        raise ValueError("model inputs and coefficients disagree")
+    scored = model.score(matrix)
+    slots = F.arrays_zip(
+        vector_to_array("features").alias("x"),
+        F.array(*[F.lit(float(c)) for c in coefficients]).alias("c"),
+        F.array(*[F.lit(n) for n in names]).alias("n"),
+    )
+    weighted = F.transform(slots, lambda s: F.struct((-F.abs(s["x"] * s["c"])).alias("w"), s["n"].alias("n")))
+    ranked = F.array_sort(weighted)
+    return scored.select(
+        "user_id",
+        "score",
+        *[ranked[i]["n"].alias(f"feature_{i + 1}") for i in range(top)],
+    )

@@ -214,3 +214,24 @@ def test_audit_truncation_removes_only_post_anchor_facts(spark):
     bad = spark.createDataFrame([("tx", 0), ("points", 3)], "column_name string, mismatches long")
     with pytest.raises(audit.PointInTimeLeak, match="points=3"):
         audit.assert_no_leak(bad)
+
+
+def test_explanations_match_a_numpy_brute_force(spark):
+    import numpy as np
+
+    from anchorline.operators import propensity
+    from anchorline.plans import features as plans
+    from pyspark.ml.functions import vector_to_array
+
+    src = Sources.load(spark, data_dir("sf0.01"))
+    model = propensity.fit(plans.training_set(src))
+    scoring = plans.scoring_set(src)
+    got = {r.user_id: (r.feature_1, r.feature_2, r.feature_3) for r in propensity.explanations(model, scoring).collect()}
+    names = propensity.input_names(model)
+    coef = model.pipeline.stages[-1].coefficients.toArray()
+    rows = model.score(scoring).select("user_id", vector_to_array("features").alias("x")).collect()
+    assert rows and len(got) == len(rows)
+    for r in rows:
+        w = np.abs(np.array(r.x) * coef)
+        order = sorted(range(len(names)), key=lambda i: (-w[i], names[i]))
+        assert got[r.user_id] == tuple(names[i] for i in order[:3])
