@@ -58,3 +58,21 @@ def test_model_is_saved_with_features_and_metrics(spark):
     assert "preferred_payment" in features and "t0" not in features
     metrics = spark.read.parquet(f"{out}/metrics").first()
     assert metrics.holdout_auc > 0.5
+
+
+def test_scores_are_stamped_with_the_saved_model_version(spark):
+    out = _out()
+    cli.main(["activation_scores", "--input", data_dir("sf0.01"), "--output", out])
+    scores = spark.read.parquet(f"{out}/scores")
+    versions = {r.model_version for r in scores.select("model_version").distinct().collect()}
+    assert len(versions) == 1 and os.listdir(f"{out}/models") == list(versions)
+    assert scores.count() > 0
+
+
+def test_quarantine_writes_rows_apart_from_counts(spark):
+    out = _out()
+    cli.main(["quarantine_bad_keys", "--input", data_dir("odd"), "--output", out])
+    rows = spark.read.parquet(f"{out}/rows")
+    counts = spark.read.parquet(f"{out}/counts")
+    assert rows.count() == counts.agg({"rows": "sum"}).first()[0] > 0
+    assert {r.reason for r in counts.select("reason").distinct().collect()} == {"null", "unparsable"}
