@@ -24,8 +24,8 @@ from anchorline.streaming import changelog
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Streams the Parquet files landing in ``folder`` with ``table``'s schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    """Streams the Parquet files landing in ``folder`` (or its subfolders) with ``table``'s schema."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

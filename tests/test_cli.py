@@ -76,3 +76,29 @@ def test_quarantine_writes_rows_apart_from_counts(spark):
     counts = spark.read.parquet(f"{out}/counts")
     assert rows.count() == counts.agg({"rows": "sum"}).first()[0] > 0
     assert {r.reason for r in counts.select("reason").distinct().collect()} == {"null", "unparsable"}
+
+
+def test_stream_job_drains_landing_folder_and_resumes(spark):
+    from pyspark.sql import functions as F
+
+    from anchorline.sources import SCHEMAS
+    from anchorline.streaming import jobs
+
+    base = _out()
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    cols = ", ".join(f"{f.name} string" for f in SCHEMAS["points_ledger"].fields)
+
+    def land(rows, name):
+        # Made-up ledger movements for the test.
+        df = spark.createDataFrame(rows, cols).select(
+            "user_key", F.col("tx_date").cast("date").alias("tx_date"), F.col("amount").cast("bigint").alias("amount"), "movement"
+        )
+        df.coalesce(1).write.parquet(f"{landing}/points_ledger/{name}")
+
+    land([("PERSONAS_5", "2025-02-01", "40", "ACUMULACION")], "p0")
+    args = ["stream_points_balance", "--input", landing, "--output", out, "--checkpoint", ckpt]
+    cli.main(args)
+    land([("PERSONAS_5", "2025-02-03", "-15", "CANJE")], "p1")
+    cli.main(args)
+    row = jobs.read_points_balance(spark, out).first()
+    assert (row.user_id, row.balance, row.movements) == (5, 25, 2)
