@@ -88,6 +88,7 @@ TABLE_JOBS = {
             "activation_after_first_open",
             "fuel_to_store_conversion",
             "station_return_rate",
+            "activation_by_platform",
         )
     },
     "shared_device_components": batch.shared_device_components,

@@ -210,3 +210,10 @@ def fuel_to_store_conversion(spark: SparkSession, root: str) -> DataFrame:
 def station_return_rate(spark: SparkSession, root: str) -> DataFrame:
     """Buyers per month and station, and how many come back to it within 30 days."""
     return reports.station_return_rate(_t(spark, root, "tx_headers"), VOCAB)
+
+
+def activation_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Activation rate of registered users by the platforms of their devices."""
+    return reports.activation_by_platform(
+        _t(spark, root, "users"), _t(spark, root, "devices"), _t(spark, root, "app_activity")
+    )

@@ -343,3 +343,14 @@ SELECT f.month, f.site, COUNT(*) AS buyers,
     SELECT 1 FROM v WHERE v.user_id = f.user_id AND v.site = f.site
       AND v.tx_date > f.first_day AND v.tx_date <= f.first_day + INTERVAL 30 DAY) THEN 1 END) / CAST(COUNT(*) AS DOUBLE) AS rate
 FROM f GROUP BY 1, 2"""
+
+ACTIVATION_BY_PLATFORM_SQL = f"""WITH p AS (
+  SELECT user_id, MAX(CASE WHEN platform = 'android' THEN 1 ELSE 0 END) AS android,
+    MAX(CASE WHEN platform = 'ios' THEN 1 ELSE 0 END) AS ios
+  FROM devices GROUP BY user_id),
+act AS ({_FIRST_ACT})
+SELECT CASE WHEN p.android = 1 AND p.ios = 1 THEN 'both' WHEN p.android = 1 THEN 'android'
+            WHEN p.ios = 1 THEN 'ios' ELSE 'none' END AS platform,
+  COUNT(*) AS users, COUNT(a.user_id) AS activated, COUNT(a.user_id) / CAST(COUNT(*) AS DOUBLE) AS rate
+FROM users u LEFT JOIN p ON p.user_id = u.user_id LEFT JOIN act a ON a.user_id = u.user_id
+GROUP BY 1"""

@@ -555,3 +555,33 @@ def station_return_rate(tx: DataFrame, vocab: Vocabulary, days: int = 30) -> Dat
         F.count(F.lit(1)).alias("buyers"), F.count_if(returned).alias("returned")
     )
     return out.withColumn("rate", F.col("returned") / F.col("buyers"))
+
+
+def activation_by_platform(users: DataFrame, devices: DataFrame, activity: DataFrame) -> DataFrame:
+    """Registered users and app activations by the platforms of their devices.
+
+    Every user of ``users`` falls in one group: ``android``, ``ios``, ``both``
+    or ``none`` (no device row).  ``activated`` counts users with any app
+    activity; ``rate`` is ``activated / users``.
+    """
+    platforms = devices.groupBy("user_id").agg(
+        F.max((F.col("platform") == "android").cast("int")).alias("_android"),
+        F.max((F.col("platform") == "ios").cast("int")).alias("_ios"),
+    )
+    android = F.coalesce(F.col("_android"), F.lit(0)) == 1
+    ios = F.coalesce(F.col("_ios"), F.lit(0)) == 1
+    group = (
+        F.when(android & ios, F.lit("both"))
+        .when(android, F.lit("android"))
+        .when(ios, F.lit("ios"))
+        .otherwise(F.lit("none"))
+    )
+    active = first_activation(activity).select("user_id", F.lit(1).alias("_active"))
+    out = (
+        users.select("user_id")
+        .join(platforms, "user_id", "left")
+        .join(active, "user_id", "left")
+        .groupBy(group.alias("platform"))
+        .agg(F.count(F.lit(1)).alias("users"), F.count("_active").alias("activated"))
+    )
+    return out.withColumn("rate", F.col("activated") / F.col("users"))

@@ -39,6 +39,7 @@ CASES = {
     "activation_after_first_open": sql.ACTIVATION_AFTER_FIRST_OPEN_SQL,
     "fuel_to_store_conversion": sql.FUEL_TO_STORE_CONVERSION_SQL,
     "station_return_rate": sql.STATION_RETURN_RATE_SQL,
+    "activation_by_platform": sql.ACTIVATION_BY_PLATFORM_SQL,
 }
 
 
