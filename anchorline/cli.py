@@ -89,6 +89,7 @@ TABLE_JOBS = {
             "fuel_to_store_conversion",
             "station_return_rate",
             "activation_by_platform",
+            "points_liability_aging",
         )
     },
     "shared_device_components": batch.shared_device_components,

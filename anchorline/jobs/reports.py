@@ -217,3 +217,8 @@ def activation_by_platform(spark: SparkSession, root: str) -> DataFrame:
     return reports.activation_by_platform(
         _t(spark, root, "users"), _t(spark, root, "devices"), _t(spark, root, "app_activity")
     )
+
+
+def points_liability_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Outstanding points per accrual month, oldest accruals consumed first."""
+    return reports.points_liability_aging(_t(spark, root, "points_ledger"))

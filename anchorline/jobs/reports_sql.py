@@ -354,3 +354,22 @@ SELECT CASE WHEN p.android = 1 AND p.ios = 1 THEN 'both' WHEN p.android = 1 THEN
   COUNT(*) AS users, COUNT(a.user_id) AS activated, COUNT(a.user_id) / CAST(COUNT(*) AS DOUBLE) AS rate
 FROM users u LEFT JOIN p ON p.user_id = u.user_id LEFT JOIN act a ON a.user_id = u.user_id
 GROUP BY 1"""
+
+POINTS_LIABILITY_AGING_SQL = f"""WITH r AS (
+  SELECT {uid('user_key')} AS user_id, tx_date, amount FROM points_ledger),
+d AS (
+  SELECT user_id, tx_date,
+    SUM(CASE WHEN amount > 0 THEN amount ELSE 0 END) AS accrued,
+    SUM(CASE WHEN amount < 0 THEN -amount ELSE 0 END) AS consumed
+  FROM r WHERE user_id IS NOT NULL AND tx_date IS NOT NULL AND amount IS NOT NULL
+  GROUP BY 1, 2),
+u AS (SELECT user_id, SUM(consumed) AS used FROM d GROUP BY 1),
+l AS (
+  SELECT d.user_id, d.tx_date, d.accrued,
+    SUM(d.accrued) OVER (PARTITION BY d.user_id ORDER BY d.tx_date ROWS UNBOUNDED PRECEDING) AS through, u.used
+  FROM d JOIN u USING (user_id) WHERE d.accrued > 0)
+SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month,
+  CAST(SUM(accrued) AS BIGINT) AS accrued,
+  CAST(SUM(LEAST(accrued, GREATEST(0, through - used))) AS BIGINT) AS outstanding,
+  COUNT(CASE WHEN LEAST(accrued, GREATEST(0, through - used)) > 0 THEN 1 END) AS holders
+FROM l GROUP BY 1"""

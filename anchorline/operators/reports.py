@@ -585,3 +585,33 @@ def activation_by_platform(users: DataFrame, devices: DataFrame, activity: DataF
         .agg(F.count(F.lit(1)).alias("users"), F.count("_active").alias("activated"))
     )
     return out.withColumn("rate", F.col("activated") / F.col("users"))
+
+
+def points_liability_aging(ledger: DataFrame) -> DataFrame:
+    """Outstanding points per accrual month, consumption applied to the oldest accruals first.
+
+    Ledger rows with a resolvable user, a date and an amount.  Positive
+    movements are accruals; negative ones (redemptions, expiries, negative
+    adjustments) consume the user's oldest accrued points first, whatever
+    their date.  Movements are first summed per user and day, so the running
+    sum per user runs over at most one row per calendar day.
+    """
+    rows = ledger.select(
+        user_id_from_key(F.col("user_key")).alias("user_id"), "tx_date", "amount"
+    ).where(F.col("user_id").isNotNull() & F.col("tx_date").isNotNull() & F.col("amount").isNotNull())
+    daily = rows.groupBy("user_id", "tx_date").agg(
+        F.sum(F.when(F.col("amount") > 0, F.col("amount")).otherwise(0)).alias("accrued"),
+        F.sum(F.when(F.col("amount") < 0, -F.col("amount")).otherwise(0)).alias("consumed"),
+    )
+    consumed = daily.groupBy("user_id").agg(F.sum("consumed").alias("_used"))
+    lots = daily.where(F.col("accrued") > 0).join(consumed, "user_id")
+    running = F.sum("accrued").over(
+        Window.partitionBy("user_id").orderBy("tx_date").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    left = F.least(F.col("accrued"), F.greatest(F.lit(0), F.col("_through") - F.col("_used")))
+    outstanding = lots.withColumn("_through", running).withColumn("outstanding", left)
+    return outstanding.groupBy(month_start(F.col("tx_date")).alias("month")).agg(
+        F.sum("accrued").alias("accrued"),
+        F.sum("outstanding").alias("outstanding"),
+        F.count_if(F.col("outstanding") > 0).alias("holders"),
+    )

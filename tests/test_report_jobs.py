@@ -40,6 +40,7 @@ CASES = {
     "fuel_to_store_conversion": sql.FUEL_TO_STORE_CONVERSION_SQL,
     "station_return_rate": sql.STATION_RETURN_RATE_SQL,
     "activation_by_platform": sql.ACTIVATION_BY_PLATFORM_SQL,
+    "points_liability_aging": sql.POINTS_LIABILITY_AGING_SQL,
 }
 
 
@@ -124,3 +125,23 @@ def test_feature_drift_columns(spark):
     assert "tx" in names and "preferred_payment" not in names and "t0" not in names
     for r in out:
         assert r.train_null_share is None or 0 <= r.train_null_share <= 1
+
+
+def test_points_liability_consumes_oldest_accruals_first(spark):
+    from pyspark.sql import functions as F
+
+    from anchorline.operators import reports as ops
+
+    # Made-up movements: 100 in January, 50 in March, 120 consumed in total.
+    ledger = spark.createDataFrame(
+        [
+            ("PERSONAS_1", "2025-01-05", 100, "ACUMULACION"),
+            ("PERSONAS_1", "2025-02-01", -70, "CANJE"),
+            ("PERSONAS_1", "2025-03-10", 50, "ACUMULACION"),
+            ("PERSONAS_1", "2025-04-01", -50, "VENCIMIENTO"),
+            ("PERSONAS_2", "2025-03-01", 10, "ACUMULACION"),
+        ],
+        "user_key string, tx_date string, amount long, movement string",
+    ).withColumn("tx_date", F.col("tx_date").cast("date"))
+    got = {r.month.month: (r.accrued, r.outstanding, r.holders) for r in ops.points_liability_aging(ledger).collect()}
+    assert got == {1: (100, 0, 0), 3: (60, 40, 2)}
