@@ -90,6 +90,7 @@ TABLE_JOBS = {
             "station_return_rate",
             "activation_by_platform",
             "points_liability_aging",
+            "registration_cohort_spend",
         )
     },
     "shared_device_components": batch.shared_device_components,

@@ -222,3 +222,8 @@ def activation_by_platform(spark: SparkSession, root: str) -> DataFrame:
 def points_liability_aging(spark: SparkSession, root: str) -> DataFrame:
     """Outstanding points per accrual month, oldest accruals consumed first."""
     return reports.points_liability_aging(_t(spark, root, "points_ledger"))
+
+
+def registration_cohort_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative spend and buyers of each registration month by week since registration."""
+    return reports.registration_cohort_spend(_t(spark, root, "users"), _t(spark, root, "tx_headers"), VOCAB)

@@ -373,3 +373,18 @@ SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month,
   CAST(SUM(LEAST(accrued, GREATEST(0, through - used))) AS BIGINT) AS outstanding,
   COUNT(CASE WHEN LEAST(accrued, GREATEST(0, through - used)) > 0 THEN 1 END) AS holders
 FROM l GROUP BY 1"""
+
+REGISTRATION_COHORT_SPEND_SQL = f"""WITH reg AS (
+  SELECT user_id, CAST(registered_at AS DATE) AS reg, CAST(date_trunc('month', CAST(registered_at AS DATE)) AS DATE) AS cohort_month
+  FROM users WHERE registered_at IS NOT NULL),
+b AS (
+  SELECT r.user_id, r.cohort_month, CAST(floor(date_diff('day', r.reg, t.tx_date) / 7) AS INTEGER) AS week, t.amount
+  FROM (SELECT {uid('user_key')} AS user_id, tx_date, amount FROM {DEDUP_SCOPE} x) t
+  JOIN reg r ON r.user_id = t.user_id),
+k AS (SELECT * FROM b WHERE week BETWEEN 0 AND 12),
+g AS (SELECT cohort_month, COUNT(*) AS users FROM reg GROUP BY 1),
+w AS (SELECT g.cohort_month, g.users, CAST(x.week AS INTEGER) AS week FROM g, range(0, 13) x(week))
+SELECT w.cohort_month, w.week, w.users,
+  CAST(COALESCE((SELECT SUM(amount) FROM k WHERE k.cohort_month = w.cohort_month AND k.week <= w.week), 0) AS BIGINT) AS spend,
+  CAST((SELECT COUNT(DISTINCT user_id) FROM k WHERE k.cohort_month = w.cohort_month AND k.week <= w.week) AS BIGINT) AS buyers
+FROM w"""

@@ -615,3 +615,44 @@ def points_liability_aging(ledger: DataFrame) -> DataFrame:
         F.sum("outstanding").alias("outstanding"),
         F.count_if(F.col("outstanding") > 0).alias("holders"),
     )
+
+
+def registration_cohort_spend(users: DataFrame, tx: DataFrame, vocab: Vocabulary, weeks: int = 13) -> DataFrame:
+    """Cumulative in-scope spend and buyers of each registration month by week since registration.
+
+    Week ``w`` covers days 0 .. 7(w+1)-1 after the user's registration day;
+    exact repeated purchase rows count once.  Every (cohort month, week) of
+    ``0 .. weeks-1`` is present, zero when nobody bought.
+    """
+    reg = users.where(F.col("registered_at").isNotNull()).select(
+        "user_id", F.to_date("registered_at").alias("reg")
+    )
+    rows = in_scope_rows(tx, vocab).where(F.col("user_id").isNotNull()).select("user_id", "tx_date", "amount")
+    week = F.floor(F.datediff(F.col("tx_date"), F.col("reg")) / 7).cast("int")
+    bought = (
+        rows.join(reg, "user_id")
+        .withColumn("week", week)
+        .where(F.col("week").between(0, weeks - 1))
+        .groupBy("user_id", "week")
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("spend"))
+    )
+    cohorts = reg.select("user_id", month_start(F.col("reg")).alias("cohort_month"))
+    per_user = bought.join(cohorts, "user_id")
+    spend = per_user.groupBy("cohort_month", "week").agg(F.sum("spend").alias("spend"))
+    firsts = per_user.groupBy("user_id", "cohort_month").agg(F.min("week").alias("week"))
+    new = firsts.groupBy("cohort_month", "week").agg(F.count(F.lit(1)).alias("new_buyers"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("users"))
+    grid = sizes.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+    # One partition per cohort month holding ``weeks`` rows.
+    upto = Window.partitionBy("cohort_month").orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        grid.join(spend, ["cohort_month", "week"], "left")
+        .join(new, ["cohort_month", "week"], "left")
+        .select(
+            "cohort_month",
+            "week",
+            "users",
+            F.sum(F.coalesce(F.col("spend"), F.lit(0))).over(upto).cast("bigint").alias("spend"),
+            F.sum(F.coalesce(F.col("new_buyers"), F.lit(0))).over(upto).cast("bigint").alias("buyers"),
+        )
+    )

@@ -41,6 +41,7 @@ CASES = {
     "station_return_rate": sql.STATION_RETURN_RATE_SQL,
     "activation_by_platform": sql.ACTIVATION_BY_PLATFORM_SQL,
     "points_liability_aging": sql.POINTS_LIABILITY_AGING_SQL,
+    "registration_cohort_spend": sql.REGISTRATION_COHORT_SPEND_SQL,
 }
 
 
