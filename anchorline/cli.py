@@ -91,6 +91,7 @@ TABLE_JOBS = {
             "activation_by_platform",
             "points_liability_aging",
             "registration_cohort_spend",
+            "coupon_redemption_funnel",
         )
     },
     "shared_device_components": batch.shared_device_components,

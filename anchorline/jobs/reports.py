@@ -227,3 +227,10 @@ def points_liability_aging(spark: SparkSession, root: str) -> DataFrame:
 def registration_cohort_spend(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative spend and buyers of each registration month by week since registration."""
     return reports.registration_cohort_spend(_t(spark, root, "users"), _t(spark, root, "tx_headers"), VOCAB)
+
+
+def coupon_redemption_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Coupon screen viewers, coupon product users and their overlap per month."""
+    return reports.coupon_redemption_funnel(
+        _t(spark, root, "app_events"), _t(spark, root, "devices"), _t(spark, root, "app_activity"), VOCAB, DEFAULT.skew
+    )

@@ -388,3 +388,20 @@ SELECT w.cohort_month, w.week, w.users,
   CAST(COALESCE((SELECT SUM(amount) FROM k WHERE k.cohort_month = w.cohort_month AND k.week <= w.week), 0) AS BIGINT) AS spend,
   CAST((SELECT COUNT(DISTINCT user_id) FROM k WHERE k.cohort_month = w.cohort_month AND k.week <= w.week) AS BIGINT) AS buyers
 FROM w"""
+
+COUPON_REDEMPTION_FUNNEL_SQL = f"""WITH v AS (
+  SELECT DISTINCT d.user_id, CAST(date_trunc('month', e.event_date) AS DATE) AS month
+  FROM app_events e JOIN devices d ON d.device_id = e.device_id
+  WHERE {GATE.replace('event_name', 'e.event_name')} AND strpos(e.event_name, 'cup') > 0 AND e.event_date IS NOT NULL),
+r AS (
+  SELECT DISTINCT user_id, month FROM (
+    SELECT {uid('user_key')} AS user_id, CAST(date_trunc('month', ts) AS DATE) AS month
+    FROM app_activity WHERE product = 'CUPONES' AND ts IS NOT NULL) a
+  WHERE user_id IS NOT NULL),
+b AS (
+  SELECT COALESCE(v.month, r.month) AS month, v.user_id AS viewer, r.user_id AS redeemer
+  FROM v FULL OUTER JOIN r ON v.user_id = r.user_id AND v.month = r.month)
+SELECT month, COUNT(viewer) AS viewers, COUNT(redeemer) AS redeemers,
+  COUNT(CASE WHEN viewer IS NOT NULL AND redeemer IS NOT NULL THEN 1 END) AS viewers_redeemed,
+  CASE WHEN COUNT(viewer) > 0 THEN COUNT(CASE WHEN viewer IS NOT NULL AND redeemer IS NOT NULL THEN 1 END) / CAST(COUNT(viewer) AS DOUBLE) END AS rate
+FROM b GROUP BY month"""

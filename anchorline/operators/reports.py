@@ -656,3 +656,38 @@ def registration_cohort_spend(users: DataFrame, tx: DataFrame, vocab: Vocabulary
             F.sum(F.coalesce(F.col("new_buyers"), F.lit(0))).over(upto).cast("bigint").alias("buyers"),
         )
     )
+
+
+def coupon_redemption_funnel(
+    events: DataFrame, devices: DataFrame, activity: DataFrame, vocab: Vocabulary, skew: SkewParams
+) -> DataFrame:
+    """Per month: users who viewed coupon screens, users who used the coupon product, and the overlap.
+
+    Viewers come from gated app events whose name marks a coupon view,
+    credited to every owner of the device; redeemers are users with app
+    activity on the coupon product in the month.  Events are reduced to
+    distinct (device, month) before the device join.
+    """
+    name = F.col("event_name")
+    views = (
+        events.where(event_gate(name, vocab) & name.contains(vocab.coupon_marker) & F.col("event_date").isNotNull())
+        .select("device_id", month_start(F.col("event_date")).alias("month"))
+        .distinct()
+    )
+    owners = devices.where(F.col("device_id").isNotNull()).select("device_id", "user_id").distinct()
+    viewers = split_hot_join(owners, views.groupBy("device_id").agg(F.collect_set("month").alias("_m")), "device_id", skew)
+    viewers = viewers.select("user_id", F.explode("_m").alias("month")).distinct().withColumn("_viewed", F.lit(1))
+    redeemers = (
+        activity.where((F.col("product") == "CUPONES") & F.col("ts").isNotNull())
+        .select(user_id_from_key(F.col("user_key")).alias("user_id"), month_start(F.to_date("ts")).alias("month"))
+        .where(F.col("user_id").isNotNull())
+        .distinct()
+        .withColumn("_redeemed", F.lit(1))
+    )
+    both = viewers.join(redeemers, ["user_id", "month"], "full")
+    out = both.groupBy("month").agg(
+        F.count("_viewed").alias("viewers"),
+        F.count("_redeemed").alias("redeemers"),
+        F.count_if(F.col("_viewed").isNotNull() & F.col("_redeemed").isNotNull()).alias("viewers_redeemed"),
+    )
+    return out.withColumn("rate", F.try_divide(F.col("viewers_redeemed"), F.col("viewers").cast("double")))

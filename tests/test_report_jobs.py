@@ -42,6 +42,7 @@ CASES = {
     "activation_by_platform": sql.ACTIVATION_BY_PLATFORM_SQL,
     "points_liability_aging": sql.POINTS_LIABILITY_AGING_SQL,
     "registration_cohort_spend": sql.REGISTRATION_COHORT_SPEND_SQL,
+    "coupon_redemption_funnel": sql.COUPON_REDEMPTION_FUNNEL_SQL,
 }
 
 
