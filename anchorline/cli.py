@@ -92,6 +92,7 @@ TABLE_JOBS = {
             "points_liability_aging",
             "registration_cohort_spend",
             "coupon_redemption_funnel",
+            "site_payment_mix",
         )
     },
     "shared_device_components": batch.shared_device_components,

@@ -234,3 +234,8 @@ def coupon_redemption_funnel(spark: SparkSession, root: str) -> DataFrame:
     return reports.coupon_redemption_funnel(
         _t(spark, root, "app_events"), _t(spark, root, "devices"), _t(spark, root, "app_activity"), VOCAB, DEFAULT.skew
     )
+
+
+def site_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each station's monthly purchases by canonical tender."""
+    return reports.site_payment_mix(_t(spark, root, "tx_headers"), VOCAB)

@@ -405,3 +405,11 @@ SELECT month, COUNT(viewer) AS viewers, COUNT(redeemer) AS redeemers,
   COUNT(CASE WHEN viewer IS NOT NULL AND redeemer IS NOT NULL THEN 1 END) AS viewers_redeemed,
   CASE WHEN COUNT(viewer) > 0 THEN COUNT(CASE WHEN viewer IS NOT NULL AND redeemer IS NOT NULL THEN 1 END) / CAST(COUNT(viewer) AS DOUBLE) END AS rate
 FROM b GROUP BY month"""
+
+SITE_PAYMENT_MIX_SQL = f"""WITH r AS (
+  SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month, site, {FOLD.format(c='payment')} AS tender, tx_id
+  FROM tx_headers WHERE {IN_SCOPE} AND tx_id IS NOT NULL AND site IS NOT NULL),
+m AS (SELECT month, site, COUNT(DISTINCT tx_id) AS n FROM r GROUP BY 1, 2)
+SELECT r.month, r.site, r.tender, COUNT(DISTINCT r.tx_id) AS purchases,
+  CAST(COUNT(DISTINCT r.tx_id) AS DOUBLE) / MAX(m.n) AS share
+FROM r JOIN m ON m.month = r.month AND m.site = r.site GROUP BY r.month, r.site, r.tender"""

@@ -691,3 +691,23 @@ def coupon_redemption_funnel(
         F.count_if(F.col("_viewed").isNotNull() & F.col("_redeemed").isNotNull()).alias("viewers_redeemed"),
     )
     return out.withColumn("rate", F.try_divide(F.col("viewers_redeemed"), F.col("viewers").cast("double")))
+
+
+def site_payment_mix(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Share of each station's monthly in-scope purchases by canonical tender.
+
+    In-scope rows with a station and a purchase id; a split tender counts
+    under each of its tenders, so shares may sum above 1.
+    """
+    rows = in_scope_rows(tx, vocab, dedup=False).where(F.col("tx_id").isNotNull() & F.col("site").isNotNull())
+    rows = rows.select(
+        month_start(F.col("tx_date")).alias("month"),
+        "site",
+        canonical_payment(F.col("payment"), vocab).alias("tender"),
+        "tx_id",
+    )
+    per_tender = rows.groupBy("month", "site", "tender").agg(F.countDistinct("tx_id").alias("purchases"))
+    per_site = rows.groupBy("month", "site").agg(F.countDistinct("tx_id").alias("_all"))
+    return per_tender.join(per_site, ["month", "site"]).select(
+        "month", "site", "tender", "purchases", (F.col("purchases") / F.col("_all")).alias("share")
+    )

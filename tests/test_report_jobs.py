@@ -43,6 +43,7 @@ CASES = {
     "points_liability_aging": sql.POINTS_LIABILITY_AGING_SQL,
     "registration_cohort_spend": sql.REGISTRATION_COHORT_SPEND_SQL,
     "coupon_redemption_funnel": sql.COUPON_REDEMPTION_FUNNEL_SQL,
+    "site_payment_mix": sql.SITE_PAYMENT_MIX_SQL,
 }
 
 
