@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,10 +73,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A folder for intermediate tables under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:") :]
-    return os.path.join(base, "tables", name)
+    return f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}"
 
 
 def stash(df: DataFrame, name: str) -> DataFrame:
