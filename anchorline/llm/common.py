@@ -49,6 +49,7 @@ WORDS = np.frombuffer(bytes.maketrans(WHITE_SPACE, b" " * 5), np.uint8)
 _PUNCTUATION = bytes(c for c in range(128) if not chr(c).isalnum())
 _UPPER = bytes(range(65, 91))
 PLAIN_WORDS = np.frombuffer(bytes.maketrans(_PUNCTUATION + _UPPER, b" " * len(_PUNCTUATION) + _UPPER.lower()), np.uint8)
+IS_PUNCTUATION = np.isin(np.arange(256), np.frombuffer(_PUNCTUATION, np.uint8))
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -79,12 +80,20 @@ def text_blocks(column: pa.Array, block_bytes: int = 1 << 21) -> Iterator[tuple[
         first = last
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hash of every word of a text block, and the word offset of each text."""
+def hash_words(
+    data: np.ndarray, bounds: np.ndarray, classes: np.ndarray, split_punctuation: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash of every word of a text block, and the word offset of each text.
+
+    With ``split_punctuation``, runs of ASCII punctuation are words of their own.
+    """
     text = classes[data]
     solid = text != 32
     starts = solid.copy()
     starts[1:] &= ~solid[:-1]
+    if split_punctuation:
+        mark = IS_PUNCTUATION[text]
+        starts[1:] |= solid[1:] & (mark[1:] != mark[:-1])
     firsts = bounds[:-1][bounds[:-1] < len(data)]
     starts[firsts] = solid[firsts]
     at = np.flatnonzero(starts)

@@ -78,3 +78,15 @@ def mix_sources(
     return timed.withColumn("copies", copies).select(
         "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def apply_mix(documents: DataFrame, size: F.Column, **options) -> DataFrame:
+    """The mix itself: ``documents`` with each row repeated as often as it is taken, in no fixed order.
+
+    ``size`` gives a row's words; ``options`` are those of :func:`mix_sources`.
+    Rows that share a ``doc_id`` are taken equally often.
+    """
+    mix = mix_sources(documents.select("doc_id", "source", size.alias("size")), **options)
+    copies = mix.groupBy(F.col("doc_id").alias("_taken")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    rows = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken")))
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(documents.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anchorline.llm import mixing, near_copies, sharding
+from anchorline.llm import decontamination, language, mixing, near_copies, packing, quality, sharding
 from anchorline.llm.common import corpus_table
 
 # A word is a run of anything but ASCII white space.
@@ -41,3 +41,36 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, with the shared passages."""
+    return decontamination.contaminated(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def language_split() -> F.Column:
+    """True for the fifth of the documents that the language model never learns from."""
+    return F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")), F.lit(5)) == 0
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document; a fifth is held out of training."""
+    documents = corpus_table(spark, root, "documents").withColumn("held_out", language_split())
+    model = language.train(documents.where(~F.col("held_out")))
+    return language.identify(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_sample(spark: SparkSession, root: str) -> DataFrame:
+    """Importance weight of each document for good, non-toxic text, and which are drawn.
+
+    As many documents are drawn as the labels let expect to be good.
+    """
+    labels = corpus_table(spark, root, "labels")
+    good = F.coalesce((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), F.lit(False))
+    share = labels.agg(F.avg(good.cast("double"))).first()[0]
+    return quality.resample(corpus_table(spark, root, "documents"), labels.where(good), 1.0 if share is None else share)
+
+
+def packed_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as packed rows of 2,048 token ids."""
+    return packing.pack_tokens(corpus_table(spark, root, "documents"))
