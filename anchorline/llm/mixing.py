@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anchorline.llm.common import running_total
@@ -80,7 +80,7 @@ def mix_sources(
     )
 
 
-def apply_mix(documents: DataFrame, size: F.Column, **options) -> DataFrame:
+def apply_mix(documents: DataFrame, size: Column, **options) -> DataFrame:
     """The mix itself: ``documents`` with each row repeated as often as it is taken, in no fixed order.
 
     ``size`` gives a row's words; ``options`` are those of :func:`mix_sources`.

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anchorline.llm import decontamination, language, mixing, near_copies, packing, quality, sharding
+from anchorline.llm import decontamination, language, mixing, near_copies, neighbours, packing, quality, repeats, sharding
+from anchorline.llm import personal_data as personal_data_spans
 from anchorline.llm.common import corpus_table
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def word_count(text: str) -> F.Column:
+def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
 
 
@@ -48,7 +49,7 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.contaminated(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
 
 
-def language_split() -> F.Column:
+def language_split() -> Column:
     """True for the fifth of the documents that the language model never learns from."""
     return F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")), F.lit(5)) == 0
 
@@ -74,3 +75,34 @@ def quality_sample(spark: SparkSession, root: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, root: str) -> DataFrame:
     """All documents as packed rows of 2,048 token ids."""
     return packing.pack_tokens(corpus_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where personal data stands in each document: known formats, and what their contexts reveal."""
+    rows = personal_data_spans.find_personal_data(corpus_table(spark, root, "documents"))
+    kinds = list(personal_data_spans.FORMATS)
+
+    def told(kind: str) -> Column:
+        return F.filter("found", lambda s: s["told"] == kind)
+
+    def places(spans: str | Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"], s["end"]))
+
+    plain = {k: places(k) for k in kinds}
+    return rows.select(
+        "doc_id",
+        *[F.size(k).cast("bigint").alias(f"n_{k}") for k in kinds],
+        F.sha2(personal_data_spans.span_list(plain), 256).alias("base_sha256"),
+        personal_data_spans.span_list({k: F.concat(plain[k], places(told(k))) for k in kinds}).alias("spans"),
+        F.size("found").cast("bigint").alias("n_by_context"),
+    )
+
+
+def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(corpus_table(spark, root, "embeddings"), F.pmod("vec_id", F.lit(20)) == 0)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words that each document loses because an earlier one holds the same 50 words in a row."""
+    return repeats.remove_repeats(corpus_table(spark, root, "documents")).drop("kept")
