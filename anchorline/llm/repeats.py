@@ -162,8 +162,11 @@ def remove_repeats(documents: DataFrame, window: int = 50, prefix: int = 12) ->
     nodes = stash(branches.groupBy("prefix", "branch").agg(F.min("doc_id").alias("first"), F.any_value("windows").alias("windows")), "nodes")
     split = nodes.groupBy("prefix").count().where("count > 1").select("prefix")
     windows = nodes.join(split, "prefix").select("prefix", "branch", "first", F.posexplode("windows").alias("at", "window"))
-    earliest = windows.groupBy("prefix", "window").agg(F.min("first").alias("earliest"))
-    late = windows.join(earliest, ["prefix", "window"]).where("earliest < first")
+    # One column for both parts of the key, so that the windows of a common
+    # prefix are dealt out anew instead of staying where the prefix is.
+    leaves = windows.withColumn("leaf", F.struct("prefix", "window")).drop("window")
+    earliest = leaves.groupBy("leaf").agg(F.min("first").alias("earliest"))
+    late = leaves.join(earliest, "leaf").where("earliest < first")
     parts = late.groupBy("prefix", "branch").agg(F.collect_set("at").alias("ats"))
     known = nodes.select("prefix", "branch", "first").join(parts, ["prefix", "branch"], "left")
     whole = F.array(F.struct(F.col("start"), F.size("windows").cast("bigint").alias("count")))
