@@ -142,14 +142,20 @@ def train(labelled: DataFrame, max_rows: int = 4_000, max_iter: int = 40, seed:
     that answers ``und``; a single language is always predicted.
     """
     usable = labelled.where("lang is not null and text is not null").select("lang", "text")
-    languages = sorted(r[0] for r in usable.select("lang").distinct().collect())
+    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
     families: dict[str, list[str]] = {}
     for lang in languages:
         families.setdefault(FAMILY.get(lang.lower(), lang), []).append(lang)
     if not languages:
         return LanguageModel({}, {})
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "text"), "text"))
-    sample = usable.withColumn("place", place).where(F.col("place") <= max(1, max_rows // len(languages)))
+    quota = max(1, max_rows // len(languages))
+    # About four times the wanted rows of each language pass, however many it has.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53)
+    odds = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 4.0 * quota / n)])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    drawn = usable.withColumn("draw", draw).where(F.col("draw") <= F.element_at(odds, F.col("lang")))
+    sample = drawn.withColumn("place", place).where(F.col("place") <= quota)
     vectors = F.arrow_udf(_frequencies, ArrayType(FloatType()))("text")
     pairs = [(None, a, b, families[a], families[b]) for a, b in combinations(families, 2)]
     pairs += [(f, a, b, [a], [b]) for f, members in families.items() for a, b in combinations(members, 2)]
