@@ -66,7 +66,7 @@ def round_ratio(num: Column, den: Column, places: int) -> Column:
     scale = 10**places
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    q = F.floor((F.abs(n) * (2 * scale) + d) / (d * 2))
+    q = F.call_function("div", F.abs(n) * (2 * scale) + d, d * 2)
     rounded = F.signum(n) * q / F.lit(scale)
     return F.when(d > 0, rounded.cast("double"))
 

@@ -78,9 +78,13 @@ def fit(matrix: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> Prop
 
 
 def auc(scored: DataFrame, score: str = "score", label: str = "label") -> float:
-    """Area under the ROC curve; equal scores form one threshold (ties count half)."""
+    """Area under the ROC curve; equal scores form one threshold (ties count half).
+
+    ``numBins=0`` keeps every distinct score as a threshold of its own.
+    """
     data = scored.select(F.col(score).alias("s"), F.col(label).cast("double").alias("y"))
-    return BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", metricName="areaUnderROC").evaluate(data)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="y", metricName="areaUnderROC", numBins=0)
+    return evaluator.evaluate(data)
 
 
 def holdout_report(matrix: DataFrame, holdout: F.Column) -> tuple[DataFrame, PropensityModel]:

@@ -4,9 +4,9 @@ Activity rows arrive in loads (the rows loaded on one day).  Each load is
 reduced to one row per user and upserted into the stored snapshot by user:
 the earliest time wins, the latest load time is kept.  The merge is a min /
 max over both sides, so re-applying a load changes nothing and a late row
-with an earlier time moves the activation back.  Every applied load writes a
-new snapshot version named after its load day; a resumed run starts after
-the newest stored version.
+with an earlier time moves the activation back.  Every step writes a new
+snapshot version with the number of rows it has seen of each load day; a
+later run applies the days that have grown since, whichever they are.
 """
 
 from __future__ import annotations
@@ -63,49 +63,56 @@ def first_activation_snapshot(activity: DataFrame) -> DataFrame:
     return publish(load_summary(activity))
 
 
-def load_days(activity: DataFrame) -> list[dt.date]:
-    """Load days in order; one row per calendar day reaches the driver."""
-    return [r[0] for r in activity.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+def load_days(activity: DataFrame) -> dict[dt.date, int]:
+    """Rows of each load day, in order; one entry per calendar day reaches the driver."""
+    counts = activity.groupBy(F.to_date("loaded_at").alias("day")).count()
+    return {r["day"]: r["count"] for r in counts.orderBy("day").collect()}
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    """Load days already applied: the ``load=<day>`` folders Spark can read.
+def applied_days(spark: SparkSession, folder: str) -> tuple[int, dict[dt.date, int]]:
+    """The newest complete version under ``folder`` (0: none) and its rows per load day.
 
-    Folders of a failed write hold no committed files and are not listed.
+    A version's day counts are written last, so a version without them was
+    not finished and is written again.
     """
     try:
-        stored = spark.read.option("basePath", folder).parquet(folder)
+        counts = spark.read.schema("day date, rows bigint, version int").parquet(os.path.join(folder, "days"))
+        version = counts.agg(F.max("version")).first()[0]
     except Exception as err:  # no version written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
-    days = [r[0] for r in stored.select("load").distinct().collect()]
-    return sorted(f"load={d.isoformat() if hasattr(d, 'isoformat') else d}" for d in days)
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        version = None
+    if version is None:
+        return 0, {}
+    return version, {r["day"]: r["rows"] for r in counts.where(F.col("version") == version).collect()}
 
 
 def maintain(
     activity: DataFrame, folder: str, days: list[dt.date] | None = None, loads_per_version: int = 1
 ) -> DataFrame:
-    """Applies the loads not yet stored under ``folder`` and returns the snapshot.
+    """Applies the loads that ``folder`` does not hold yet, wholly or in part, and returns the snapshot.
 
-    Each step writes ``folder/load=<day>`` (the full state after the loads up
-    to that day); the newest complete version is the current snapshot, so a
-    stopped run resumes at the first unapplied load.  The merge is a min /
-    max, so ``loads_per_version`` consecutive loads can be folded into one
-    step, which makes a first catch-up over a long history cheap.
+    A load day is applied when it has more rows than the stored snapshot has
+    seen of it; ``days`` restricts the run to some days.  The merge is a min /
+    max, so applying a day again changes nothing, and ``loads_per_version``
+    loads can be folded into one step, which makes a first catch-up over a
+    long history cheap.
     """
     spark = activity.sparkSession
-    days = load_days(activity) if days is None else days
-    versions = _versions(spark, folder)
-    state = spark.read.schema(STATE_SCHEMA).parquet(os.path.join(folder, versions[-1])) if versions else None
-    last = versions[-1][len("load=") :] if versions else None
-    pending = [d for d in days if last is None or d.isoformat() > last]
+    version, seen = applied_days(spark, folder)
+    state = spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/state/version={version}") if version else None
+    present = load_days(activity)
+    pending = [d for d, rows in present.items() if rows != seen.get(d) and (days is None or d in days)]
     step = max(1, loads_per_version)
     for start in range(0, len(pending), step):
         group = pending[start : start + step]
         load = load_summary(activity.where(F.to_date("loaded_at").isin(group)))
-        target = os.path.join(folder, f"load={group[-1].isoformat()}")
+        version += 1
+        target = f"{folder}/state/version={version}"
         merge(state, load).write.mode("overwrite").parquet(target)
+        seen |= {d: present[d] for d in group}
+        counts = spark.createDataFrame(list(seen.items()), "day date, rows bigint")
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{folder}/days/version={version}")
         state = spark.read.schema(STATE_SCHEMA).parquet(target)
     if state is None:
         return publish(load_summary(activity.limit(0)))

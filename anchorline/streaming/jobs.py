@@ -11,6 +11,7 @@ stopped without losing or double counting rows.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -164,31 +165,31 @@ def read_gated_event_counts(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- purchase dedup
 
 
-def distinct_rows(tx: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Purchase rows with exact repeats dropped.
+def new_rows(batch: DataFrame, path: str, batch_id: int, month: str) -> DataFrame:
+    """The distinct purchase rows of ``batch`` that no earlier batch has stored at ``path``.
 
-    Repeats share ``loaded_at``, so deduplication state only needs to cover
-    ``delay`` of load time behind the newest row seen; older state is evicted.
-    The watermark runs on the load time as a zoned timestamp (a function of
-    ``loaded_at``, so the deduplication key is unchanged).
+    Exact repeats share every column, so only the stored rows of the months
+    that the batch touches (by the date or time column ``month``) are read.
+    Rows of any age are accepted.
     """
-    cols = tx.columns
-    timed = tx.withColumn("_load_time", F.col("loaded_at").cast("timestamp"))
-    return timed.withWatermark("_load_time", delay).dropDuplicates([*cols, "_load_time"]).drop("_load_time")
+    cols = batch.columns
+    fresh = batch.distinct().withColumn("row_month", month_start(F.to_date(month)))
+    # One value per calendar month touched by the batch.
+    months = [r[0] for r in fresh.select("row_month").distinct().collect()]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fresh.schema.fields)
+    stored = changelog.read_changes(batch.sparkSession, path, batch_id, schema)
+    known = stored.where(F.col("row_month").isin(months)).select(*[F.col(c).alias(f"_{c}") for c in cols])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cols])
+    return fresh.join(known, same, "left_anti")
 
 
-def stream_tx_dedup(tx: DataFrame, path: str, checkpoint: str, delay: str = "7 days") -> StreamingQuery:
-    """Appends each distinct purchase row once to a Parquet folder by tx_date month."""
-    out = distinct_rows(tx, delay).withColumn("tx_month", month_start(F.col("tx_date")))
-    return run(
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("tx_month")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def stream_tx_dedup(tx: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Appends each distinct purchase row once, whenever it arrives, partitioned by load month."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(new_rows(batch, path, batch_id, "loaded_at"), path, batch_id, ["row_month"])
+
+    return _upsert(tx, path, checkpoint, writer=write)
 
 
 def read_tx_dedup(spark: SparkSession, path: str) -> DataFrame:
@@ -198,45 +199,38 @@ def read_tx_dedup(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily site spend
 
-PURCHASE_SCHEMA = "tx_date date, site string, tx_id string, amount bigint"
 SITE_DAY_SCHEMA = "tx_date date, site string, spend bigint, purchases bigint"
 
 
-def site_purchase_updates(tx: DataFrame, vocab: Vocabulary = DEFAULT.vocabulary, delay: str = "7 days") -> DataFrame:
-    """Running amount per in-scope purchase (day, station, id) over distinct rows."""
-    rows = distinct_rows(tx.where(in_scope(vocab)), delay)
-    return rows.groupBy("tx_date", "site", "tx_id").agg(F.sum("amount").alias("amount"))
-
+def stream_daily_site_spend(
+    tx: DataFrame, path: str, checkpoint: str, vocab: Vocabulary = DEFAULT.vocabulary
+) -> StreamingQuery:
+    """Maintains spend and purchases per (day, station); late rows update their day, however late.
 
-def stream_daily_site_spend(tx: DataFrame, path: str, checkpoint: str, delay: str = "7 days") -> StreamingQuery:
-    """Maintains spend and purchases per (day, station); late rows update their day.
-
-    Purchase-level changes go to ``path/purchases``; each batch then recomputes
-    only the (day, station) pairs it touched, reading the purchase history of
-    those days, and upserts them into ``path/days``.
+    Distinct in-scope rows go to ``path/purchases``, partitioned by month of
+    purchase; each batch then recomputes the (day, station) pairs it touched
+    from the stored rows of those months and upserts them into ``path/days``.
     """
     purchases = os.path.join(path, "purchases")
     days = os.path.join(path, "days")
+    stored_schema = "tx_date date, site string, tx_id string, amount bigint, row_month date"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changelog.write_batch(batch.sortWithinPartitions("tx_date"), purchases, batch_id)
-        touched = batch.select(F.col("tx_date").alias("_d"), F.col("site").alias("_s")).distinct()
-        # One value per calendar day touched by the batch: a bounded list
-        # pushed to the Parquet reader, which skips row groups of other days.
-        dates = [r[0] for r in touched.select("_d").distinct().collect()]
-        history = changelog.read_changes(spark, purchases, batch_id + 1, PURCHASE_SCHEMA)
-        history = history.where(F.col("tx_date").isin(dates))
-        newest = history.groupBy("tx_date", "site", "tx_id").agg(
-            F.max_by(F.col("amount"), F.col("batch_id")).alias("amount")
-        )
+        fresh = new_rows(batch.where(in_scope(vocab)), purchases, batch_id, "tx_date")
+        changelog.write_batch(fresh, purchases, batch_id, ["row_month"])
+        history = changelog.read_changes(spark, purchases, batch_id + 1, stored_schema)
+        touched = history.where(F.col("batch_id") == batch_id).select(F.col("tx_date").alias("_d"), F.col("site").alias("_s")).distinct()
+        months = [r[0] for r in touched.select(month_start(F.col("_d"))).distinct().collect()]
         same_pair = (F.col("tx_date") == F.col("_d")) & F.col("site").eqNullSafe(F.col("_s"))
-        totals = newest.join(touched, same_pair, "left_semi").groupBy("tx_date", "site").agg(
+        rows = history.where(F.col("row_month").isin(months)).join(touched, same_pair, "left_semi")
+        by_purchase = rows.groupBy("tx_date", "site", "tx_id").agg(F.sum("amount").alias("amount"))
+        totals = by_purchase.groupBy("tx_date", "site").agg(
             F.coalesce(F.sum("amount"), F.lit(0)).alias("spend"), F.count("tx_id").alias("purchases")
         )
         changelog.write_batch(totals, days, batch_id)
 
-    return _upsert(site_purchase_updates(tx, delay=delay), path, checkpoint, writer=write)
+    return _upsert(tx, path, checkpoint, writer=write)
 
 
 def read_daily_site_spend(spark: SparkSession, path: str) -> DataFrame:

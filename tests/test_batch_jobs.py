@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import tempfile
 
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from anchorline.config import SkewParams
 from anchorline.jobs import batch as jobs
 from anchorline.jobs import features_sql as sql
-from anchorline.operators import identity, skew
+from anchorline.operators import identity, propensity, skew
 from anchorline.operators.ranking import global_rank
 from anchorline.plans import activation_snapshot, backfill
 from anchorline.sources import Sources
@@ -115,7 +116,7 @@ def test_activation_snapshot_load_by_load(spark):
         F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
     )
     folder = tempfile.mkdtemp(prefix="run-snapshot-")
-    days = activation_snapshot.load_days(df)
+    days = list(activation_snapshot.load_days(df))
     partial = activation_snapshot.maintain(df, folder, days[:2]).collect()
     assert {r.user_id: r.activated_on for r in partial} == {1: dt.date(2025, 1, 5), 2: dt.date(2025, 1, 5)}
     final = {tuple(r) for r in activation_snapshot.maintain(df, folder).collect()}
@@ -129,6 +130,30 @@ def test_activation_snapshot_load_by_load(spark):
     assert one[2][3] == dt.datetime(2025, 1, 5, 13)
 
 
+def test_activation_snapshot_merges_rows_that_arrive_on_applied_days(spark):
+    # Made-up activity: after a first run, one row arrives on the same load day and one on an older day.
+    rows = [("PERSONAS_1", "2025-01-05 10:00:00", "PUNTOS", "2025-01-05 12:00:00"),
+            ("PERSONAS_2", "2025-01-05 10:00:00", "PUNTOS", "2025-01-05 13:00:00"),
+            ("PERSONAS_3", "2025-01-03 10:00:00", "PUNTOS", "2025-01-03 13:00:00")]
+    df = spark.createDataFrame(rows, "user_key string, ts string, product string, loaded_at string").selectExpr(
+        "user_key", "cast(ts as timestamp_ntz) ts", "product", "cast(loaded_at as timestamp_ntz) loaded_at"
+    )
+    folder = tempfile.mkdtemp(prefix="run-snapshot-")
+    assert activation_snapshot.maintain(df.where("user_key = 'PERSONAS_1'"), folder).count() == 1
+    assert {r.user_id for r in activation_snapshot.maintain(df, folder).collect()} == {1, 2, 3}
+
+
+def test_auc_is_exact_with_many_distinct_scores(spark):
+    rng = random.Random(5)
+    rows = [(round(rng.random(), 4), int(rng.random() < 0.3)) for _ in range(20_000)]
+    ranks = pd.Series([s for s, _ in rows]).rank()
+    labels = pd.Series([y for _, y in rows])
+    pos = labels.sum()
+    want = (ranks[labels == 1].sum() - pos * (pos + 1) / 2) / (pos * (len(rows) - pos))
+    scored = spark.createDataFrame([(float(s), y) for s, y in rows], "score double, label int")
+    assert propensity.auc(scored) == pytest.approx(want, abs=1e-12)
+
+
 def test_backfill_refresh_writes_missing_partitions(spark):
     src = Sources.load(spark, data_dir("sf0.001"))
     path = tempfile.mkdtemp(prefix="run-backfill-") + "/scoring"

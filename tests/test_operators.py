@@ -201,6 +201,8 @@ def test_round_ratio_matches_exact_fractions(spark):
 
     rng = random.Random(11)
     rows = [(rng.randint(-10**9, 10**9), rng.randint(1, 10**6), rng.choice([0, 2, 3])) for _ in range(300)]
+    rows += [(rng.randint(-10**12, 10**12), rng.randint(1, 10**9), rng.choice([0, 2, 3])) for _ in range(300)]
+    rows += [(d // 2, d, 0) for d in (2_000_001, 10**9 - 1, 10**9)]  # just below a half, and a half
     rows += [(1, 2, 0), (-1, 2, 0), (5, 1000, 2), (-5, 1000, 2), (1, 8, 2)]
     df = spark.createDataFrame(rows, "n long, d long, k int")
     outs = {}

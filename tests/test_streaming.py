@@ -51,6 +51,23 @@ def test_tx_dedup_drops_repeats_across_batches_and_restarts(spark):
     assert sorted(r.payment for r in stored.collect()) == ["DINERO", "EFECTIVO"]
 
 
+def test_purchases_delivered_months_late_are_kept_once(spark):
+    # Made-up purchases: one loaded in January is delivered after one loaded in March, then again.
+    base = tempfile.mkdtemp(prefix="run-stream-")
+
+    def row(tx_id, day):
+        return ("PERSONAS_1", tx_id, day, f"{day} 10:00:00", "FUEL", "EFECTIVO", "100", "CAJA", "PERSONAS", "S1", f"{day} 12:00:00")
+
+    for part, rows in enumerate([[row("F-2", "2025-03-01")], [row("F-1", "2025-01-01")], [row("F-1", "2025-01-01")]]):
+        _write(spark, "tx_headers", rows, f"{base}/land", f"p{part}")
+        feed = jobs.read_feed(spark, f"{base}/land/*", "tx_headers", 1)
+        jobs.stream_tx_dedup(feed, f"{base}/rows", f"{base}/rows-state")
+        jobs.stream_daily_site_spend(feed, f"{base}/sites", f"{base}/sites-state")
+    assert sorted(r.tx_id for r in jobs.read_tx_dedup(spark, f"{base}/rows").collect()) == ["F-1", "F-2"]
+    days = {r.tx_date: (r.spend, r.purchases) for r in jobs.read_daily_site_spend(spark, f"{base}/sites").collect()}
+    assert days == {dt.date(2025, 1, 1): (100, 1), dt.date(2025, 3, 1): (100, 1)}
+
+
 def test_sessions_merge_when_a_late_row_bridges_them(spark):
     # Made-up activity: two sessions 50 minutes apart, then a late row between them.
     base = tempfile.mkdtemp(prefix="run-stream-")
