@@ -10,10 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from anchorline.config import DEFAULT, add_months
+from anchorline.config import DEFAULT
 
-T = DEFAULT.training
-S = DEFAULT.scoring
 
 
 def _d(day: dt.date) -> str:
@@ -57,176 +55,10 @@ GATE = (
 )
 
 
-def training_cohort_cte(cutoff: dt.date, reg_from: dt.date, reg_to: dt.date) -> str:
-    return f"""act AS (
-  SELECT user_id, MIN(day) AS activated_on FROM (
-    SELECT {uid('user_key')} AS user_id, CAST(ts AS DATE) AS day FROM app_activity) a
-  WHERE user_id IS NOT NULL AND day IS NOT NULL AND day < {_d(cutoff)}
-  GROUP BY user_id),
-cohort AS (
-  SELECT u.user_id,
-         CAST(CASE WHEN a.activated_on IS NULL THEN 0 ELSE 1 END AS INTEGER) AS label,
-         COALESCE(a.activated_on, {_d(cutoff)}) AS t0,
-         CAST(u.registered_at AS DATE) AS registered_on
-  FROM users u LEFT JOIN act a ON a.user_id = u.user_id
-  WHERE CAST(u.registered_at AS DATE) BETWEEN {_d(reg_from)} AND {_d(reg_to)})"""
-
-
-def scoring_cohort_cte(as_of: dt.date, reg_from: dt.date) -> str:
-    return f"""act AS (
-  SELECT DISTINCT user_id FROM (
-    SELECT {uid('user_key')} AS user_id, CAST(ts AS DATE) AS day FROM app_activity) a
-  WHERE user_id IS NOT NULL AND day IS NOT NULL AND day <= {_d(as_of)}),
-cohort AS (
-  SELECT u.user_id, CAST(0 AS INTEGER) AS label, {_d(as_of)} AS t0, CAST(u.registered_at AS DATE) AS registered_on
-  FROM users u
-  WHERE CAST(u.registered_at AS DATE) BETWEEN {_d(reg_from)} AND {_d(as_of)}
-    AND u.user_id NOT IN (SELECT user_id FROM act))"""
-
-
-def group_ctes(tx_from: dt.date, tx_until: dt.date, email_before: dt.date | None) -> str:
-    """Feature groups of the relation ``cohort(user_id, label, t0)``."""
-    email_bound = "" if email_before is None else f" AND ts < TIMESTAMP '{email_before.isoformat()} 00:00:00'"
-    return f"""scoped AS (
-  SELECT user_key, {uid('user_key')} AS user_id, tx_id, tx_date, ts, {CATEGORY} AS category, payment, amount
-  FROM tx_headers
-  WHERE {IN_SCOPE} AND tx_date BETWEEN {_d(tx_from)} AND {_d(tx_until)}),
-gapped AS (
-  SELECT *, date_diff('day', LAG(tx_date) OVER (PARTITION BY user_key ORDER BY tx_date), tx_date) AS gap_days
-  FROM scoped),
-before AS (
-  SELECT g.*, c.t0, c.label FROM gapped g JOIN cohort c ON g.user_id = c.user_id WHERE g.tx_date < c.t0),
-txagg AS (
-  SELECT user_id,
-    COUNT(DISTINCT tx_id) AS tx,
-    COUNT(DISTINCT CASE WHEN category = 'fuel' THEN tx_id END) AS tx_fuel,
-    COUNT(DISTINCT CASE WHEN category = 'store' THEN tx_id END) AS tx_store,
-    COUNT(DISTINCT CASE WHEN tx_date > CAST(t0 - INTERVAL 1 MONTH AS DATE) THEN tx_id END) AS tx_1m,
-    COUNT(DISTINCT CASE WHEN tx_date > CAST(t0 - INTERVAL 3 MONTH AS DATE) THEN tx_id END) AS tx_3m,
-    COUNT(DISTINCT CASE WHEN tx_date > CAST(t0 - INTERVAL 6 MONTH AS DATE) THEN tx_id END) AS tx_6m,
-    CAST(COALESCE(SUM(amount), 0) AS BIGINT) AS spend,
-    CAST(SUM(CASE WHEN category = 'fuel' THEN amount END) AS BIGINT) AS spend_fuel,
-    CAST(SUM(CASE WHEN category = 'store' THEN amount END) AS BIGINT) AS spend_store,
-    {rnd("SUM(CASE WHEN category = 'fuel' THEN amount END)", "COUNT(CASE WHEN category = 'fuel' THEN amount END)", 0)} AS avg_ticket_fuel,
-    {rnd("SUM(CASE WHEN category = 'store' THEN amount END)", "COUNT(CASE WHEN category = 'store' THEN amount END)", 0)} AS avg_ticket_store,
-    {rnd("SUM(CASE WHEN isodow(tx_date) IN (6, 7) THEN 1 ELSE 0 END)", "COUNT(tx_id)", 3)} AS weekend_share,
-    {rnd("SUM(CASE WHEN hour(COALESCE(ts, CAST(tx_date AS TIMESTAMP))) IN (7, 8, 9, 18, 19, 20) THEN 1 ELSE 0 END)", "COUNT(tx_id)", 3)} AS peak_share,
-    CAST(CASE WHEN COUNT(CASE WHEN category = 'fuel' THEN 1 END) > 0
-               AND COUNT(CASE WHEN category = 'store' THEN 1 END) > 0 THEN 1 ELSE 0 END AS INTEGER) AS cross_sell,
-    {rnd("SUM(CASE WHEN gap_days > 0 THEN gap_days END)", "COUNT(CASE WHEN gap_days > 0 THEN 1 END)", 2)} AS avg_gap_days
-  FROM before GROUP BY user_id),
-pay AS (
-  SELECT user_id, {FOLD.format(c="payment")} AS preferred_payment FROM (
-    SELECT user_id, payment,
-      ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY COUNT(DISTINCT tx_id) DESC, payment ASC NULLS LAST) AS rn
-    FROM before GROUP BY user_id, payment) p
-  WHERE rn = 1),
-pts AS (
-  SELECT c.user_id, CAST(COALESCE(SUM(l.amount), 0) AS BIGINT) AS points
-  FROM (SELECT {uid('user_key')} AS user_id, tx_date, amount FROM points_ledger) l
-  JOIN cohort c ON l.user_id = c.user_id
-  WHERE l.tx_date < c.t0
-  GROUP BY c.user_id),
-elog AS (
-  SELECT 'sent' AS source, lower(subscriber_key) AS subscriber_key, CAST(ts AS DATE) AS event_day
-  FROM email_sent WHERE event_type = 'Sent' AND subscriber_key IS NOT NULL{email_bound}
-  UNION ALL
-  SELECT 'open', lower(subscriber_key), CAST(ts AS DATE)
-  FROM email_opens WHERE event_type = 'Open' AND subscriber_key IS NOT NULL{email_bound}),
-cmap AS (
-  SELECT lower(contact_id) AS contact_key, {uid_text('user_id')} AS user_id
-  FROM contacts WHERE contact_id IS NOT NULL),
-em AS (
-  SELECT c.user_id,
-    CAST(SUM(CASE WHEN e.source = 'sent' THEN 1 ELSE 0 END) AS BIGINT) AS emails_sent,
-    CAST(SUM(CASE WHEN e.source = 'open' THEN 1 ELSE 0 END) AS BIGINT) AS emails_opened
-  FROM elog e JOIN cmap m ON e.subscriber_key = m.contact_key JOIN cohort c ON m.user_id = c.user_id
-  WHERE e.event_day < c.t0
-  GROUP BY c.user_id),
-ev AS (
-  SELECT c.user_id,
-    CAST(MAX(CASE WHEN strpos(e.event_name, 'cata') > 0 THEN 1 ELSE 0 END) AS INTEGER) AS saw_catalog,
-    CAST(MAX(CASE WHEN strpos(e.event_name, 'promo') > 0 THEN 1 ELSE 0 END) AS INTEGER) AS saw_promo,
-    CAST(MAX(CASE WHEN strpos(e.event_name, 'cup') > 0 THEN 1 ELSE 0 END) AS INTEGER) AS saw_coupons
-  FROM app_events e JOIN devices d ON d.device_id = e.device_id JOIN cohort c ON c.user_id = d.user_id
-  WHERE {GATE} AND e.event_date < c.t0
-  GROUP BY c.user_id)"""
-
-
-FEATURE_SELECT = """p.preferred_payment,
-  CAST(COALESCE(pts.points, 0) AS BIGINT) AS points,
-  CAST(COALESCE(t.tx, 0) AS BIGINT) AS tx,
-  CAST(COALESCE(t.tx_fuel, 0) AS BIGINT) AS tx_fuel,
-  CAST(COALESCE(t.tx_store, 0) AS BIGINT) AS tx_store,
-  CAST(COALESCE(t.tx_1m, 0) AS BIGINT) AS tx_1m,
-  CAST(COALESCE(t.tx_3m, 0) AS BIGINT) AS tx_3m,
-  CAST(COALESCE(t.tx_6m, 0) AS BIGINT) AS tx_6m,
-  CAST(COALESCE(t.spend, 0) AS BIGINT) AS spend,
-  t.spend_fuel, t.spend_store, t.avg_ticket_fuel, t.avg_ticket_store,
-  CAST(COALESCE(em.emails_sent, 0) AS BIGINT) AS emails_sent,
-  CAST(COALESCE(em.emails_opened, 0) AS BIGINT) AS emails_opened,
-  t.avg_gap_days, t.weekend_share, t.peak_share,
-  CAST(COALESCE(t.cross_sell, 0) AS INTEGER) AS cross_sell,
-  CAST(COALESCE(ev.saw_catalog, 0) AS INTEGER) AS saw_catalog,
-  CAST(COALESCE(ev.saw_promo, 0) AS INTEGER) AS saw_promo,
-  CAST(COALESCE(ev.saw_coupons, 0) AS INTEGER) AS saw_coupons"""
-
-FEATURE_JOINS = """LEFT JOIN pay p ON p.user_id = c.user_id
-LEFT JOIN pts ON pts.user_id = c.user_id
-LEFT JOIN em ON em.user_id = c.user_id
-LEFT JOIN ev ON ev.user_id = c.user_id"""
-
-
-def training_ctes(cutoff: dt.date = T.cutoff) -> str:
-    reg_to = T.registered_to if cutoff == T.cutoff else add_months(cutoff, -3)
-    return (
-        "WITH "
-        + training_cohort_cte(cutoff, T.registered_from, reg_to)
-        + ",\n"
-        + group_ctes(T.history_start, cutoff - dt.timedelta(days=1), cutoff)
-    )
-
-
-def scoring_ctes(as_of: dt.date = S.as_of) -> str:
-    start = add_months(as_of, -S.lookback_months)
-    return (
-        "WITH "
-        + scoring_cohort_cte(as_of, start)
-        + ",\n"
-        + group_ctes(start, as_of, as_of + dt.timedelta(days=1))
-    )
-
-
-def training_set_sql(cutoff: dt.date = T.cutoff, with_cutoff: bool = False) -> str:
-    lead = f"{_d(cutoff)} AS cutoff, " if with_cutoff else ""
-    return f"""{training_ctes(cutoff)}
-SELECT {lead}c.user_id, c.label, c.t0, {FEATURE_SELECT}
-FROM cohort c JOIN txagg t ON t.user_id = c.user_id
-{FEATURE_JOINS}
-WHERE t.tx >= 2"""
-
-
-def scoring_set_sql(as_of: dt.date = S.as_of, with_as_of: bool = False) -> str:
-    lead = f"{_d(as_of)} AS as_of, " if with_as_of else ""
-    return f"""{scoring_ctes(as_of)}
-SELECT {lead}c.user_id, c.label, {FEATURE_SELECT}
-FROM cohort c JOIN txagg t ON t.user_id = c.user_id
-{FEATURE_JOINS}
-WHERE t.tx >= 2"""
-
-
-TRAINING_SET_SQL = training_set_sql()
-SCORING_SET_SQL = scoring_set_sql()
-
-FIRST_ACTIVATION_SQL = f"""WITH {training_cohort_cte(T.cutoff, T.registered_from, T.registered_to)}
-SELECT user_id, activated_on FROM act"""
-
-TRAINING_COHORT_SQL = f"""WITH {training_cohort_cte(T.cutoff, T.registered_from, T.registered_to)}
-SELECT user_id, label, t0, registered_on, CAST(date_diff('day', registered_on, t0) AS INTEGER) AS days_to_anchor
-FROM cohort"""
-
-SCORING_COHORT_SQL = f"""WITH {scoring_cohort_cte(S.as_of, add_months(S.as_of, -S.lookback_months))}
-SELECT user_id, label, t0 FROM cohort"""
+FIRST_ACTIVATION_SQL = f"""SELECT {uid('user_key')} AS user_id, CAST(MIN(ts) AS DATE) AS activated_on
+FROM app_activity
+WHERE ts < TIMESTAMP '{DEFAULT.training.cutoff} 00:00:00' AND {uid('user_key')} IS NOT NULL
+GROUP BY 1"""
 
 REALIZED_LABELS_SQL = f"""SELECT user_id, CAST(1 AS INTEGER) AS label FROM (
   SELECT user_id, MIN(day) AS first_day FROM (
@@ -235,58 +67,6 @@ REALIZED_LABELS_SQL = f"""SELECT user_id, CAST(1 AS INTEGER) AS label FROM (
   GROUP BY user_id) f
 WHERE first_day BETWEEN {_d(DEFAULT.labels.start)} AND {_d(DEFAULT.labels.end)}"""
 
-_ROW_GAPS = """ranked AS (
-  SELECT s.*, ROW_NUMBER() OVER (PARTITION BY user_key, tx_date
-      ORDER BY ts NULLS FIRST, tx_id NULLS FIRST, payment NULLS FIRST, amount NULLS FIRST, category NULLS FIRST) AS rn
-  FROM scoped s),
-days AS (
-  SELECT user_key, tx_date,
-    date_diff('day', LAG(tx_date) OVER (PARTITION BY user_key ORDER BY tx_date), tx_date) AS day_gap
-  FROM (SELECT DISTINCT user_key, tx_date FROM scoped) k),
-rows_gapped AS (
-  SELECT r.user_key, r.user_id, r.tx_id, r.tx_date, r.ts, r.category, r.payment, r.amount,
-    CAST(CASE WHEN r.rn = 1 THEN d.day_gap ELSE 0 END AS INTEGER) AS gap_days
-  FROM ranked r JOIN days d ON r.user_key IS NOT DISTINCT FROM d.user_key AND r.tx_date = d.tx_date)"""
-
-SCOPED_TRANSACTIONS_SQL = f"""{training_ctes()},
-{_ROW_GAPS}
-SELECT * FROM rows_gapped"""
-
-TX_BEFORE_ANCHOR_SQL = f"""{training_ctes()},
-{_ROW_GAPS}
-SELECT c.user_id, c.t0, c.label, r.user_key, r.tx_id, r.tx_date, r.ts, r.category, r.payment, r.amount, r.gap_days
-FROM rows_gapped r JOIN cohort c ON r.user_id = c.user_id
-WHERE r.tx_date < c.t0"""
-
-PREFERRED_PAYMENT_SQL = f"{training_ctes()}\nSELECT user_id, preferred_payment FROM pay"
-POINTS_BALANCE_SQL = f"{training_ctes()}\nSELECT user_id, points FROM pts"
-EMAIL_EVENT_LOG_SQL = f"{training_ctes()}\nSELECT source, subscriber_key, event_day FROM elog"
-EMAIL_ENGAGEMENT_SQL = f"{training_ctes()}\nSELECT user_id, emails_sent, emails_opened FROM em"
-TRANSACTION_COUNTS_SQL = f"{training_ctes()}\nSELECT user_id, tx, tx_fuel, tx_store FROM txagg"
-TRAILING_COUNTS_SQL = f"{training_ctes()}\nSELECT user_id, tx_1m, tx_3m, tx_6m FROM txagg"
-SPEND_PROFILE_SQL = (
-    f"{training_ctes()}\nSELECT user_id, spend, spend_fuel, spend_store, avg_ticket_fuel, avg_ticket_store FROM txagg"
-)
-TIME_SHARES_SQL = f"{training_ctes()}\nSELECT user_id, weekend_share, peak_share FROM txagg"
-CROSS_SELL_SQL = f"{training_ctes()}\nSELECT user_id, cross_sell FROM txagg"
-PURCHASE_CADENCE_SQL = f"{training_ctes()}\nSELECT user_id, avg_gap_days FROM txagg"
-CONTENT_EXPOSURE_SQL = f"{training_ctes()}\nSELECT user_id, saw_catalog, saw_promo, saw_coupons FROM ev"
-
-SCORING_OUTCOMES_SQL = f"""WITH scored AS ({SCORING_SET_SQL}),
-labels AS ({REALIZED_LABELS_SQL})
-SELECT s.user_id, CAST(COALESCE(l.label, 0) AS INTEGER) AS outcome
-FROM scored s LEFT JOIN labels l ON l.user_id = s.user_id"""
-
-TRAINING_SET_BACKFILL_SQL = "\nUNION ALL\n".join(
-    f"SELECT * FROM ({training_set_sql(add_months(dt.date(2025, 1, 1), k), with_cutoff=True)}) b{k}"
-    for k in range(6)
-)
-
-SCORING_SET_BACKFILL_SQL = "\nUNION ALL\n".join(
-    f"SELECT * FROM ({scoring_set_sql(d, with_as_of=True)}) s{i}"
-    for i, d in enumerate((dt.date(2025, 6, 30), dt.date(2025, 7, 31), dt.date(2025, 8, 31), dt.date(2025, 9, 30)))
-)
-
 FIRST_ACTIVATION_SNAPSHOT_SQL = f"""SELECT user_id, CAST(arg_min(ts, struct_pack(t := ts, p := product)) AS DATE) AS activated_on,
   arg_min(product, struct_pack(t := ts, p := product)) AS first_product,
   MAX(loaded_at) AS last_loaded_at
@@ -295,27 +75,6 @@ WHERE user_id IS NOT NULL AND ts IS NOT NULL
 GROUP BY user_id"""
 
 
-def snapshot_cohort_cte(as_of: dt.date) -> str:
-    return f"""act AS (
-  SELECT DISTINCT user_id FROM (
-    SELECT {uid('user_key')} AS user_id, CAST(ts AS DATE) AS day FROM app_activity) a
-  WHERE user_id IS NOT NULL AND day IS NOT NULL AND day < {_d(as_of)}),
-cohort AS (
-  SELECT u.user_id,
-         CAST(CASE WHEN u.user_id IN (SELECT user_id FROM act) THEN 1 ELSE 0 END AS INTEGER) AS label,
-         {_d(as_of)} AS t0
-  FROM users u
-  WHERE u.registered_at IS NULL OR CAST(u.registered_at AS DATE) < {_d(as_of)})"""
-
-
-_SNAP = DEFAULT.snapshot
-
-USER_FEATURE_SNAPSHOT_SQL = f"""WITH {snapshot_cohort_cte(_SNAP.as_of)},
-{group_ctes(add_months(_SNAP.as_of, -_SNAP.history_months), _SNAP.as_of - dt.timedelta(days=1), None)}
-SELECT c.user_id, c.label AS activated, {FEATURE_SELECT}
-FROM cohort c LEFT JOIN txagg t ON t.user_id = c.user_id
-{FEATURE_JOINS}"""
-
 _AUDITED = [
     "preferred_payment", "points", "tx", "tx_fuel", "tx_store", "tx_1m", "tx_3m", "tx_6m", "spend", "spend_fuel",
     "spend_store", "avg_ticket_fuel", "avg_ticket_store", "emails_sent", "emails_opened", "avg_gap_days",

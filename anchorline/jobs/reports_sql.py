@@ -7,7 +7,7 @@ stated error bounds instead.
 
 from __future__ import annotations
 
-from anchorline.jobs.features_sql import CATEGORY, FOLD, GATE, IN_SCOPE, scoring_set_sql, training_set_sql, uid, uid_text
+from anchorline.jobs.features_sql import CATEGORY, FOLD, GATE, IN_SCOPE, uid, uid_text
 
 DEDUP_SCOPE = f"(SELECT DISTINCT * FROM tx_headers WHERE {IN_SCOPE})"
 
@@ -41,16 +41,6 @@ SELECT CAST(date_trunc('month', r.reg) AS DATE) AS month,
   COUNT(CASE WHEN a.act IS NULL THEN 1 END) AS never
 FROM r LEFT JOIN act a USING (user_id) GROUP BY 1"""
 
-ACTIVATION_RATE_BY_PAYMENT_SQL = f"""WITH ts AS ({training_set_sql()})
-SELECT preferred_payment, COUNT(*) AS users, CAST(SUM(label) AS BIGINT) AS activated,
-  CAST(SUM(label) AS DOUBLE) / COUNT(*) AS rate
-FROM ts GROUP BY preferred_payment"""
-
-ACTIVATION_RATE_BY_EXPOSURE_SQL = f"""WITH ts AS ({training_set_sql()})
-SELECT saw_catalog, saw_promo, saw_coupons, cross_sell, COUNT(*) AS users, CAST(SUM(label) AS BIGINT) AS activated,
-  CAST(SUM(label) AS DOUBLE) / COUNT(*) AS rate
-FROM ts GROUP BY saw_catalog, saw_promo, saw_coupons, cross_sell"""
-
 TOP_SITES_BY_MONTH_SQL = f"""SELECT month, CAST(rnk AS INTEGER) AS rank, site, spend, purchases FROM (
   SELECT month, site, spend, purchases,
     ROW_NUMBER() OVER (PARTITION BY month ORDER BY spend DESC, site ASC) AS rnk
@@ -296,39 +286,6 @@ SELECT CAST(date_trunc('month', first_fuel) AS DATE) AS month, COUNT(*) AS fuel_
             / CAST(COUNT(*) - COUNT(CASE WHEN first_store < first_fuel THEN 1 END) AS DOUBLE) END AS rate
 FROM f WHERE first_fuel IS NOT NULL GROUP BY 1"""
 
-_DRIFT_COLUMNS = [
-    "points", "tx", "tx_fuel", "tx_store", "tx_1m", "tx_3m", "tx_6m", "spend", "spend_fuel", "spend_store",
-    "avg_ticket_fuel", "avg_ticket_store", "emails_sent", "emails_opened", "avg_gap_days", "weekend_share",
-    "peak_share", "cross_sell", "saw_catalog", "saw_promo", "saw_coupons",
-]
-
-
-def _long(relation: str, side: str) -> str:
-    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _DRIFT_COLUMNS)
-    return f"""SELECT '{side}' AS side, column_name, v
-  FROM (SELECT {casts} FROM {relation}) w
-  UNPIVOT INCLUDE NULLS (v FOR column_name IN ({", ".join(_DRIFT_COLUMNS)}))"""
-
-
-# Means and deviations are floating point: compare with a tolerance, not exactly.
-FEATURE_DRIFT_SUMMARY_SQL = f"""WITH train AS ({training_set_sql()}),
-score AS ({scoring_set_sql()}),
-l AS (
-  {_long("train", "train")}
-  UNION ALL
-  {_long("score", "score")}),
-a AS (
-  SELECT column_name,
-    AVG(CASE WHEN side = 'train' THEN v END) AS train_mean,
-    AVG(CASE WHEN side = 'score' THEN v END) AS score_mean,
-    COUNT(CASE WHEN side = 'train' AND v IS NULL THEN 1 END) / NULLIF(CAST(COUNT(CASE WHEN side = 'train' THEN 1 END) AS DOUBLE), 0) AS train_null_share,
-    COUNT(CASE WHEN side = 'score' AND v IS NULL THEN 1 END) / NULLIF(CAST(COUNT(CASE WHEN side = 'score' THEN 1 END) AS DOUBLE), 0) AS score_null_share,
-    STDDEV_POP(CASE WHEN side = 'train' THEN v END) AS sd
-  FROM l GROUP BY column_name)
-SELECT column_name, train_mean, score_mean, train_null_share, score_null_share,
-  CASE WHEN sd <> 0 THEN (score_mean - train_mean) / sd END AS std_diff
-FROM a"""
-
 STATION_RETURN_RATE_SQL = f"""WITH v AS (
   SELECT DISTINCT {uid('user_key')} AS user_id, site, tx_date FROM tx_headers
   WHERE {IN_SCOPE} AND site IS NOT NULL AND {uid('user_key')} IS NOT NULL),

@@ -64,3 +64,14 @@ def assert_same_rows(spark_df, sql: str, root: str) -> None:
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     diff = [(a, b) for a, b in zip(g, w) if a != b]
     assert not diff, diff[:5]
+
+
+def assert_same_records(spark_df, want: list[dict]) -> None:
+    """The Spark result and ``want`` hold the same multiset of rows, in the columns of the result."""
+    columns = spark_df.columns
+    assert not want or set(columns) == set(want[0]), (columns, list(want[0]))
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_df.collect()), key=repr)
+    expected = sorted((tuple(_norm(r[c]) for c in columns) for r in want), key=repr)
+    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
+    diff = [(a, b) for a, b in zip(got, expected) if a != b]
+    assert not diff, diff[:3]

@@ -17,11 +17,10 @@ from anchorline.operators import identity, propensity, skew
 from anchorline.operators.ranking import global_rank
 from anchorline.plans import activation_snapshot, backfill
 from anchorline.sources import Sources
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_records, assert_same_rows, data_dir, duck
+from tests.user_features import Loyalty
 
 SQL_CASES = {
-    "training_set_backfill": sql.TRAINING_SET_BACKFILL_SQL,
-    "scoring_set_backfill": sql.SCORING_SET_BACKFILL_SQL,
     "first_activation_snapshot": sql.FIRST_ACTIVATION_SNAPSHOT_SQL,
 }
 
@@ -32,6 +31,16 @@ def test_batch_job_matches_sql(spark, name):
     assert_same_rows(getattr(jobs, name)(spark, root), SQL_CASES[name], root)
 
 
+def test_backfills_match_the_user_by_user_computation(spark):
+    root = data_dir("sf0.001")
+    facts = Loyalty(root)
+    cutoffs = [dt.date(2025, m, 1) for m in range(1, 7)]
+    want = [{"cutoff": d, **r} for d in cutoffs for r in facts.training_set(d)]
+    assert_same_records(jobs.training_set_backfill(spark, root), want)
+    dates = [dt.date(2025, 6, 30), dt.date(2025, 7, 31), dt.date(2025, 8, 31), dt.date(2025, 9, 30)]
+    assert_same_records(jobs.scoring_set_backfill(spark, root), [{"as_of": d, **r} for d in dates for r in facts.scoring_set(d)])
+
+
 def test_point_in_time_audit_is_clean(spark):
     root = data_dir("odd")
     assert_same_rows(jobs.point_in_time_audit(spark, root), sql.POINT_IN_TIME_AUDIT_SQL, root)

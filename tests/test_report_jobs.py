@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import statistics
+
 import pytest
 
 from anchorline.jobs import reports as jobs
 from anchorline.jobs import reports_sql as sql
-from tests.conftest import assert_same_rows, data_dir, duck
+from tests.conftest import assert_same_records, assert_same_rows, data_dir, duck
+from tests.user_features import Loyalty
 
 CASES = {
     "daily_business_summary": sql.DAILY_BUSINESS_SUMMARY_SQL,
     "monthly_active_buyers": sql.MONTHLY_ACTIVE_BUYERS_SQL,
     "activation_funnel": sql.ACTIVATION_FUNNEL_SQL,
-    "activation_rate_by_payment": sql.ACTIVATION_RATE_BY_PAYMENT_SQL,
-    "activation_rate_by_exposure": sql.ACTIVATION_RATE_BY_EXPOSURE_SQL,
     "top_sites_by_month": sql.TOP_SITES_BY_MONTH_SQL,
     "payment_mix_by_month": sql.PAYMENT_MIX_BY_MONTH_SQL,
     "email_job_engagement": sql.EMAIL_JOB_ENGAGEMENT_SQL,
@@ -110,16 +111,34 @@ def test_approx_quantiles_rank_error(spark, scale):
             assert at_or_below >= (q - 0.01) * n
 
 
-def test_feature_drift_matches_sql_within_float_noise(spark):
-    root = data_dir("sf0.01")
-    got = {r[0]: r[1:] for r in jobs.feature_drift_summary(spark, root).collect()}
-    want = {r[0]: r[1:] for r in duck(root).execute(sql.FEATURE_DRIFT_SUMMARY_SQL).fetchall()}
-    assert set(got) == set(want)
-    for name, values in want.items():
-        for g, w in zip(got[name], values):
-            assert (g is None) == (w is None), name
-            if w is not None:
-                assert abs(g - w) <= 1e-9 * max(1.0, abs(w)), (name, g, w)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_training_set_reports(spark, scale):
+    """Activation rates and drift, from feature rows worked out user by user."""
+    root = data_dir(scale)
+    facts = Loyalty(root)
+    train, score = facts.training_set(), facts.scoring_set()
+    for job, keys in {
+        jobs.activation_rate_by_payment: ["preferred_payment"],
+        jobs.activation_rate_by_exposure: ["saw_catalog", "saw_promo", "saw_coupons", "cross_sell"],
+    }.items():
+        groups: dict = {}
+        for r in train:
+            groups.setdefault(tuple(r[k] for k in keys), []).append(r["label"])
+        want = [{**dict(zip(keys, k)), "users": len(v), "activated": sum(v), "rate": sum(v) / len(v)} for k, v in groups.items()]
+        assert_same_records(job(spark, root), want)
+    drift = {r["column_name"]: r for r in jobs.feature_drift_summary(spark, root).collect()}
+    assert set(drift) == set(train[0]) - {"user_id", "label", "t0", "preferred_payment"}
+    for name, row in drift.items():
+        sides = [[r[name] for r in side] for side in (train, score)]
+        known = [[v for v in side if v is not None] for side in sides]
+        means = [statistics.fmean(k) if k else None for k in known]
+        for got, want in zip((row["train_mean"], row["score_mean"]), means):
+            assert got == (want if want is None else pytest.approx(want, rel=1e-9)), name
+        for got, side in zip((row["train_null_share"], row["score_null_share"]), sides):
+            assert got == pytest.approx(side.count(None) / len(side)) if side else got is None, name
+        spread = statistics.pstdev(known[0]) if known[0] else 0
+        if spread and means[1] is not None:
+            assert row["std_diff"] == pytest.approx((means[1] - means[0]) / spread, rel=1e-6, abs=1e-9), name
 
 
 def test_feature_drift_columns(spark):
