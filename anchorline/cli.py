@@ -143,9 +143,9 @@ def run_scoring_set(spark: SparkSession, root: str, out: str) -> None:
 def run_backfill(kind: str, spark: SparkSession, root: str, out: str, dates: list[dt.date] | None, redo: bool) -> None:
     src = Sources.load(spark, root)
     if kind == "training_set_backfill":
-        column, default, build = "cutoff", backfill.TRAINING_CUTOFFS, backfill.training_at
+        column, default, build = "cutoff", backfill.TRAINING_CUTOFFS, backfill.training_set_backfill
     else:
-        column, default, build = "as_of", backfill.SCORING_AS_OF, backfill.scoring_at
+        column, default, build = "as_of", backfill.SCORING_AS_OF, backfill.scoring_set_backfill
     written = backfill.refresh(src, out, column, dates or default, build, only_missing=not redo)
     print(f"{kind}: wrote {', '.join(d.isoformat() for d in written) or 'nothing (all stored)'}")
 

@@ -141,14 +141,8 @@ class SnapshotParams:
 
 @dataclass(frozen=True)
 class SkewParams:
-    """When a join key counts as hot and how many hot keys may be broadcast.
+    """When a join key counts as hot: it holds at least ``min_rows`` rows."""
 
-    A key is hot when it holds at least ``min_rows`` rows.  At most
-    ``max_keys`` keys are treated as hot, which bounds the broadcast side of
-    the hot-key join.
-    """
-
-    max_keys: int = 32
     min_rows: int = 1_000_000
     # A cohort (or other dimension unique on its key) is broadcast only when
     # its counted rows are at most this many; beyond it, shuffle joins with

@@ -1,9 +1,7 @@
 """Feature jobs: cohorts, feature groups and the training and scoring matrices.
 
 Each function reads the source tables under ``root`` and returns the job's
-result without triggering it.  The SQL constants beside them restate each
-result as plain SQL over the same tables; the test suite checks the Spark
-plans against them.
+result.  Jobs with features store their cohort first, which runs Spark jobs.
 """
 
 from __future__ import annotations
@@ -29,10 +27,9 @@ def _training_window():
     return TRAINING.window()
 
 
-def _training_groups(spark: SparkSession, root: str) -> tuple[DataFrame, plans.FeatureGroups]:
+def _training_groups(spark: SparkSession, root: str) -> plans.FeatureGroups:
     src = _sources(spark, root)
-    cohort = plans.training_cohort(src)
-    return cohort, plans.feature_groups(src, cohort, _training_window())
+    return plans.feature_groups(src, plans.training_cohort(src), _training_window())
 
 
 def first_activation(spark: SparkSession, root: str) -> DataFrame:
@@ -77,12 +74,12 @@ def tx_before_anchor(spark: SparkSession, root: str) -> DataFrame:
 
 def preferred_payment(spark: SparkSession, root: str) -> DataFrame:
     """Most used raw tender before t0 per training user, folded."""
-    return _training_groups(spark, root)[1].payment
+    return _training_groups(spark, root).payment.drop("t0")
 
 
 def points_balance(spark: SparkSession, root: str) -> DataFrame:
     """Points balance of each training user before t0."""
-    return _training_groups(spark, root)[1].points
+    return _training_groups(spark, root).points.drop("t0")
 
 
 def email_event_log(spark: SparkSession, root: str) -> DataFrame:
@@ -94,11 +91,11 @@ def email_event_log(spark: SparkSession, root: str) -> DataFrame:
 
 def email_engagement(spark: SparkSession, root: str) -> DataFrame:
     """E-mails sent and opened per training user before t0."""
-    return _training_groups(spark, root)[1].email
+    return _training_groups(spark, root).email.drop("t0")
 
 
 def _tx_group(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return _training_groups(spark, root)[1].transactions.select("user_id", *cols)
+    return _training_groups(spark, root).transactions.select("user_id", *cols)
 
 
 def transaction_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +130,7 @@ def purchase_cadence(spark: SparkSession, root: str) -> DataFrame:
 
 def content_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Catalog, promo and coupon views before t0 through the user's devices."""
-    return _training_groups(spark, root)[1].content
+    return _training_groups(spark, root).content.drop("t0")
 
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Per-user feature groups, each computed only from facts dated before ``t0``.
 
 Every group takes the cohort ``(user_id, t0, ...)`` and returns one row per
-cohort user that has at least one qualifying fact.  Facts are reduced to a
+user and ``t0`` with at least one qualifying fact; a user may have several
+anchors.  Facts are reduced to a
 bounded grain (user and day, key and day, device) *before* they meet the
 cohort, so a user, key or device holding a large share of all rows adds at
 most one row per day to the cohort join.
@@ -26,8 +27,11 @@ from anchorline.functions import (
 )
 
 
+KEYS = ["user_id", "t0"]
+
+
 def _anchor(cohort: DataFrame) -> DataFrame:
-    return cohort.select("user_id", "t0")
+    return cohort.select(*KEYS)
 
 
 # ---------------------------------------------------------------- purchases
@@ -63,7 +67,7 @@ def transaction_features(tx_before: DataFrame, vocab: Vocabulary, trailing_month
         for m in trailing_months
     ]
     denominator = F.sum(F.when(has_id, F.col("rows")))
-    return per_tx.groupBy("user_id").agg(
+    return per_tx.groupBy(*KEYS).agg(
         F.count_if(has_id).alias("tx"),
         F.count_if(has_id & (F.col("fuel_rows") > 0)).alias("tx_fuel"),
         F.count_if(has_id & (F.col("store_rows") > 0)).alias("tx_store"),
@@ -84,15 +88,17 @@ def purchase_cadence(key_gaps: DataFrame, cohort: DataFrame) -> DataFrame:
 
     Takes ``key_day_gaps`` (one row per raw key and day), so each user adds
     at most one row per purchase day to the cohort join.  Gaps are per raw
-    key: two spellings of one user's key keep separate sequences.  Rounded
-    to 2 places, halves away from zero; users without a positive gap are
-    absent (NULL once joined).
+    key: two spellings of one user's key keep separate sequences.  Both
+    days of a gap lie between the cohort's ``since`` and ``t0``.  Rounded to
+    2 places, halves away from zero; users without a positive gap are absent
+    (NULL once joined).
     """
     gaps = key_gaps.select(
         user_id_from_key(F.col("user_key")).alias("user_id"), "tx_date", "day_gap"
     ).where(F.col("user_id").isNotNull() & (F.col("day_gap") > 0))
-    kept = gaps.join(_anchor(cohort), "user_id").where(F.col("tx_date") < F.col("t0"))
-    return kept.groupBy("user_id").agg(
+    inside = (F.col("tx_date") < F.col("t0")) & (F.date_sub("tx_date", F.col("day_gap")) >= F.col("since"))
+    kept = gaps.join(cohort.select(*KEYS, "since"), "user_id").where(inside)
+    return kept.groupBy(*KEYS).agg(
         round_ratio(F.sum("day_gap"), F.count(F.lit(1)), 2).alias("avg_gap_days")
     )
 
@@ -103,10 +109,10 @@ def preferred_payment(tx_before: DataFrame, vocab: Vocabulary) -> DataFrame:
     NULL is a tender of its own.  Ties go to the smallest tender by code
     points, NULL last.  Ranking happens on raw spellings, before folding.
     """
-    per_tender = tx_before.groupBy("user_id", "payment").agg(F.countDistinct("tx_id").alias("n"))
+    per_tender = tx_before.groupBy(*KEYS, "payment").agg(F.countDistinct("tx_id").alias("n"))
     rank = F.struct((-F.col("n")).alias("k"), F.col("payment").isNull().alias("z"), F.col("payment").alias("p"))
-    best = per_tender.groupBy("user_id").agg(F.min(rank).alias("best"))
-    return best.select("user_id", canonical_payment(F.col("best.p"), vocab).alias("preferred_payment"))
+    best = per_tender.groupBy(*KEYS).agg(F.min(rank).alias("best"))
+    return best.select(*KEYS, canonical_payment(F.col("best.p"), vocab).alias("preferred_payment"))
 
 
 # ---------------------------------------------------------------- points
@@ -126,7 +132,7 @@ def points_balance(ledger: DataFrame, cohort: DataFrame, before: dt.date | None
         rows = rows.where(F.col("tx_date") < F.lit(before))
     daily = rows.groupBy("user_id", "tx_date").agg(F.sum("amount").alias("amount"))
     kept = daily.join(_anchor(cohort), "user_id").where(F.col("tx_date") < F.col("t0"))
-    return kept.groupBy("user_id").agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("points"))
+    return kept.groupBy(*KEYS).agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("points"))
 
 
 # ---------------------------------------------------------------- e-mail
@@ -199,7 +205,7 @@ def email_engagement(log: DataFrame, contacts: DataFrame, cohort: DataFrame) ->
     kept = user_email_days(log, contacts).join(_anchor(cohort), "user_id").where(
         F.col("event_day") < F.col("t0")
     )
-    return kept.groupBy("user_id").agg(
+    return kept.groupBy(*KEYS).agg(
         F.sum("sent").alias("emails_sent"), F.sum("opened").alias("emails_opened")
     )
 
@@ -261,7 +267,7 @@ def content_exposure(
         per_user.join(_anchor(cohort), "user_id")
         .where(F.col("first_any") < t0)
         .select(
-            "user_id",
+            *KEYS,
             flag("first_catalog").alias("saw_catalog"),
             flag("first_promo").alias("saw_promo"),
             flag("first_coupons").alias("saw_coupons"),

@@ -622,15 +622,17 @@ def registration_cohort_spend(users: DataFrame, tx: DataFrame, vocab: Vocabulary
 
     Week ``w`` covers days 0 .. 7(w+1)-1 after the user's registration day;
     exact repeated purchase rows count once.  Every (cohort month, week) of
-    ``0 .. weeks-1`` is present, zero when nobody bought.
+    ``0 .. weeks-1`` is present, zero when nobody bought.  Purchases are summed
+    per user and day before they meet the registrations.
     """
     reg = users.where(F.col("registered_at").isNotNull()).select(
         "user_id", F.to_date("registered_at").alias("reg")
     )
-    rows = in_scope_rows(tx, vocab).where(F.col("user_id").isNotNull()).select("user_id", "tx_date", "amount")
+    rows = in_scope_rows(tx, vocab).where(F.col("user_id").isNotNull())
+    daily = rows.groupBy("user_id", "tx_date").agg(F.sum("amount").alias("amount"))
     week = F.floor(F.datediff(F.col("tx_date"), F.col("reg")) / 7).cast("int")
     bought = (
-        rows.join(reg, "user_id")
+        daily.join(reg, "user_id")
         .withColumn("week", week)
         .where(F.col("week").between(0, weeks - 1))
         .groupBy("user_id", "week")

@@ -3,10 +3,9 @@
 Aggregations are skew-safe in Spark on their own: partial aggregation folds a
 hot key to one row per map task before the shuffle.  Joins are not: every row
 of a hot key lands in one reduce task.  ``split_hot_join`` therefore finds the
-few hottest keys of the fact side (a bounded top-k), joins their rows with a
-broadcast of the matching dimension rows (at most ``max_keys`` rows when the
-dimension is unique on the key, so the broadcast has a proven size bound) and
-joins all other rows with an ordinary shuffle join.
+hottest keys of the fact side, at most one per shuffle partition, joins their
+rows with a broadcast of the matching dimension rows (so few that the broadcast
+has a proven size bound) and joins all other rows with an ordinary shuffle join.
 """
 
 from __future__ import annotations
@@ -18,14 +17,16 @@ from anchorline.config import SkewParams
 
 
 def hot_keys(facts: DataFrame, key: str, params: SkewParams) -> list:
-    """Up to ``params.max_keys`` key values holding at least ``min_rows`` rows.
+    """The largest keys of ``min_rows`` rows or more, at most one per shuffle partition.
 
-    One aggregation pass over ``facts``; only the bounded top-k list reaches
-    the driver.
+    With ``n`` partitions, a key that is not among the ``n`` largest holds at
+    most one ``n``-th of all rows: the share of a partition, which one task
+    handles anyway.  One aggregation pass over ``facts``.
     """
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     top = counts.where(F.col("_rows") >= params.min_rows)
-    rows = top.orderBy(F.col("_rows").desc(), F.col(key)).limit(params.max_keys).collect()
+    rows = top.orderBy(F.col("_rows").desc(), F.col(key)).limit(partitions).collect()
     return [r[0] for r in rows]
 
 
@@ -39,8 +40,8 @@ def split_hot_join(
 ) -> DataFrame:
     """``facts.join(dim, key, how)`` with hot keys of ``facts`` broadcast-joined.
 
-    ``dim`` must be unique on ``key`` (a dimension), which bounds the
-    broadcast part by the number of hot keys.  Without hot keys this is the
+    ``dim`` must have few rows per ``key`` (one, or one per date of a
+    backfill), which bounds the broadcast part by the number of hot keys.  Without hot keys this is the
     plain join.
     """
     if how not in ("inner", "left"):

@@ -1,15 +1,15 @@
 """Point-in-time feature matrices: training, scoring and snapshot sets.
 
 Training and scoring share one feature builder and differ only in their
-cohort and date bounds.  Each feature group is reduced to one row per user
-before the groups are joined to the cohort; all of those joins are on
-``user_id`` with both sides unique, so they add no fan-out.
+cohort and date bounds.  Each feature group is reduced to one row per user and
+anchor before the groups are joined to the cohort, so those joins add no
+fan-out.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,17 +69,6 @@ SCORING_COLUMNS = ["user_id", "label", *FEATURE_COLUMNS]
 SNAPSHOT_COLUMNS = ["user_id", "activated", *FEATURE_COLUMNS]
 
 
-@dataclass(frozen=True)
-class FeatureGroups:
-    """The per-user feature groups of one cohort, before assembly."""
-
-    transactions: DataFrame
-    payment: DataFrame
-    points: DataFrame
-    email: DataFrame
-    content: DataFrame
-
-
 def _min_date(*days: dt.date | None) -> dt.date | None:
     present = [d for d in days if d is not None]
     return min(present) if present else None
@@ -100,40 +89,69 @@ def materialize_cohort(cohort: DataFrame, settings: Settings = DEFAULT) -> tuple
     return stored, rows
 
 
-def feature_groups(
-    src: Sources,
-    cohort: DataFrame,
-    window: FeatureWindow,
-    settings: Settings = DEFAULT,
-    cohort_rows: int | None = None,
-) -> FeatureGroups:
-    """Builds the five feature groups of ``cohort`` within ``window``.
+class FeatureGroups:
+    """The feature groups of a cohort, each with one row per ``user_id`` and ``t0``, built when first asked for.
 
-    ``cohort_rows`` is the counted size of an already materialized cohort;
-    without it the cohort is materialized here.
+    ``anchors`` holds ``user_id``, ``t0`` and ``since``, the first day of the
+    purchase history that counts; ``rows`` is its counted size.
     """
-    vocab = settings.vocabulary
-    if cohort_rows is None:
-        cohort, cohort_rows = materialize_cohort(cohort, settings)
-    scoped = transactions.scope_transactions(src.tx_headers, vocab, window.tx_from, window.tx_until)
-    before = transactions.tx_before_anchor(scoped, cohort, settings.skew, carry=("t0",), cohort_rows=cohort_rows)
-    tx = features.transaction_features(before, vocab, window.trailing_months)
-    cadence = features.purchase_cadence(transactions.key_day_gaps(scoped), cohort)
-    tx = tx.join(cadence, "user_id", "left")
-    payment = features.preferred_payment(before, vocab)
-    points = features.points_balance(src.points_ledger, cohort, before=window.fact_before)
-    log = features.email_event_log(
-        src.email_sent, src.email_opens, vocab, before=_min_date(window.email_before, window.fact_before)
-    )
-    email = features.email_engagement(log, src.contacts, cohort)
-
-    def devices_join(links: DataFrame, per_device: DataFrame, key: str) -> DataFrame:
-        return split_hot_join(links, per_device, key, settings.skew)
 
-    content = features.content_exposure(
-        src.app_events, src.devices, cohort, vocab, before=window.fact_before, split_join=devices_join
-    )
-    return FeatureGroups(tx, payment, points, email, content)
+    def __init__(self, src: Sources, anchors: DataFrame, rows: int, window: FeatureWindow, settings: Settings = DEFAULT):
+        self.src, self.anchors, self.rows, self.window, self.settings = src, anchors, rows, window, settings
+        self.vocab = settings.vocabulary
+
+    @cached_property
+    def _scoped(self) -> DataFrame:
+        return transactions.scope_transactions(
+            self.src.tx_headers, self.vocab, self.window.tx_from, self.window.tx_until
+        )
+
+    @cached_property
+    def _before(self) -> DataFrame:
+        found = transactions.tx_before_anchor(
+            self._scoped, self.anchors, self.settings.skew, carry=("t0", "since"), cohort_rows=self.rows
+        )
+        return found.where(F.col("tx_date") >= F.col("since"))
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        tx = features.transaction_features(self._before, self.vocab, self.window.trailing_months)
+        cadence = features.purchase_cadence(transactions.key_day_gaps(self._scoped), self.anchors)
+        return tx.join(cadence, features.KEYS, "left")
+
+    @cached_property
+    def payment(self) -> DataFrame:
+        return features.preferred_payment(self._before, self.vocab)
+
+    @cached_property
+    def points(self) -> DataFrame:
+        return features.points_balance(self.src.points_ledger, self.anchors, before=self.window.fact_before)
+
+    @cached_property
+    def email(self) -> DataFrame:
+        before = _min_date(self.window.email_before, self.window.fact_before)
+        log = features.email_event_log(self.src.email_sent, self.src.email_opens, self.vocab, before=before)
+        return features.email_engagement(log, self.src.contacts, self.anchors)
+
+    @cached_property
+    def content(self) -> DataFrame:
+        def devices_join(links: DataFrame, per_device: DataFrame, key: str) -> DataFrame:
+            return split_hot_join(links, per_device, key, self.settings.skew)
+
+        return features.content_exposure(
+            self.src.app_events,
+            self.src.devices,
+            self.anchors,
+            self.vocab,
+            before=self.window.fact_before,
+            split_join=devices_join,
+        )
+
+
+def feature_groups(src: Sources, cohort: DataFrame, window: FeatureWindow, settings: Settings = DEFAULT) -> FeatureGroups:
+    """The feature groups of ``cohort`` within ``window``."""
+    anchors, rows = materialize_cohort(cohort.withColumn("since", F.lit(window.tx_from)), settings)
+    return FeatureGroups(src, anchors, rows, window, settings)
 
 
 def assemble_features(cohort: DataFrame, groups: FeatureGroups, min_tx: int | None) -> DataFrame:
@@ -145,13 +163,13 @@ def assemble_features(cohort: DataFrame, groups: FeatureGroups, min_tx: int | No
     """
     tx = groups.transactions
     if min_tx is not None:
-        out = cohort.join(tx.where(F.col("tx") >= min_tx), "user_id", "inner")
+        out = cohort.join(tx.where(F.col("tx") >= min_tx), features.KEYS, "inner")
     else:
-        out = cohort.join(tx, "user_id", "left")
+        out = cohort.join(tx, features.KEYS, "left")
     for group in (groups.payment, groups.points, groups.email, groups.content):
-        out = out.join(group, "user_id", "left")
+        out = out.join(group, features.KEYS, "left")
     cols = [F.coalesce(F.col(c), F.lit(0)).alias(c) if c in ZERO_FILLED else F.col(c) for c in FEATURE_COLUMNS]
-    return out.select("user_id", "label", "t0", *cols)
+    return out.select(*cohort.columns, *cols)
 
 
 def feature_matrix(
@@ -161,9 +179,23 @@ def feature_matrix(
     settings: Settings = DEFAULT,
     min_tx: int | None = 2,
 ) -> DataFrame:
-    """Feature row per cohort user (``user_id, label, t0`` and the features)."""
-    cohort, rows = materialize_cohort(cohort, settings)
-    return assemble_features(cohort, feature_groups(src, cohort, window, settings, rows), min_tx)
+    """Feature row per cohort user: the cohort's columns and the features."""
+    groups = feature_groups(src, cohort, window, settings)
+    return assemble_features(groups.anchors, groups, min_tx)
+
+
+def stacked_matrix(
+    src: Sources, cohort: DataFrame, window: FeatureWindow, settings: Settings = DEFAULT, min_tx: int | None = 2
+) -> DataFrame:
+    """``feature_matrix`` of several cohorts at once, told apart by a column of their own.
+
+    Each row brings its own ``t0`` and ``since``; ``window`` spans them all.
+    The facts are read once, however many cohorts there are, and rows that
+    share user and anchor share their features.
+    """
+    cohort = stash(cohort, "cohorts")
+    anchors, rows = materialize_cohort(cohort.select(*features.KEYS, "since").distinct(), settings)
+    return assemble_features(cohort, FeatureGroups(src, anchors, rows, window, settings), min_tx)
 
 
 # ---------------------------------------------------------------- cohorts

@@ -37,22 +37,17 @@ def check_schema(name: str, found: T.StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-# Paths whose footer schema was already checked in this process.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
     """Reads one source table and projects it to its declared schema.
 
     The Parquet footer is checked against the declared schema first (this
-    touches metadata only, once per path and process), then the data is read
+    touches metadata only), then the data is read
     with the explicit schema so that column pruning and filter pushdown reach
     the scan.
     """
     path = table_path(root, name)
-    if validate and (path, name) not in _CHECKED:
+    if validate:
         check_schema(name, spark.read.parquet(path).schema)
-        _CHECKED.add((path, name))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

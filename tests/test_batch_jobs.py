@@ -167,11 +167,29 @@ def test_backfill_refresh_writes_missing_partitions(spark):
     src = Sources.load(spark, data_dir("sf0.001"))
     path = tempfile.mkdtemp(prefix="run-backfill-") + "/scoring"
     dates = backfill.SCORING_AS_OF
-    assert backfill.refresh(src, path, "as_of", dates[:2], backfill.scoring_at) == list(dates[:2])
-    assert backfill.refresh(src, path, "as_of", dates, backfill.scoring_at) == list(dates[2:])
+    assert backfill.refresh(src, path, "as_of", dates[:2], backfill.scoring_set_backfill) == list(dates[:2])
+    assert backfill.refresh(src, path, "as_of", dates, backfill.scoring_set_backfill) == list(dates[2:])
     stored = spark.read.parquet(path)
     expected = backfill.scoring_set_backfill(src, dates)
     assert stored.count() == expected.count()
+    # A date without rows any more loses its stored ones, and no other date does.
+    per_date = {r[0]: r[1] for r in stored.groupBy("as_of").count().collect()}
+    last = max(per_date)
+    nobody = src.replace(users=src.users.limit(0))
+    backfill.refresh(nobody, path, "as_of", [last], backfill.scoring_set_backfill, only_missing=False)
+    left = {r[0]: r[1] for r in spark.read.parquet(path).groupBy("as_of").count().collect()}
+    assert left == {d: n for d, n in per_date.items() if d != last}
+
+
+def test_backfill_reads_the_purchases_as_often_as_one_matrix(spark):
+    src = Sources.load(spark, data_dir("sf0.001"))
+
+    def scans(df):
+        plan = df._jdf.queryExecution().analyzed().toString()
+        return sum("Relation" in line and "channel" in line for line in plan.splitlines())
+
+    one = scans(backfill.training_set_backfill(src, backfill.TRAINING_CUTOFFS[:1]))
+    assert 0 < one == scans(backfill.training_set_backfill(src))
 
 
 def test_propensity_model_quality(spark):
@@ -193,7 +211,7 @@ def test_split_hot_join_equals_plain_join(spark):
         [(1, "a")] * 50 + [(2, "b"), (3, "c"), (None, "d"), (4, "e")], "k long, v string"
     )
     dim = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "k long, name string")
-    tight = SkewParams(max_keys=2, min_rows=10)
+    tight = SkewParams(min_rows=10)
     assert skew.hot_keys(facts, "k", tight) == [1]
     for how in ("inner", "left"):
         got = sorted(skew.split_hot_join(facts, dim, "k", tight, how=how).collect(), key=repr)
@@ -201,6 +219,16 @@ def test_split_hot_join_equals_plain_join(spark):
         assert got == want
 
 
+def test_every_key_above_a_partition_share_is_hot(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        facts = spark.range(4000).selectExpr("if(id < 3600, id % 40, id) as k")
+        assert sorted(skew.hot_keys(facts, "k", SkewParams(min_rows=10))) == list(range(40))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_expand_counts_repeats_rows(spark):
     df = spark.createDataFrame([("x", 5), ("y", 1), ("z", 12)], "v string, n long")
     out = skew.expand_counts(df, "n", chunk=4).groupBy("v").agg(

@@ -98,7 +98,7 @@ def test_purchases_before_the_anchor(spark, scale):
 
 def test_matrices_without_broadcast_use_the_hot_key_split(spark):
     """Beyond the broadcast bound the cohort is shuffle-joined with hot users split off."""
-    tight = Settings(skew=SkewParams(max_keys=4, min_rows=50, broadcast_rows=0))
+    tight = Settings(skew=SkewParams(min_rows=50, broadcast_rows=0))
     src = Sources.load(spark, data_dir("sf0.01"))
     assert_same_records(plans.training_set(src, tight), facts("sf0.01").training_set())
     assert_same_records(plans.scoring_set(src, tight), facts("sf0.01").scoring_set())

@@ -166,7 +166,7 @@ def test_content_gate_is_case_sensitive_with_single_character_wildcards(spark):
     ).select("device_id", F.col("event_date").cast("date").alias("event_date"), "event_name")
     devices = spark.createDataFrame([(1, "d1"), (2, "d2"), (1, "d2"), (3, "d3")], "user_id long, device_id string")
     cohort = _cohort(spark, [(1, D(2024, 9, 30), 1), (2, D(2024, 9, 30), 0), (3, D(2024, 9, 30), 0)])
-    got = {tuple(r) for r in features.content_exposure(events, devices, cohort, V).collect()}
+    got = {tuple(r) for r in features.content_exposure(events, devices, cohort, V).drop("t0").collect()}
     assert got == {(1, 1, 1, 1), (2, 0, 1, 1)}
 
 
