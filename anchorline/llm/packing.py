@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 
@@ -27,34 +26,16 @@ PACKED = (
 
 
 class Tokenizer:
-    """Byte-level BPE with a memory of words seen before.
+    """Byte-level BPE of whole texts."""
 
-    A blank between two visible characters always starts a new word of the
-    split pattern, so texts can be cut there and repeated words looked up.
-    Texts with neighbouring white space are encoded as a whole.
-    """
-
-    def __init__(self, ranks: bytes, memory: int = 1 << 19) -> None:
+    def __init__(self, ranks: bytes) -> None:
         pairs = (line.split() for line in ranks.splitlines() if line)
         self.encoding = tiktoken.Encoding(
             "bytes", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
         )
-        self.memory, self.known = memory, {}
-        self.runs = regex.compile(r"\s\s|^\s|\s$")
 
     def encode(self, text: str) -> np.ndarray:
-        if self.runs.search(text):
-            return np.array(self.encoding.encode_ordinary(text), np.uint16)
-        head, *rest = text.split(" ")
-        ids, known = self.encoding.encode_ordinary(head), self.known
-        for word in rest:
-            found = known.get(word)
-            if found is None:
-                if len(known) >= self.memory:
-                    known.clear()
-                found = known[word] = self.encoding.encode_ordinary(" " + word)
-            ids += found
-        return np.array(ids, np.uint16)
+        return np.array(self.encoding.encode_ordinary(text), "<u2")
 
 
 class RoomTree:
@@ -109,7 +90,7 @@ def pack_rows(documents: list[tuple[int | None, np.ndarray]], size: int) -> pa.R
     columns: list[list] = [[], [], [], [], []]
     for row in best_fit_decreasing([len(p[2]) for p in pieces], size):
         lengths = [len(pieces[i][2]) for i in row]
-        columns[0].append(np.concatenate([pieces[i][2] for i in row]).astype("<u2").tobytes())
+        columns[0].append(b"".join([pieces[i][2].tobytes() for i in row]))
         columns[1].append(np.concatenate([np.arange(n, dtype="<u2") for n in lengths]).tobytes())
         columns[2].append(np.cumsum([0, *lengths]))
         columns[3].append([pieces[i][0] for i in row])
