@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from anchorline.config import DEFAULT
 from anchorline.operators import activation, features, transactions
+from anchorline.operators.skew import hot_keys
 from anchorline.plans import features as plans
 from anchorline.sources import Sources, read_table
 
@@ -65,8 +66,10 @@ def tx_before_anchor(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time join of in-scope purchases to the training cohort."""
     src = _sources(spark, root)
     w = _training_window()
-    scoped = transactions.with_row_gaps(transactions.scope_transactions(src.tx_headers, VOCAB, w.tx_from, w.tx_until))
-    out = transactions.tx_before_anchor(scoped, plans.training_cohort(src), DEFAULT.skew)
+    scoped = transactions.scope_transactions(src.tx_headers, VOCAB, w.tx_from, w.tx_until)
+    hot = hot_keys(scoped, "user_id", DEFAULT.skew)
+    gaps = transactions.with_row_gaps(scoped)
+    out = transactions.tx_before_anchor(gaps, plans.training_cohort(src), DEFAULT.skew, hot=hot)
     return out.select(
         "user_id", "t0", "label", "user_key", "tx_id", "tx_date", "ts", "category", "payment", "amount", "gap_days"
     )

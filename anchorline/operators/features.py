@@ -83,24 +83,19 @@ def transaction_features(tx_before: DataFrame, vocab: Vocabulary, trailing_month
     )
 
 
-def purchase_cadence(key_gaps: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Mean positive gap in days between a user's purchase days before ``t0``.
-
-    Takes ``key_day_gaps`` (one row per raw key and day), so each user adds
-    at most one row per purchase day to the cohort join.  Gaps are per raw
-    key: two spellings of one user's key keep separate sequences.  Both
-    days of a gap lie between the cohort's ``since`` and ``t0``.  Rounded to
-    2 places, halves away from zero; users without a positive gap are absent
-    (NULL once joined).
+def purchase_cadence(tx_before: DataFrame) -> DataFrame:
+    """Mean gap in days between a user's successive purchase days before ``t0``.
+
+    Gaps are per raw key: two spellings of one user's key keep separate
+    sequences.  The gaps of a key add up to the days between its first and
+    last purchase day, so no rows need sorting.  Rounded to 2 places, halves
+    away from zero; NULL for users with a single purchase day per key.
     """
-    gaps = key_gaps.select(
-        user_id_from_key(F.col("user_key")).alias("user_id"), "tx_date", "day_gap"
-    ).where(F.col("user_id").isNotNull() & (F.col("day_gap") > 0))
-    inside = (F.col("tx_date") < F.col("t0")) & (F.date_sub("tx_date", F.col("day_gap")) >= F.col("since"))
-    kept = gaps.join(cohort.select(*KEYS, "since"), "user_id").where(inside)
-    return kept.groupBy(*KEYS).agg(
-        round_ratio(F.sum("day_gap"), F.count(F.lit(1)), 2).alias("avg_gap_days")
+    per_key = tx_before.groupBy(*KEYS, "user_key").agg(
+        F.datediff(F.max("tx_date"), F.min("tx_date")).alias("span"),
+        (F.countDistinct("tx_date") - 1).alias("gaps"),
     )
+    return per_key.groupBy(*KEYS).agg(round_ratio(F.sum("span"), F.sum("gaps"), 2).alias("avg_gap_days"))
 
 
 def preferred_payment(tx_before: DataFrame, vocab: Vocabulary) -> DataFrame:

@@ -102,6 +102,7 @@ def tx_before_anchor(
     skew: SkewParams,
     carry: tuple[str, ...] = ("t0", "label"),
     cohort_rows: int | None = None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Every scoped row of a cohort user dated strictly before the user's ``t0``.
 
@@ -109,12 +110,13 @@ def tx_before_anchor(
     within the broadcast bound it is broadcast and purchases are never
     shuffled for the join; otherwise the join splits off the hottest users
     (bounded broadcast) so that a fleet account holding a large share of all
-    purchases does not end up in a single join task.
+    purchases does not end up in a single join task.  ``hot`` names those
+    users where they are known already; else ``scoped`` is counted for them.
     """
     dim = cohort.select("user_id", *carry)
     facts = scoped.where(F.col("user_id").isNotNull())
     if cohort_rows is not None and cohort_rows <= skew.broadcast_rows:
         joined = facts.join(F.broadcast(dim), "user_id")
     else:
-        joined = split_hot_join(facts, dim, "user_id", skew)
+        joined = split_hot_join(facts, dim, "user_id", skew, hot=hot)
     return joined.where(F.col("tx_date") < F.col("t0"))

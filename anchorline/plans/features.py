@@ -101,27 +101,28 @@ class FeatureGroups:
         self.vocab = settings.vocabulary
 
     @cached_property
-    def _scoped(self) -> DataFrame:
-        return transactions.scope_transactions(
+    def purchases(self) -> DataFrame:
+        """In-scope purchases of the cohort between ``since`` and ``t0``.
+
+        Written once, so that the purchase history is scanned once for all
+        groups built on it.
+        """
+        scoped = transactions.scope_transactions(
             self.src.tx_headers, self.vocab, self.window.tx_from, self.window.tx_until
         )
-
-    @cached_property
-    def _before(self) -> DataFrame:
         found = transactions.tx_before_anchor(
-            self._scoped, self.anchors, self.settings.skew, carry=("t0", "since"), cohort_rows=self.rows
+            scoped, self.anchors, self.settings.skew, carry=("t0", "since"), cohort_rows=self.rows
         )
-        return found.where(F.col("tx_date") >= F.col("since"))
+        return stash(found.where(F.col("tx_date") >= F.col("since")).drop("since"), "purchases")
 
     @cached_property
     def transactions(self) -> DataFrame:
-        tx = features.transaction_features(self._before, self.vocab, self.window.trailing_months)
-        cadence = features.purchase_cadence(transactions.key_day_gaps(self._scoped), self.anchors)
-        return tx.join(cadence, features.KEYS, "left")
+        tx = features.transaction_features(self.purchases, self.vocab, self.window.trailing_months)
+        return tx.join(features.purchase_cadence(self.purchases), features.KEYS, "left")
 
     @cached_property
     def payment(self) -> DataFrame:
-        return features.preferred_payment(self._before, self.vocab)
+        return features.preferred_payment(self.purchases, self.vocab)
 
     @cached_property
     def points(self) -> DataFrame:

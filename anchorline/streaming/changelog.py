@@ -38,7 +38,7 @@ def upsert_writer(path: str, prepare: Callable[[DataFrame, int], DataFrame] | No
     return run
 
 
-def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batches written under ``path``; empty when no batch has been written yet."""
     full = f"{schema}, batch_id long"
     try:
@@ -51,7 +51,7 @@ def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def read_current(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """The newest row of every key in the table at ``path``."""
-    df = _written(spark, path, schema)
+    df = read_batches(spark, path, schema)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     newest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
@@ -59,4 +59,4 @@ def read_current(spark: SparkSession, path: str, keys: list[str], schema: str) -
 
 def read_changes(spark: SparkSession, path: str, before_batch: int, schema: str) -> DataFrame:
     """Rows written by batches before ``before_batch`` (folders pruned by batch id)."""
-    return _written(spark, path, schema).where(F.col("batch_id") < before_batch)
+    return read_batches(spark, path, schema).where(F.col("batch_id") < before_batch)

@@ -13,8 +13,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -240,95 +239,58 @@ def read_daily_site_spend(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- activity sessions
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
-SESSION_STATE = "starts array<bigint>, ends array<bigint>, events array<bigint>, products array<string>"
-SESSIONS_OUT = "user_id bigint, starts array<bigint>, ends array<bigint>, events array<bigint>, products array<string>"
+SESSION_PARTS = "user_id bigint, slot bigint, start bigint, end bigint, events bigint, products array<string>"
 
 
-def merge_sessions(points: pd.DataFrame, gap: int = SESSION_GAP_MICROS) -> pd.DataFrame:
-    """Merges time intervals into sessions split where the gap exceeds ``gap``.
+def session_parts(activity: DataFrame, gap: int = SESSION_GAP_MICROS) -> DataFrame:
+    """Activity folded to one row per user and slot of ``gap`` microseconds.
 
-    ``points`` has ``start``, ``end`` (microseconds), ``events`` and
-    ``products`` ('|'-joined sets).  Intervals are stored sessions or single
-    new rows; merging them equals re-splitting all raw rows, because inside a
-    stored session no gap exceeds ``gap``.
+    Rows of one slot always belong to one session, so this loses nothing, and
+    a user adds a bounded number of rows per day.
     """
-    points = points.sort_values(["start", "end"], kind="mergesort").reset_index(drop=True)
-    starts, ends, events, products = [], [], [], []
-    for s, e, n, p in zip(points["start"], points["end"], points["events"], points["products"]):
-        names = {x for x in p.split("|") if x} if p else set()
-        if starts and s - ends[-1] <= gap:
-            ends[-1] = max(ends[-1], e)
-            events[-1] += n
-            products[-1] |= names
-        else:
-            starts.append(s)
-            ends.append(e)
-            events.append(n)
-            products.append(names)
-    return pd.DataFrame(
-        {"start": starts, "end": ends, "events": events, "products": ["|".join(sorted(x)) for x in products]}
+    rows = activity.select(
+        user_id_from_key(F.col("user_key")).alias("user_id"), wall_micros(F.col("ts")).alias("t"), "product"
+    ).where(F.col("user_id").isNotNull() & F.col("t").isNotNull())
+    return rows.groupBy("user_id", F.floor(F.col("t") / gap).alias("slot")).agg(
+        F.min("t").alias("start"),
+        F.max("t").alias("end"),
+        F.count(F.lit(1)).alias("events"),
+        F.collect_set("product").alias("products"),
     )
 
 
-def _sessionize(key, batches, state):
-    if state.exists:
-        starts, ends, events, products = state.get
-        stored = pd.DataFrame({"start": starts, "end": ends, "events": events, "products": products})
-    else:
-        stored = pd.DataFrame({"start": [], "end": [], "events": [], "products": []})
-    parts = [stored]
-    for pdf in batches:
-        parts.append(
-            pd.DataFrame(
-                {
-                    "start": pdf["t"].astype("int64"),
-                    "end": pdf["t"].astype("int64"),
-                    "events": 1,
-                    "products": pdf["product"].fillna("").astype(str),
-                }
-            )
-        )
-    merged = merge_sessions(pd.concat(parts, ignore_index=True))
-    cols = (
-        [int(x) for x in merged["start"]],
-        [int(x) for x in merged["end"]],
-        [int(x) for x in merged["events"]],
-        list(merged["products"]),
-    )
-    state.update(cols)
-    yield pd.DataFrame({"user_id": [key[0]], "starts": [cols[0]], "ends": [cols[1]], "events": [cols[2]], "products": [cols[3]]})
+def sessions(parts: DataFrame, gap: int = SESSION_GAP_MICROS) -> DataFrame:
+    """One row per session from the ``session_parts`` of any number of batches."""
 
+    def fold(groups: GroupedData) -> DataFrame:
+        return groups.agg(
+            F.min("start").alias("start"),
+            F.max("end").alias("end"),
+            F.sum("events").alias("events"),
+            F.array_distinct(F.flatten(F.collect_set("products"))).alias("products"),
+        )
 
-def session_updates(activity: DataFrame) -> DataFrame:
-    """Per changed user, the full list of the user's sessions after the batch."""
-    rows = activity.select(
-        user_id_from_key(F.col("user_key")).alias("user_id"), wall_micros(F.col("ts")).alias("t"), "product"
-    ).where(F.col("user_id").isNotNull() & F.col("t").isNotNull())
-    return rows.groupBy("user_id").applyInPandasWithState(
-        _sessionize, SESSIONS_OUT, SESSION_STATE, "update", "NoTimeout"
+    by_time = Window.partitionBy("user_id").orderBy("slot")
+    idle = F.col("start") - F.lag("end").over(by_time)
+    slots = fold(parts.groupBy("user_id", "slot")).withColumn("breaks", (idle > gap).cast("int"))
+    numbered = slots.withColumn("session", F.sum(F.coalesce("breaks", F.lit(0))).over(by_time))
+    return fold(numbered.groupBy("user_id", "session")).select(
+        "user_id",
+        wall_timestamp(F.col("start")).alias("session_start"),
+        wall_timestamp(F.col("end")).alias("session_end"),
+        "events",
+        F.size("products").cast("bigint").alias("products"),
     )
 
 
 def stream_activity_sessions(activity: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
-    return _upsert(session_updates(activity), path, checkpoint)
+    """Appends each batch's ``session_parts``; they add up in any order, so no state is kept."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(session_parts(batch), path, batch_id)
 
-def _micros_to_ts(c: F.Column) -> F.Column:
-    return wall_timestamp(c)
+    return _upsert(activity, path, checkpoint, writer=write)
 
 
 def read_activity_sessions(spark: SparkSession, path: str) -> DataFrame:
-    users = changelog.read_current(spark, path, ["user_id"], SESSIONS_OUT)
-    zipped = users.select(
-        "user_id", F.explode(F.arrays_zip("starts", "ends", "events", "products")).alias("s")
-    )
-    return zipped.select(
-        "user_id",
-        _micros_to_ts(F.col("s.starts")).alias("session_start"),
-        _micros_to_ts(F.col("s.ends")).alias("session_end"),
-        F.col("s.events").alias("events"),
-        F.when(F.col("s.products") == "", F.lit(0))
-        .otherwise(F.size(F.split(F.col("s.products"), r"\|")))
-        .cast("bigint")
-        .alias("products"),
-    )
+    return sessions(changelog.read_batches(spark, path, SESSION_PARTS))

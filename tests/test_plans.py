@@ -8,6 +8,7 @@ from anchorline.config import DEFAULT
 from anchorline.jobs import features as jobs
 from anchorline.jobs import reports
 from anchorline.operators.activation import first_activation
+from anchorline.plans import features
 from anchorline.sources import read_table
 from tests.conftest import data_dir
 
@@ -23,16 +24,21 @@ def test_training_plan_is_jvm_only_and_pair_free(spark):
         assert banned not in plan, banned
 
 
-def test_purchase_scan_is_pruned_and_filtered(spark):
-    df = jobs.transaction_counts(spark, data_dir("sf0.01"))
-    df.write.format("noop").mode("overwrite").save()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "tx_date" in line]
-    assert scans
-    for line in scans:
-        assert "PushedFilters: [" in line and "IsNotNull(tx_date)" in line
-        assert "site" not in line.split("ReadSchema")[-1]
-        assert "loaded_at" not in line.split("ReadSchema")[-1]
+def test_purchases_are_scanned_once_pruned_and_filtered(spark, monkeypatch):
+    plans, stash = [], features.stash
+
+    def noted(df, name):
+        stored = stash(df, name)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(features, "stash", noted)
+    plans.append(_plan(jobs.training_set(spark, data_dir("sf0.01"))))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan parquet" in line and "tx_headers" in line]
+    assert len(scans) == 1
+    assert "PushedFilters: [" in scans[0] and "IsNotNull(tx_date)" in scans[0]
+    for unused in ("site", "loaded_at"):
+        assert unused not in scans[0].split("ReadSchema")[-1]
 
 
 def test_global_ranks_sort_only_per_range(spark):

@@ -92,6 +92,21 @@ def test_sessions_merge_when_a_late_row_bridges_them(spark):
     assert (rows[0].events, rows[0].products) == (4, 3)
 
 
+def test_sessions_count_distinct_products_by_value(spark):
+    # Made-up activity with an empty product name and one holding a separator, across midnight of 1970.
+    rows = [
+        ("PERSONAS_1", "1969-12-31 23:45:00", "A|B", None),
+        ("PERSONAS_1", "1970-01-01 00:15:00", "", None),
+        ("PERSONAS_1", "1970-01-01 00:15:00", "A", None),
+        ("PERSONAS_1", "1970-01-01 00:45:00.000001", "A", None),
+        ("PERSONAS_2", None, "A", None),
+    ]
+    activity = spark.createDataFrame(rows, "user_key string, ts string, product string, loaded_at string")
+    parts = jobs.session_parts(activity.withColumn("ts", F.col("ts").cast("timestamp_ntz")))
+    got = [(r.session_start, r.events, r.products) for r in jobs.sessions(parts).orderBy("session_start").collect()]
+    assert got == [(dt.datetime(1969, 12, 31, 23, 45), 3, 3), (dt.datetime(1970, 1, 1, 0, 45, 0, 1), 1, 1)]
+
+
 def test_site_spend_updates_late_days_across_restarts(spark):
     # Made-up purchases: a split tender, an exact repeat in a later file, and a
     # late row for an earlier day arriving after a restart.
