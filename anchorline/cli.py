@@ -93,10 +93,12 @@ TABLE_JOBS = {
             "registration_cohort_spend",
             "coupon_redemption_funnel",
             "site_payment_mix",
+            "campaign_open_to_purchase",
         )
     },
     "shared_device_components": batch.shared_device_components,
     "identity_components": batch.identity_components,
+    "late_load_impact": batch.late_load_impact,
     "propensity_evaluation": batch.propensity_evaluation,
     "scoring_set_explanations": batch.scoring_set_explanations,
 }

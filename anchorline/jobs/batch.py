@@ -27,6 +27,11 @@ def point_in_time_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit.point_in_time_audit(Sources.load(spark, root))
 
 
+def late_load_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows whose features change when late-loaded rows are left out."""
+    return audit.late_load_impact(Sources.load(spark, root))
+
+
 def first_activation_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each user's first activation, first product and latest load time."""
     return activation_snapshot.first_activation_snapshot(read_table(spark, root, "app_activity"))

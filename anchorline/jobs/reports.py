@@ -239,3 +239,10 @@ def coupon_redemption_funnel(spark: SparkSession, root: str) -> DataFrame:
 def site_payment_mix(spark: SparkSession, root: str) -> DataFrame:
     """Share of each station's monthly purchases by canonical tender."""
     return reports.site_payment_mix(_t(spark, root, "tx_headers"), VOCAB)
+
+
+def campaign_open_to_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Openers of each send job who buy within three days, and their spend."""
+    return reports.campaign_open_to_purchase(
+        _t(spark, root, "email_opens"), _t(spark, root, "contacts"), _t(spark, root, "tx_headers"), VOCAB
+    )

@@ -713,3 +713,37 @@ def site_payment_mix(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
     return per_tender.join(per_site, ["month", "site"]).select(
         "month", "site", "tender", "purchases", (F.col("purchases") / F.col("_all")).alias("share")
     )
+
+
+def campaign_open_to_purchase(
+    opens: DataFrame, contacts: DataFrame, tx: DataFrame, vocab: Vocabulary, days: int = 3
+) -> DataFrame:
+    """Per marketing send job: users who opened it, those who buy within ``days`` of an open, and their spend.
+
+    Opens reach users through the contact bridge.  A purchase counts from the
+    day of the open to ``days`` later, once per job however many opens
+    precede it; exact repeated purchase rows count once.  Opens become the
+    days on which a purchase would count, so that they meet the purchases,
+    summed per user and day, on equal keys.
+    """
+    opened = (
+        opens.where((F.col("event_type") == vocab.email_open_type) & F.col("subscriber_key").isNotNull())
+        .select("job_id", F.lower("subscriber_key").alias("contact_key"), F.to_date("ts").alias("day"))
+        .distinct()
+        .join(contact_identity_map(contacts).select("contact_key", "user_id"), "contact_key")
+    )
+    counted = opened.select(
+        "job_id", "user_id", F.explode(F.sequence("day", F.date_add("day", days))).alias("tx_date")
+    ).distinct()
+    daily = in_scope_rows(tx, vocab).where(F.col("user_id").isNotNull()).groupBy("user_id", "tx_date").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("spend")
+    )
+    per_user = counted.join(daily, ["user_id", "tx_date"], "left").groupBy("job_id", "user_id").agg(
+        F.sum("spend").alias("spend")
+    )
+    out = per_user.groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("openers"),
+        F.count("spend").alias("buyers"),
+        F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"),
+    )
+    return out.withColumn("rate", F.col("buyers") / F.col("openers"))

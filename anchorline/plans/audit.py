@@ -63,22 +63,36 @@ def truncated_sources(src: Sources, cohort: DataFrame, settings: Settings = DEFA
     return src.replace(tx_headers=tx, points_ledger=ledger, email_sent=sent, email_opens=opens, app_events=events)
 
 
+def differing_rows(one: DataFrame, other: DataFrame, count: str) -> DataFrame:
+    """``(column_name, count)``: users whose value of a feature differs between two training matrices.
+
+    A user who is missing from one matrix has NULL there.
+    """
+    names = [c for c in plans.TRAINING_COLUMNS if c not in ("user_id", "label", "t0")]
+    a = one.select("user_id", *[F.col(c).alias(f"a_{c}") for c in names])
+    b = other.select("user_id", *[F.col(c).alias(f"b_{c}") for c in names])
+    counts = a.join(b, "user_id", "full").agg(
+        *[F.count_if(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))).alias(c) for c in names]
+    )
+    return counts.unpivot([], names, "column_name", count)
+
+
 def point_in_time_audit(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
     """Per feature column, the number of users whose value differs between the runs."""
     cohort, _ = plans.materialize_cohort(plans.training_cohort(src, settings), settings)
     full = plans.training_set(src, settings)
-    cut = plans.training_set(truncated_sources(src, cohort, settings), settings)
-    features = [c for c in plans.TRAINING_COLUMNS if c not in ("user_id", "label", "t0")]
-    a = full.select("user_id", *[F.col(c).alias(f"a_{c}") for c in features])
-    b = cut.select("user_id", *[F.col(c).alias(f"b_{c}") for c in features])
-    both = a.join(b, "user_id", "full")
-    counts = both.agg(
-        *[F.count_if(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))).alias(c) for c in features]
-    )
-    stackexpr = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("mismatches")) for c in features])
-    )
-    return counts.select(stackexpr.alias("_r")).select("_r.column_name", "_r.mismatches")
+    return differing_rows(full, plans.training_set(truncated_sources(src, cohort, settings), settings), "mismatches")
+
+
+def late_load_impact(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
+    """Per feature column, the training rows that change when only rows loaded before the cutoff are used.
+
+    Purchases and app activity carry their load time.  Late activity changes
+    labels and anchors, and so features of every kind.
+    """
+    midnight = F.lit(f"{settings.training.cutoff.isoformat()} 00:00:00").cast("timestamp_ntz")
+    in_time = {name: getattr(src, name).where(F.col("loaded_at") < midnight) for name in ("tx_headers", "app_activity")}
+    return differing_rows(plans.training_set(src, settings), plans.training_set(src.replace(**in_time), settings), "changed")
 
 
 def assert_no_leak(audit: DataFrame) -> None:

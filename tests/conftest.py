@@ -10,6 +10,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from anchorline.plans import features
 from anchorline.session import build_session
 from anchorline.sources import SCHEMAS
 
@@ -30,6 +31,24 @@ def spark():
     yield session
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """Physical plans of the intermediate tables that the feature matrices write during a test."""
+    plans, stash = [], features.stash
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stash(df, name)
+
+    monkeypatch.setattr(features, "stash", noted)
+    return plans
+
+
+def purchase_scans(plans: list[str]) -> list[str]:
+    """The scans of the purchase headers in physical plans."""
+    return [line for plan in plans for line in plan.splitlines() if "FileScan parquet" in line and "tx_headers" in line]
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

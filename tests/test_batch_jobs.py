@@ -16,8 +16,8 @@ from anchorline.jobs import features_sql as sql
 from anchorline.operators import identity, propensity, skew
 from anchorline.operators.ranking import global_rank
 from anchorline.plans import activation_snapshot, backfill
-from anchorline.sources import Sources
-from tests.conftest import assert_same_records, assert_same_rows, data_dir, duck
+from anchorline.sources import SCHEMAS, Sources
+from tests.conftest import assert_same_records, assert_same_rows, data_dir, duck, purchase_scans
 from tests.user_features import Loyalty
 
 SQL_CASES = {
@@ -181,15 +181,10 @@ def test_backfill_refresh_writes_missing_partitions(spark):
     assert left == {d: n for d, n in per_date.items() if d != last}
 
 
-def test_backfill_reads_the_purchases_as_often_as_one_matrix(spark):
-    src = Sources.load(spark, data_dir("sf0.001"))
-
-    def scans(df):
-        plan = df._jdf.queryExecution().analyzed().toString()
-        return sum("Relation" in line and "channel" in line for line in plan.splitlines())
-
-    one = scans(backfill.training_set_backfill(src, backfill.TRAINING_CUTOFFS[:1]))
-    assert 0 < one == scans(backfill.training_set_backfill(src))
+def test_backfill_reads_the_purchases_once(spark, stored_plans):
+    stacked = backfill.training_set_backfill(Sources.load(spark, data_dir("sf0.001")))
+    plan = stacked._jdf.queryExecution().executedPlan().toString()
+    assert len(purchase_scans([*stored_plans, plan])) == 1
 
 
 def test_propensity_model_quality(spark):
@@ -297,3 +292,20 @@ def test_explanations_match_a_numpy_brute_force(spark):
         w = np.abs(np.array(r.x) * coef)
         order = sorted(range(len(names)), key=lambda i: (-w[i], names[i]))
         assert got[r.user_id] == tuple(names[i] for i in order[:3])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_late_load_impact_counts_changed_rows(spark, scale, tmp_path):
+    """Against feature rows worked out user by user, with and without the late rows."""
+    root = data_dir(scale)
+    con = duck(root)
+    for table in SCHEMAS:
+        late = "WHERE loaded_at < DATE '2025-06-01'" if table in ("tx_headers", "app_activity") else ""
+        con.execute(f"COPY (SELECT * FROM {table} {late}) TO '{tmp_path}/{table}.parquet'")
+    full, in_time = ({r["user_id"]: r for r in Loyalty(str(r)).training_set()} for r in (root, tmp_path))
+    names = set(next(iter(full.values()))) - {"user_id", "label", "t0"}
+    want = [
+        {"column_name": c, "changed": sum(full.get(u, {}).get(c) != in_time.get(u, {}).get(c) for u in full.keys() | in_time.keys())}
+        for c in names
+    ]
+    assert_same_records(jobs.late_load_impact(spark, root), want)

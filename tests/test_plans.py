@@ -8,9 +8,8 @@ from anchorline.config import DEFAULT
 from anchorline.jobs import features as jobs
 from anchorline.jobs import reports
 from anchorline.operators.activation import first_activation
-from anchorline.plans import features
 from anchorline.sources import read_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, purchase_scans
 
 
 def _plan(df) -> str:
@@ -24,17 +23,9 @@ def test_training_plan_is_jvm_only_and_pair_free(spark):
         assert banned not in plan, banned
 
 
-def test_purchases_are_scanned_once_pruned_and_filtered(spark, monkeypatch):
-    plans, stash = [], features.stash
-
-    def noted(df, name):
-        stored = stash(df, name)
-        plans.append(df._jdf.queryExecution().executedPlan().toString())
-        return stored
-
-    monkeypatch.setattr(features, "stash", noted)
-    plans.append(_plan(jobs.training_set(spark, data_dir("sf0.01"))))
-    scans = [line for plan in plans for line in plan.splitlines() if "FileScan parquet" in line and "tx_headers" in line]
+def test_purchases_are_scanned_once_pruned_and_filtered(spark, stored_plans):
+    matrix = _plan(jobs.training_set(spark, data_dir("sf0.01")))
+    scans = purchase_scans([*stored_plans, matrix])
     assert len(scans) == 1
     assert "PushedFilters: [" in scans[0] and "IsNotNull(tx_date)" in scans[0]
     for unused in ("site", "loaded_at"):

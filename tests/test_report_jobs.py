@@ -45,6 +45,7 @@ CASES = {
     "registration_cohort_spend": sql.REGISTRATION_COHORT_SPEND_SQL,
     "coupon_redemption_funnel": sql.COUPON_REDEMPTION_FUNNEL_SQL,
     "site_payment_mix": sql.SITE_PAYMENT_MIX_SQL,
+    "campaign_open_to_purchase": sql.CAMPAIGN_OPEN_TO_PURCHASE_SQL,
 }
 
 
