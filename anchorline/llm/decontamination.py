@@ -9,7 +9,6 @@ Only items whose seeds could still reach the coverage threshold are tiled.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -66,31 +65,44 @@ class Items:
 
 
 def tile(item: np.ndarray, doc: np.ndarray, run: int) -> list[tuple[int, int, int]]:
-    """``(item word, doc word, words)`` of the greedy tiling: longest shared runs first, none under ``run`` words."""
-    seeds: dict[int, list[int]] = {}
-    for i, g in enumerate(hash_grams(item, run).tolist()):
-        seeds.setdefault(g, []).append(i)
-    grams = hash_grams(doc, run)
-    hits = np.flatnonzero(np.isin(grams, np.array(list(seeds), np.uint64)))
-    pairs = np.array([(j - i, i) for j, g in zip(hits.tolist(), grams[hits].tolist(), strict=True) for i in seeds[g]]).reshape(-1, 2)
-    pairs = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))]
-    # Seeds that follow each other on a diagonal make one longer match.
-    breaks = np.flatnonzero((np.diff(pairs[:, 0]) != 0) | (np.diff(pairs[:, 1]) != 1)) + 1
-    matches = [(-(len(p) + run - 1), int(p[0, 1]), int(p[0, 0] + p[0, 1])) for p in np.split(pairs, breaks) if len(p)]
-    heapq.heapify(matches)
+    """``(item word, doc word, words)`` of the greedy tiling: longest shared runs first, none under ``run`` words.
+
+    Memory grows with the two texts alone, also when one word fills both.
+    """
     free_item, free_doc, tiles = np.ones(len(item), bool), np.ones(len(doc), bool), []
-    while matches:
-        size, i, j = heapq.heappop(matches)
-        size = -size
-        free = free_item[i : i + size] & free_doc[j : j + size]
-        if free.all():
-            tiles.append((i, j, size))
-            free_item[i : i + size] = free_doc[j : j + size] = False
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], free.view(np.int8), [0]])))
-        for a, b in edges.reshape(-1, 2).tolist():
-            if b - a >= run:
-                heapq.heappush(matches, (a - b, i + a, j + a))
+
+    def open_runs(words: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        taken = np.concatenate([[0], np.cumsum(~free)])
+        starts = np.flatnonzero(taken[size:] == taken[:-size])
+        return starts, hash_grams(words, size)[starts]
+
+    def shared(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        (i, left), (j, right) = open_runs(item, free_item, size), open_runs(doc, free_doc, size)
+        here, there = np.isin(left, right), np.isin(right, left)
+        return i[here], left[here], j[there], right[there]
+
+    longest = min(len(item), len(doc))
+    while free_item.any():
+        # A shared run holds shorter ones, so the longest is found by halving.
+        size = run - 1
+        while size < longest:
+            middle = (size + longest + 1) // 2
+            if len(shared(middle)[0]):
+                size = middle
+            else:
+                longest = middle - 1
+        if size < run:
+            break
+        starts, grams, places, hashes = shared(size)
+        for i, gram in zip(starts.tolist(), grams, strict=True):
+            if free_item[i : i + size].all():
+                taken = np.concatenate([[0], np.cumsum(~free_doc)])
+                open_places = places[(hashes == gram) & (taken[places + size] == taken[places])]
+                if len(open_places):
+                    j = int(open_places[0])
+                    tiles.append((i, j, size))
+                    free_item[i : i + size] = free_doc[j : j + size] = False
+        longest = size - 1
     return sorted(tiles)
 
 
