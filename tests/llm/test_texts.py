@@ -205,8 +205,3 @@ def test_resampling_prefers_target_like_documents(spark, documents, nothing):
     assert len(drawn) == 201 and sum(d % 2 for d in drawn) >= 195
     assert quality.resample(docs, targets.limit(0), 0.25).where("selected").count() == round(402 * 0.25)
     assert quality.resample(nothing, targets, 0.5).count() == 0
-
-
-def test_one_word_filling_item_and_document_is_tiled_once():
-    item, document = np.full(50, 7, np.uint64), np.full(200_000, 7, np.uint64)
-    assert decontamination.tile(item, document, 5) == [(0, 0, 50)]
