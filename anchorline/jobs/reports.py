@@ -242,7 +242,6 @@ def site_payment_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def campaign_open_to_purchase(spark: SparkSession, root: str) -> DataFrame:
-    """Openers of each send job who buy within three days, and their spend."""
-    return reports.campaign_open_to_purchase(
-        _t(spark, root, "email_opens"), _t(spark, root, "contacts"), _t(spark, root, "tx_headers"), VOCAB
-    )
+    """Recipients and openers of each send job, those who buy within three days of an open, and their spend."""
+    tables = [_t(spark, root, name) for name in ("email_sent", "email_opens", "contacts", "tx_headers")]
+    return reports.campaign_open_to_purchase(*tables, VOCAB)

@@ -371,15 +371,23 @@ SELECT r.month, r.site, r.tender, COUNT(DISTINCT r.tx_id) AS purchases,
   CAST(COUNT(DISTINCT r.tx_id) AS DOUBLE) / MAX(m.n) AS share
 FROM r JOIN m ON m.month = r.month AND m.site = r.site GROUP BY r.month, r.site, r.tender"""
 
-CAMPAIGN_OPEN_TO_PURCHASE_SQL = f"""WITH o AS (
-  SELECT DISTINCT e.job_id, {uid_text('c.user_id')} AS user_id, CAST(e.ts AS DATE) AS day
-  FROM email_opens e JOIN contacts c ON lower(c.contact_id) = lower(e.subscriber_key)
-  WHERE e.event_type = 'Open' AND {uid_text('c.user_id')} IS NOT NULL),
-t AS (SELECT row_number() OVER () AS n, {uid('user_key')} AS user_id, tx_date, amount FROM {DEDUP_SCOPE} d),
+CAMPAIGN_OPEN_TO_PURCHASE_SQL = f"""WITH e AS (
+  SELECT job_id, subscriber_key, ts, 'sent' AS kind FROM email_sent WHERE event_type = 'Sent'
+  UNION ALL SELECT job_id, subscriber_key, ts, 'open' FROM email_opens WHERE event_type = 'Open'),
+u AS (
+  SELECT e.job_id, e.kind, e.ts, {uid_text('c.user_id')} AS user_id
+  FROM e LEFT JOIN contacts c ON lower(c.contact_id) = lower(e.subscriber_key)),
+t AS (
+  SELECT row_number() OVER () AS n, {uid('user_key')} AS user_id, COALESCE(ts, CAST(tx_date AS TIMESTAMP)) AS at, amount
+  FROM {DEDUP_SCOPE} d),
 b AS (
-  SELECT DISTINCT o.job_id, o.user_id, t.n, t.amount
-  FROM o JOIN t ON t.user_id = o.user_id AND t.tx_date BETWEEN o.day AND o.day + 3)
-SELECT job_id, openers, COALESCE(buyers, 0) AS buyers, CAST(COALESCE(spend, 0) AS BIGINT) AS spend,
-  COALESCE(buyers, 0) / CAST(openers AS DOUBLE) AS rate
-FROM (SELECT job_id, COUNT(DISTINCT user_id) AS openers FROM o GROUP BY 1) p
-LEFT JOIN (SELECT job_id, COUNT(DISTINCT user_id) AS buyers, SUM(amount) AS spend FROM b GROUP BY 1) q USING (job_id)"""
+  SELECT DISTINCT u.job_id, u.user_id, t.n, t.amount
+  FROM u JOIN t ON t.user_id = u.user_id AND t.at BETWEEN u.ts AND u.ts + INTERVAL 72 HOUR
+  WHERE u.kind = 'open')
+SELECT job_id, recipients, openers, COALESCE(buyers, 0) AS buyers, CAST(COALESCE(spend, 0) AS BIGINT) AS spend
+FROM (
+  SELECT job_id, COUNT(DISTINCT CASE WHEN kind = 'sent' THEN user_id END) AS recipients,
+    COUNT(DISTINCT CASE WHEN kind = 'open' THEN user_id END) AS openers
+  FROM u GROUP BY 1) p
+LEFT JOIN (SELECT job_id AS job, COUNT(DISTINCT user_id) AS buyers, SUM(amount) AS spend FROM b GROUP BY 1) q
+  ON job IS NOT DISTINCT FROM job_id"""

@@ -716,34 +716,64 @@ def site_payment_mix(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 
 def campaign_open_to_purchase(
-    opens: DataFrame, contacts: DataFrame, tx: DataFrame, vocab: Vocabulary, days: int = 3
+    sent: DataFrame, opens: DataFrame, contacts: DataFrame, tx: DataFrame, vocab: Vocabulary, days: int = 3
 ) -> DataFrame:
-    """Per marketing send job: users who opened it, those who buy within ``days`` of an open, and their spend.
+    """Per marketing send job: its recipients, its openers, those who buy within ``days`` of an open, and their spend.
 
-    Opens reach users through the contact bridge.  A purchase counts from the
-    day of the open to ``days`` later, once per job however many opens
-    precede it; exact repeated purchase rows count once.  Opens become the
-    days on which a purchase would count, so that they meet the purchases,
-    summed per user and day, on equal keys.
+    Every job with a send or an open has a row, also when no key resolves
+    through the contact bridge.  A purchase counts from the moment of an open
+    to ``days`` times 24 hours later, both inclusive, once per job however
+    many opens precede it; without a time it counts as made at midnight.
+    Exact repeated purchase rows count once.
+
+    Opens meet purchases on equal users and days before times are compared.
+    Of a day's opens the first and the last decide: the first for purchases of
+    the same day, the last for those at the far end.
     """
-    opened = (
-        opens.where((F.col("event_type") == vocab.email_open_type) & F.col("subscriber_key").isNotNull())
-        .select("job_id", F.lower("subscriber_key").alias("contact_key"), F.to_date("ts").alias("day"))
+
+    def reached(events: DataFrame, event_type: str) -> DataFrame:
+        return events.where(F.col("event_type") == event_type).select(
+            "job_id", F.lower("subscriber_key").alias("contact_key"), "ts"
+        )
+
+    users = contact_identity_map(contacts).select("contact_key", "user_id")
+    opened = reached(opens, vocab.email_open_type)
+    no, yes, nothing = F.lit(False), F.lit(True), F.lit(0).cast("bigint")
+    members = (
+        reached(sent, vocab.email_sent_type)
+        .select("job_id", "contact_key", yes.alias("sent"), no.alias("opened"))
+        .unionByName(opened.select("job_id", "contact_key", no.alias("sent"), yes.alias("opened")))
         .distinct()
-        .join(contact_identity_map(contacts).select("contact_key", "user_id"), "contact_key")
+        .join(users, "contact_key", "left")
+        .select("job_id", "user_id", "sent", "opened", no.alias("bought"), nothing.alias("spend"))
+    )
+    windows = (
+        opened.groupBy("job_id", "contact_key", F.to_date("ts").alias("open_day"))
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+        .join(users, "contact_key")
+        .select("job_id", "user_id", "first", "last", F.explode(F.sequence("open_day", F.date_add("open_day", days))).alias("day"))
     )
-    counted = opened.select(
-        "job_id", "user_id", F.explode(F.sequence("day", F.date_add("day", days))).alias("tx_date")
-    ).distinct()
-    daily = in_scope_rows(tx, vocab).where(F.col("user_id").isNotNull()).groupBy("user_id", "tx_date").agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("spend")
+    purchases = (
+        in_scope_rows(tx, vocab)
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", F.coalesce("ts", F.col("tx_date").cast("timestamp_ntz")).alias("time"))
+        .agg(F.coalesce(F.sum("amount"), nothing).alias("spend"))
+        .withColumn("day", F.to_date("time"))
+    )
+    bought = (
+        windows.join(purchases, ["user_id", "day"])
+        .where(F.col("time").between(F.col("first"), F.col("last") + F.make_dt_interval(F.lit(days))))
+        .select("job_id", "user_id", "time", "spend")
+        .distinct()
+        .select("job_id", "user_id", no.alias("sent"), no.alias("opened"), yes.alias("bought"), "spend")
     )
-    per_user = counted.join(daily, ["user_id", "tx_date"], "left").groupBy("job_id", "user_id").agg(
-        F.sum("spend").alias("spend")
+    per_user = members.unionByName(bought).groupBy("job_id", "user_id").agg(
+        *[F.max(c).alias(c) for c in ("sent", "opened", "bought")], F.sum("spend").alias("spend")
     )
-    out = per_user.groupBy("job_id").agg(
-        F.count(F.lit(1)).alias("openers"),
-        F.count("spend").alias("buyers"),
-        F.coalesce(F.sum("spend"), F.lit(0)).alias("spend"),
+    known = F.col("user_id").isNotNull()
+    return per_user.groupBy("job_id").agg(
+        F.count_if(known & F.col("sent")).alias("recipients"),
+        F.count_if(known & F.col("opened")).alias("openers"),
+        F.count_if("bought").alias("buyers"),
+        F.sum("spend").alias("spend"),
     )
-    return out.withColumn("rate", F.col("buyers") / F.col("openers"))

@@ -6,8 +6,10 @@ import statistics
 
 import pytest
 
+from anchorline.config import DEFAULT
 from anchorline.jobs import reports as jobs
 from anchorline.jobs import reports_sql as sql
+from anchorline.operators import reports as operators
 from tests.conftest import assert_same_records, assert_same_rows, data_dir, duck
 from tests.user_features import Loyalty
 
@@ -168,3 +170,20 @@ def test_points_liability_consumes_oldest_accruals_first(spark):
     ).withColumn("tx_date", F.col("tx_date").cast("date"))
     got = {r.month.month: (r.accrued, r.outstanding, r.holders) for r in ops.points_liability_aging(ledger).collect()}
     assert got == {1: (100, 0, 0), 3: (60, 40, 2)}
+
+
+def test_campaign_purchases_follow_the_open_by_up_to_72_hours(spark):
+    """One user opens at noon; jobs without a resolved open keep their row."""
+    at = "timestamp_ntz'2025-03-{} {}'".format
+    sent = spark.sql(f"SELECT job_id, key AS subscriber_key, 'Sent' AS event_type, {at('01', '09:00')} AS ts "
+                     "FROM VALUES (1L, 'A'), (1L, 'b'), (2L, 'a'), (3L, 'nobody') AS t(job_id, key)")
+    opens = spark.sql(f"SELECT 1L AS job_id, 'a' AS subscriber_key, 'Open' AS event_type, {at('01', '12:00')} AS ts")
+    contacts = spark.sql("SELECT * FROM VALUES ('a', '7'), ('B', '8') AS t(contact_id, user_id)")
+    times = [at("01", "11:59"), at("01", "12:00"), at("04", "12:00"), at("04", "12:01"), "NULL"]
+    rows = ", ".join(f"({n}L, {t}, {10 ** n}L)" for n, t in enumerate(times))
+    tx = spark.sql(
+        "SELECT tx_id, 'PERSONAS_7' AS user_key, 'SHOP' AS business, 'CAJA' AS channel, 'PERSONAS' AS authorizer, "
+        f"coalesce(to_date(ts), date'2025-03-03') AS tx_date, ts, amount FROM VALUES {rows} AS t(tx_id, ts, amount)"
+    )
+    got = operators.campaign_open_to_purchase(sent, opens, contacts, tx, DEFAULT.vocabulary).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 1, 1, 10_110), (2, 1, 0, 0, 0), (3, 0, 0, 0, 0)]
