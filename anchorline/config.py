@@ -83,7 +83,7 @@ class TrainingParams:
     cutoff: dt.date = dt.date(2025, 6, 1)
     registered_from: dt.date = dt.date(2024, 1, 1)
     registered_to: dt.date = dt.date(2025, 3, 1)
-    min_tx: int = 2
+    min_tx: int | None = 2
 
     def window(self) -> FeatureWindow:
         return FeatureWindow(

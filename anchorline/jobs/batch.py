@@ -28,7 +28,7 @@ def point_in_time_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_load_impact(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows whose features change when late-loaded rows are left out."""
+    """Training rows whose label, anchor or features change when late-loaded rows are left out."""
     return audit.late_load_impact(Sources.load(spark, root))
 
 

@@ -7,6 +7,8 @@ A leak of future facts into any feature shows up as a mismatch.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,36 +65,43 @@ def truncated_sources(src: Sources, cohort: DataFrame, settings: Settings = DEFA
     return src.replace(tx_headers=tx, points_ledger=ledger, email_sent=sent, email_opens=opens, app_events=events)
 
 
-def differing_rows(one: DataFrame, other: DataFrame, count: str) -> DataFrame:
-    """``(column_name, count)``: users whose value of a feature differs between two training matrices.
+def differing_rows(one: DataFrame, other: DataFrame, names: list[str], how: str, count: str) -> DataFrame:
+    """``(column_name, training_rows, count)``: users whose value of a column differs between two training matrices.
 
-    A user who is missing from one matrix has NULL there.
+    ``how`` joins the matrices and so tells which users are compared, counted
+    in ``training_rows``.  A user who is missing from one matrix has NULL there.
     """
-    names = [c for c in plans.TRAINING_COLUMNS if c not in ("user_id", "label", "t0")]
     a = one.select("user_id", *[F.col(c).alias(f"a_{c}") for c in names])
     b = other.select("user_id", *[F.col(c).alias(f"b_{c}") for c in names])
-    counts = a.join(b, "user_id", "full").agg(
-        *[F.count_if(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))).alias(c) for c in names]
+    counts = a.join(b, "user_id", how).agg(
+        F.count(F.lit(1)).alias("training_rows"),
+        *[F.count_if(~F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))).alias(c) for c in names],
     )
-    return counts.unpivot([], names, "column_name", count)
+    return counts.unpivot("training_rows", names, "column_name", count).select("column_name", "training_rows", count)
 
 
 def point_in_time_audit(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
     """Per feature column, the number of users whose value differs between the runs."""
     cohort, _ = plans.materialize_cohort(plans.training_cohort(src, settings), settings)
     full = plans.training_set(src, settings)
-    return differing_rows(full, plans.training_set(truncated_sources(src, cohort, settings), settings), "mismatches")
+    cut = plans.training_set(truncated_sources(src, cohort, settings), settings)
+    return differing_rows(full, cut, plans.FEATURE_COLUMNS, "full", "mismatches").drop("training_rows")
 
 
 def late_load_impact(src: Sources, settings: Settings = DEFAULT) -> DataFrame:
-    """Per feature column, the training rows that change when only rows loaded before the cutoff are used.
+    """Per training column, the training rows that change when only rows loaded before the cutoff are used.
 
     Purchases and app activity carry their load time.  Late activity changes
-    labels and anchors, and so features of every kind.
+    labels and anchors, and so features of every kind.  All users of the full
+    training set are compared, also those left with too few purchases to be in
+    it without the late rows; users who would only then be in it are not.
     """
     midnight = F.lit(f"{settings.training.cutoff.isoformat()} 00:00:00").cast("timestamp_ntz")
     in_time = {name: getattr(src, name).where(F.col("loaded_at") < midnight) for name in ("tx_headers", "app_activity")}
-    return differing_rows(plans.training_set(src, settings), plans.training_set(src.replace(**in_time), settings), "changed")
+    everyone = replace(settings, training=replace(settings.training, min_tx=None))
+    names = [c for c in plans.TRAINING_COLUMNS if c != "user_id"]
+    full = plans.training_set(src, settings)
+    return differing_rows(full, plans.training_set(src.replace(**in_time), everyone), names, "left", "changed")
 
 
 def assert_no_leak(audit: DataFrame) -> None:

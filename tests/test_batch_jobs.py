@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from anchorline.config import SkewParams
+from anchorline.config import DEFAULT, SkewParams
 from anchorline.jobs import batch as jobs
 from anchorline.jobs import features_sql as sql
 from anchorline.operators import identity, propensity, skew
@@ -302,10 +302,11 @@ def test_late_load_impact_counts_changed_rows(spark, scale, tmp_path):
     for table in SCHEMAS:
         late = "WHERE loaded_at < DATE '2025-06-01'" if table in ("tx_headers", "app_activity") else ""
         con.execute(f"COPY (SELECT * FROM {table} {late}) TO '{tmp_path}/{table}.parquet'")
-    full, in_time = ({r["user_id"]: r for r in Loyalty(str(r)).training_set()} for r in (root, tmp_path))
-    names = set(next(iter(full.values()))) - {"user_id", "label", "t0"}
+    full, late_free = Loyalty(root).training_set(), Loyalty(str(tmp_path))
+    since = DEFAULT.training.history_start
+    in_time = {c["user_id"]: c | late_free.features(c["user_id"], c["t0"], since) for c in late_free.training_cohort()}
     want = [
-        {"column_name": c, "changed": sum(full.get(u, {}).get(c) != in_time.get(u, {}).get(c) for u in full.keys() | in_time.keys())}
-        for c in names
+        {"column_name": c, "training_rows": len(full), "changed": sum(r[c] != in_time[r["user_id"]][c] for r in full)}
+        for c in full[0].keys() - {"user_id"}
     ]
     assert_same_records(jobs.late_load_impact(spark, root), want)
