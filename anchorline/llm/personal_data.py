@@ -5,7 +5,8 @@ format are the seeds.  The words before them are lexical patterns ("call me
 at"); patterns and the strings that follow them form a bipartite graph on
 which confidence spreads in rounds: a pattern is as good as the strings it
 introduces, a string as good as its patterns.  What a confident pattern
-introduces is personal data too, whatever its format.
+introduces is personal data too, whatever its format, and helps to find more
+patterns.
 
 Only built-in Spark functions run on the texts.
 """
@@ -87,9 +88,15 @@ def _context(start: Column) -> Column:
     return F.lower(F.trim(F.regexp_extract(before, r"((?:[^ \t\n\r]+[ \t]+){0,2}[^ \t\n\r]+)[ \t\"'(]*$", 1)))
 
 
+def _suffixes(context: Column) -> Column:
+    """The last word of a context, its last two words, and so on up to the whole."""
+    words = F.split(context, "[ \t]+")
+    return F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, -n, n), " "))
+
+
 @dataclass(frozen=True)
 class Trust:
-    """When a pattern is believed: distinct seeds after it, and its confidence; and the rounds of scoring."""
+    """When a pattern is believed: distinct trusted strings after it, and its confidence; and the rounds of scoring."""
 
     seeds: int = 3
     confidence: float = 0.6
@@ -97,31 +104,50 @@ class Trust:
 
 
 def score_patterns(mentions: DataFrame, trust: Trust) -> DataFrame:
-    """``(context, kind)`` of the patterns to believe.
+    """``(context, kind)`` of the contexts that end in a pattern to believe.
 
     ``mentions`` has ``context``, ``value`` and ``kind`` (NULL for strings of
-    no known format).
+    no known format).  A context of three words holds three patterns, so that
+    a short cue is recognised after any words; its most confident pattern
+    decides.  Strings learnt in a round support further patterns in the next.
     """
     edges = stash(mentions.where("context <> ''").groupBy("context", "value").agg(F.max("kind").alias("seed")), "edges")
-    strings = edges.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
-    sizes = edges.groupBy("context").agg(F.count(F.lit(1)).alias("size"))
-    patterns = None
+    links = stash(
+        edges.select(F.explode(_suffixes(F.col("context"))).alias("pattern"), "value", "seed")
+        .groupBy("pattern", "value")
+        .agg(F.max("seed").alias("seed")),
+        "links",
+    )
+    endings = edges.select("context").distinct().select("context", F.explode(_suffixes(F.col("context"))).alias("pattern"))
+    seeds = links.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
+    sizes = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("size"))
+    strings, told = seeds, None
     for _ in range(trust.rounds):
-        scored = edges.join(strings, "value").groupBy("context", "kind")
-        support = scored.agg(F.sum("score").alias("sum"), F.count("seed").alias("seeds"))
+        support = (
+            links.join(strings, "value")
+            .groupBy("pattern", "kind")
+            .agg(F.sum("score").alias("sum"), F.count_if(F.col("score") >= trust.confidence).alias("trusted"))
+            .where(F.col("trusted") >= trust.seeds)
+        )
         patterns = stash(
-            support.join(sizes, "context")
+            support.join(sizes, "pattern")
             .withColumn("confidence", F.col("sum") / F.col("size"))
-            .where((F.col("seeds") >= trust.seeds) & (F.col("confidence") >= trust.confidence)),
+            .where(F.col("confidence") >= trust.confidence),
             "patterns",
         )
+        best = F.max(F.struct("confidence", "kind", "pattern")).alias("best")
+        told = endings.join(patterns, "pattern").groupBy("context").agg(best).select("context", "best.*")
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))
         learnt = (
-            edges.where("seed is null").join(patterns, "context").groupBy("value", "kind").agg((1 - doubt).alias("score"))
+            edges.where("seed is null")
+            .join(told, "context")
+            .select("value", "kind", "pattern", "confidence")
+            .distinct()
+            .groupBy("value", "kind")
+            .agg((1 - doubt).alias("score"))
         )
-        strings = strings.where("score = 1.0").unionByName(learnt)
-    best = F.max_by("kind", F.struct("confidence", "kind")).alias("kind")
-    return patterns.groupBy("context").agg(best)
+        strings = seeds.unionByName(learnt)
+    return told.select("context", "kind")
 
 
 def find_personal_data(documents: DataFrame, trust: Trust = Trust()) -> DataFrame:

@@ -181,6 +181,19 @@ def test_personal_data_by_format_and_by_context(spark, nothing):
     assert personal_data.find_personal_data(nothing).count() == 0
 
 
+def test_short_cues_and_learnt_strings_reveal_further_identifiers(spark):
+    """All numbers and ids are made up for the test."""
+    texts = [f"{words(i, 2)} phone: +1 555 010 {i:04d}" for i in range(9)]
+    ids = [f"00{i}3-99x" for i in range(4)]
+    texts += [f"{words(20 + i, 2)} phone: {x}" for i, x in enumerate(ids)]
+    texts += [f"{words(30 + i, 2)} reach me: {x}" for i, x in enumerate([*ids, "7781-22y"])]
+    texts += [f"{words(40 + i, 2)} part no: 55{i}1-77z" for i in range(5)]
+    rows = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    found = {r["doc_id"]: [(texts[r["doc_id"]][s["start"] : s["end"]], s["told"]) for s in r["found"]] for r in rows}
+    assert [found[i] for i in range(9, 18)] == [[(x, "phone")] for x in [*ids, *ids, "7781-22y"]]
+    assert not any(found[i] for i in [*range(9), *range(18, 23)])
+
+
 def test_languages_are_told_on_unseen_texts(spark, nothing):
     sounds = {"en": "th ing wh ough", "de": "sch ung keit pf", "fr": "eau oi que ez", "es": "ción ll ñ rr"}
 
