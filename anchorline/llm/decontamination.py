@@ -160,6 +160,8 @@ def contaminated(
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item; rows with a NULL ``doc_id`` are judged together."""
-    held = contaminated(documents, benchmark).select(F.col("doc_id").alias("_held")).distinct()
-    return documents.join(held, F.col("doc_id").eqNullSafe(F.col("_held")), "left_anti")
+    """The documents that hold no benchmark item; each text is judged for itself, whatever its ``doc_id``."""
+    digest = F.xxhash64("text")
+    held = contaminated(documents.select(digest.alias("doc_id"), "text"), benchmark)
+    held = held.select(F.col("doc_id").alias("_held")).distinct()
+    return documents.join(held, digest == F.col("_held"), "left_anti")

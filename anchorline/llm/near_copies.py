@@ -120,10 +120,13 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest ``doc_id`` stays.
 
-    Rows that repeat that ``doc_id`` are one document too; a group in which
-    every ``doc_id`` is NULL keeps one row.
+    A row is known by its ``doc_id`` and the digest of its text, so texts that
+    share an id, or have none, are told apart.  A NULL ``doc_id`` stays only
+    where its group has no other.
     """
-    kept = near_copy_groups(documents).select(F.col("component_id").alias("_kept")).distinct()
-    return (
-        documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
-    )
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("_kept"), digest.alias("_kept_text"))
+    kept = near_copy_groups(documents.select(key.alias("doc_id"), "text")).select("component_id.*").distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("_kept_text"))
+    rows = documents.withColumn("_text", digest).join(kept, same, "left_semi")
+    return rows.dropDuplicates(["doc_id", "_text"]).drop("_text")

@@ -81,6 +81,17 @@ def test_fingerprint_links_find_every_close_pair(spark, pair_limit):
     assert found == close and close
 
 
+def test_texts_without_an_id_of_their_own_are_kept(spark):
+    texts = [words(i, 60) for i in range(70, 75)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (None, texts[3]), (None, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = near_copies.keep_one_per_group(docs)
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted(zip(texts, [None, None, 5, 5, None]))
+    benchmark = spark.createDataFrame([(1, texts[0]), (2, texts[2])], "item_id bigint, text string")
+    clean = decontamination.remove_contaminated(docs, benchmark).collect()
+    assert sorted(r["text"] for r in clean) == sorted([texts[1], texts[3], texts[3], texts[4]])
+
+
 def test_leaks_are_found_in_any_order_and_case(spark, nothing):
     item = words(60, 40)
     parts = item.split()
