@@ -19,8 +19,15 @@ from anchorline.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Drops documents in which no language can be told: those without a letter."""
-    told = language.identify(documents.select(F.struct("*").alias("row"), "text"), language.train(documents))
+    """Drops documents in which no language can be told: those without a letter.
+
+    Without any labelled document there is no model to ask, and letters are
+    looked for directly.
+    """
+    model = language.train(documents)
+    if not model.families:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    told = language.identify(documents.select(F.struct("*").alias("row"), "text"), model)
     return told.where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 
