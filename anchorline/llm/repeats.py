@@ -1,19 +1,18 @@
 """Removing passages that an earlier document holds already.
 
-The suffixes of all documents form a tree in which a node is a run of words
-and its leaves are the places where the run starts; a passage repeats where a
-node at least ``window`` words deep has leaves in two documents.  The tree is
-built level by level and only where it can still branch:
+A passage repeats where a window of ``window`` words stands in two documents.
+Windows are compared by their hashes, partitioned by the smallest short run in
+them, and only where a partition can hold a repeat:
 
 1. Every window belongs to the smallest of the short runs (``prefix`` words)
    in it.  Equal windows have the same smallest run, so only those that occur
    in two documents are followed further: the prefixes.
 2. Windows below a prefix that follow each other are kept together as a
-   branch.  Equal branches are one node, however many documents hold it.
+   branch.  Equal branches are compared once, however many documents hold them.
 3. Only prefixes with several branches are split into their windows, and the
    earliest document of each is found.
 
-Each level is a plain aggregation, so a passage shared by any number of
+Each step is a plain aggregation, so a passage shared by any number of
 documents is never gathered in one task.
 """
 
