@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anchorline.llm import decontamination, language, mixing, near_copies, neighbours, packing, quality, repeats, sharding
+from anchorline.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    web_pages,
+)
 from anchorline.llm import personal_data as personal_data_spans
 from anchorline.llm.common import corpus_table
 
@@ -106,3 +117,8 @@ def vector_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words that each document loses because an earlier one holds the same 50 words in a row."""
     return repeats.remove_repeats(corpus_table(spark, root, "documents")).drop("kept")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page, without menus, adverts and reader comments."""
+    return web_pages.extract_text(corpus_table(spark, root, "pages"))
