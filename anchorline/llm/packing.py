@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,10 @@ from pyspark.sql import DataFrame
 
 # Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space of this length would exhaust the matcher of that pattern.
+LONG_GAP = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
+# What a segment adds to a group besides its tokens, so that empty texts fill groups too.
+SEGMENT_COST = 16
 PACKED = (
     "token_ids binary, position_ids binary, cu_seqlens array<int>, doc_ids array<bigint>, piece_starts array<bigint>"
 )
@@ -30,12 +35,20 @@ class Tokenizer:
 
     def __init__(self, ranks: bytes) -> None:
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.encoding = tiktoken.Encoding(
-            "bytes", pat_str=PATTERN, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
-        )
+        vocabulary = {base64.b64decode(a): int(b) for a, b in pairs}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        # Takes any text as one word.
+        self.single = tiktoken.Encoding("whole", pat_str="(?s:.+)", mergeable_ranks=vocabulary, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.encoding.encode_ordinary(text), "<u2")
+        ids, done = [], 0
+        for gap in LONG_GAP.finditer(text):
+            # The last blank belongs to the word that follows.
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.encoding.encode_ordinary(text[done : gap.start()])
+            ids += self.single.encode_ordinary(text[gap.start() : end])
+            done = end
+        return np.array(ids + self.encoding.encode_ordinary(text[done:]), "<u2")
 
 
 class RoomTree:
@@ -124,7 +137,7 @@ def pack_tokens(
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = tokenizer.encode(text.as_py() or "")
                 group.append((doc, ids))
-                held += len(ids)
+                held += len(ids) + SEGMENT_COST
                 if held >= group_tokens:
                     yield pack_rows(group, size)
                     group, held = [], 0

@@ -100,15 +100,61 @@ def test_leaks_are_found_in_any_order_and_case(spark, nothing):
     texts = [f"{words(61, 50)} {item}. {words(62, 9)}", turned, half, None, "", item, words(63, 90)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(7, item), (8, "too short"), (9, None), (7, words(64, 30))], "item_id bigint, text string")
-    for block in (1, 1 << 24):
-        rows = decontamination.contaminated(docs, benchmark, block_bytes=block).collect()
-        assert {(r["doc_id"], r["item_id"]) for r in rows} == {(0, 7), (1, 7), (5, 7)}
-        assert all(r["coverage"] == 1 for r in rows)
+    rows = decontamination.contaminated(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == {(0, 7), (1, 7), (5, 7)}
+    assert all(r["coverage"] == 1 for r in rows)
     assert {r["doc_id"] for r in decontamination.remove_contaminated(docs, benchmark).collect()} == {2, 3, 4, 6}
     assert decontamination.contaminated(nothing, benchmark).count() == 0
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def greedy_tiles(item: list[str], doc: list[str], run: int) -> int:
+    """Words covered when the longest free shared run is taken again and again."""
+    free_item, free_doc, covered = [True] * len(item), [True] * len(doc), 0
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(doc)):
+                n = 0
+                while i + n < len(item) and j + n < len(doc) and item[i + n] == doc[j + n] and free_item[i + n] and free_doc[j + n]:
+                    n += 1
+                best = max(best, (n, -j, -i))
+        n, j, i = best[0], -best[1], -best[2]
+        if n < run:
+            return covered
+        covered += n
+        for k in range(n):
+            free_item[i + k] = free_doc[j + k] = False
+
+
+def test_leaks_match_a_tiling_of_every_pair(spark):
+    rng = random.Random(12)
+    items = [words(i, rng.randrange(3, 40), 60) for i in range(200, 230)] + ["Wie heißt DU?", "Что — такое «ЖИЗНЬ»"]
+    texts = ["so: wie HEISST du, wie heißt du", "и что такое жизнь?", "что такое", "don’t panic", "a " * 3_000]
+    for i in range(60):
+        parts = rng.choice(items).split()
+        cut = rng.randrange(len(parts))
+        spoilt = [w if rng.random() > 0.04 else "other" for w in parts[cut:] + parts[:cut]]
+        texts.append(f"{words(300 + i, rng.randrange(30), 60)} {', '.join(spoilt).upper()}")
+    items += ["“Don't panic!”", "a " * 300]
+    plain = {t: re.findall(r"[^\W_]+", t.lower()) for t in texts + items}
+    want = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            if len(set(plain[item])) == 1:
+                share = float(plain[text][:300] == plain[item])
+            elif len(set(plain[text])) == 1:
+                continue
+            else:
+                share = greedy_tiles(plain[item], plain[text], min(5, len(plain[item]))) / len(plain[item])
+            if share >= 0.8:
+                want.add((d, i, share))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"], r["coverage"]) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert got == want and {(0, 30), (1, 31), (3, 32), (4, 33)} <= {w[:2] for w in want} and len(want) > 30
+
+
 def test_tiles_are_longest_first_and_never_overlap():
     rng = np.random.default_rng(1)
     for _ in range(50):
@@ -171,6 +217,16 @@ def test_packed_tokens_restore_every_document(documents, nothing):
     assert not pieces and packing.pack_tokens(nothing).count() == 0
 
 
+def test_very_long_blanks_and_empty_texts_are_packed(spark):
+    tokenizer = packing.Tokenizer(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read())
+    for text in ("ab" + " " * 150_000 + "cd", "\n\t " * 40_000 + "\n.", "x" + "\xa0" * 100_000, " " * 100_000 + "'s"):
+        assert tokenizer.encode(text).tolist() == tokenizer.encoding.encode_ordinary(text)
+    text = "a" + " " * 10_000_000 + "b"
+    assert tokenizer.encoding.decode(tokenizer.encode(text).tolist()) == text
+    empty = spark.createDataFrame([(i, None) for i in range(3_000)], "doc_id bigint, text string").coalesce(1)
+    assert packing.pack_tokens(empty, group_tokens=16_000).count() == 3
+
+
 def test_best_fit_takes_the_tightest_row():
     rows = packing.best_fit_decreasing([6, 5, 4, 4, 1], 10)
     assert sorted(sorted([6, 5, 4, 4, 1][i] for i in row) for row in rows) == [[1, 4, 5], [4, 6]]
