@@ -142,7 +142,8 @@ def train(labelled: DataFrame, max_rows: int = 4_000, max_iter: int = 40, seed:
     that answers ``und``; a single language is always predicted.
     """
     usable = labelled.where("lang is not null and text is not null").select("lang", "text")
-    sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53)
+    sizes = {r[0]: r[1:] for r in usable.groupBy("lang").agg(F.count("*"), F.min(draw)).collect()}
     languages = sorted(sizes)
     families: dict[str, list[str]] = {}
     for lang in languages:
@@ -150,9 +151,8 @@ def train(labelled: DataFrame, max_rows: int = 4_000, max_iter: int = 40, seed:
     if not languages:
         return LanguageModel({}, {})
     quota = max(1, max_rows // len(languages))
-    # About four times the wanted rows of each language pass, however many it has.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53)
-    odds = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 4.0 * quota / n)])
+    # About four times the wanted rows of each language pass, however many it has, and its first text always does.
+    odds = F.create_map(*[F.lit(x) for lang, (n, least) in sizes.items() for x in (lang, max(4.0 * quota / n, least))])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     drawn = usable.withColumn("draw", draw).where(F.col("draw") <= F.element_at(odds, F.col("lang")))
     sample = drawn.withColumn("place", place).where(F.col("place") <= quota)

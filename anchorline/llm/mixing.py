@@ -65,7 +65,7 @@ def mix_sources(
         .drop("name")
         .withColumn("key", F.xxhash64(F.lit(seed), "doc_id"))
     )
-    sent = running_total(queued, "size", ["key", "doc_id"], "sent", groups=["queue"])
+    sent = running_total(queued, "size", ["key", "doc_id", "size"], "sent", groups=["queue"])
     passes = [F.col("sent") + F.col("source_size") * i for i in range(repeats)]
     finish = F.array(*[F.when(F.col("target") > 0, p / F.col("target")).otherwise(0.0) for p in passes])
     timed = stash(sent.withColumn("finish", finish), "timed")

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anchorline.session import stash
@@ -34,7 +34,11 @@ FORMATS = {
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 # Strings with a digit that may identify someone: six characters or more.
 IDENTIFIER = r"(?<![A-Za-z0-9._@/+-])(?=[A-Za-z._@/-]*+[0-9])[A-Za-z0-9][A-Za-z0-9._@/-]{4,}(?<=[A-Za-z0-9])"
-SPAN = "array<struct<start:int,end:int,value:string>>"
+PLACES = "array<struct<start:int,end:int>>"
+# Characters before a span that are read as its context, and how many shorter matches may stand in them.
+CONTEXT, CONTEXT_MATCHES = 60, 12
+# Matches whose places are added up one by one; the sums of whole blocks come first.
+BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -66,25 +70,66 @@ def _valid(kind: str) -> Callable[[Column], Column]:
     return test
 
 
-def add_spans(texts: DataFrame, name: str, pattern: str) -> DataFrame:
-    """Adds ``name``: the leftmost non-overlapping matches in ``text``, in code points, end exclusive."""
-    pieces, found = f"_{name}_pieces", f"_{name}_found"
-    located = texts.withColumn(found, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    located = located.withColumn(pieces, F.when(F.size(found) > 0, F.split("text", pattern, -1)))
+def _last(value: Column) -> Column:
+    return F.right(value, F.lit(CONTEXT))
+
+
+def _places(steps: Column) -> Column:
+    """Start and end of each match, from the ``gap`` before it and its own ``size``."""
+    count = F.ceil(F.size(steps) / BLOCK).cast("int")
+
+    def block(b: Column) -> Column:
+        return F.slice(steps, b * BLOCK + 1, F.lit(BLOCK))
 
-    def place(done: Column, i: Column) -> Column:
-        before = F.when(i > 0, F.get(done, i - 1)["end"]).otherwise(0)
-        start = before + F.length(F.get(pieces, i))
-        value = F.get(found, i)
-        return F.array_append(done, F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")))
+    def total(b: Column) -> Column:
+        return F.aggregate(block(b), F.lit(0), lambda sum_, s: sum_ + s["gap"] + s["size"])
 
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.array().cast(SPAN), place)
-    return located.withColumn(name, F.when(F.size(found) > 0, spans).otherwise(F.array().cast(SPAN))).drop(pieces, found)
+    sums = F.transform(F.sequence(F.lit(0), count - 1), total)
+    offsets = F.aggregate(sums, F.array(F.lit(0)), lambda done, x: F.array_append(done, F.element_at(done, -1) + x))
 
+    def place(offset: Column, b: Column) -> Column:
+        def add(done: Column, s: Column) -> Column:
+            start = F.coalesce(F.get(done, F.size(done) - 1)["end"], offset) + s["gap"]
+            return F.array_append(done, F.struct(start.alias("start"), (start + s["size"]).alias("end")))
 
-def _context(start: Column) -> Column:
-    """Up to three words before ``start`` in its line, in lower case."""
-    before = F.substring(F.col("text"), F.greatest(start - 60, F.lit(0)) + 1, F.least(start, F.lit(60)))
+        return F.aggregate(block(b), F.array().cast(PLACES), add)
+
+    return F.flatten(F.transform(offsets, place))
+
+
+def add_spans(texts: DataFrame, name: str, pattern: str) -> DataFrame:
+    """Adds ``name``: the leftmost non-overlapping matches in ``text``, in code points, end exclusive.
+
+    Each has ``start, end, value`` and ``before``, the characters in front of it.
+    The time grows with the text and the matches, not with their product.
+    """
+    found, steps, fronts = (f"_{name}_{part}" for part in ("found", "steps", "fronts"))
+    pieces = F.split("text", pattern, -1)
+    some = F.size(found) > 0
+    sizes = F.zip_with(pieces, F.col(found), lambda p, v: F.struct(F.length(p).alias("gap"), F.length(v).alias("size")))
+    # The text between two matches, and the match before it.
+    between = F.zip_with(pieces, F.concat(F.array(F.lit("")), found), lambda p, v: _last(F.concat(v, p)))
+
+    def before(i: Column) -> Column:
+        n = F.least(i + 1, F.lit(CONTEXT_MATCHES))
+        return _last(F.array_join(F.slice(fronts, i + 2 - n, n), ""))
+
+    located = (
+        texts.withColumn(found, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
+        .withColumns({steps: F.when(some, F.slice(sizes, F.lit(1), F.size(found))), fronts: F.when(some, between)})
+    )
+    values = F.zip_with(_places(F.col(steps)), F.col(found), lambda p, v: F.struct(p["start"], p["end"], v.alias("value")))
+    fronted = F.zip_with(
+        values,
+        F.transform(F.slice(fronts, F.lit(1), F.size(found)), lambda _, i: before(i)),
+        lambda s, x: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), x.alias("before")),
+    )
+    nothing = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    return located.withColumn(name, F.when(some, fronted).otherwise(nothing)).drop(found, steps, fronts)
+
+
+def _context(before: Column) -> Column:
+    """Up to three words at the end of ``before``, in its last line, in lower case."""
     return F.lower(F.trim(F.regexp_extract(before, r"((?:[^ \t\n\r]+[ \t]+){0,2}[^ \t\n\r]+)[ \t\"'(]*$", 1)))
 
 
@@ -162,21 +207,26 @@ def find_personal_data(documents: DataFrame, trust: Trust = Trust()) -> DataFram
         texts = add_spans(texts, kind, pattern)
         texts = texts.withColumn(kind, F.filter(kind, _valid(kind)))
     texts = add_spans(texts, "other", IDENTIFIER)
-    known = F.concat(*FORMATS)
-    free = F.filter("other", lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    texts = texts.withColumn("other", free)
 
     def mention(kind: str | None):
         return lambda s: F.struct(
             F.lit(kind).cast("string").alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-            s["value"].alias("value"), _context(s["start"]).alias("context"),
+            s["value"].alias("value"), _context(s["before"]).alias("context"),
         )
 
     mentions = F.concat(*[F.transform(kind, mention(kind)) for kind in FORMATS], F.transform("other", mention(None)))
     rows = stash(
         texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", *FORMATS, mentions.alias("mentions")), "spans"
     )
-    flat = rows.select("row", F.inline("mentions"))
+    # In order of their starts, a span can only touch the known ones that end last before it or start next.
+    ahead = Window.partitionBy("row").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    behind = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    known = F.col("kind").isNotNull()
+    touched = (F.max(F.when(known, F.col("end"))).over(ahead) > F.col("start")) | (
+        F.min(F.when(known, F.col("start"))).over(behind) < F.col("end")
+    )
+    placed = rows.select("row", F.inline("mentions")).withColumn("touched", F.coalesce(touched, F.lit(False)))
+    flat = stash(placed.where(known | ~F.col("touched")).drop("touched"), "mentions")
     patterns = score_patterns(flat, trust).withColumnRenamed("kind", "told")
     found = (
         flat.where("kind is null")

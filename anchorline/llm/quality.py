@@ -73,8 +73,8 @@ def resample(documents: DataFrame, targets: DataFrame, share: float, seed: int =
 
     Texts without words weigh 0, the corpus average.  Without target
     documents all weigh the same and the draw is uniform.  The noise depends
-    on ``seed`` and ``doc_id``, so reruns agree; among equal sums the smaller
-    ``doc_id`` is drawn first.
+    on ``seed``, ``doc_id`` and the text, so reruns agree; among equal sums the
+    smaller ``doc_id`` is drawn first.
     """
     ratios = documents.sparkSession.sparkContext.broadcast(log_ratios(documents, targets))
 
@@ -84,8 +84,9 @@ def resample(documents: DataFrame, targets: DataFrame, share: float, seed: int =
             out[first : first + n] = np.bincount(owner, ratios.value[buckets], n)
         return pa.array(out)
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / float(1 << 53)
-    scored = stash(documents.select("doc_id", F.arrow_udf(weigh, DoubleType())("text").alias("log_weight")), "weights")
+    uniform = (F.shiftrightunsigned("noise", 11) + 0.5) / float(1 << 53)
+    noise = F.xxhash64(F.lit(seed), "doc_id", "text").alias("noise")
+    scored = stash(documents.select("doc_id", noise, F.arrow_udf(weigh, DoubleType())("text").alias("log_weight")), "weights")
     drawn = scored.withColumn("order", -(F.col("log_weight") - F.log(-F.log(uniform)))).withColumn("one", F.lit(1))
     ranked = running_total(drawn, "one", ["order", "doc_id"], "rank")
     return ranked.select("doc_id", "log_weight", (F.col("rank") <= F.lit(round(scored.count() * share))).alias("selected"))

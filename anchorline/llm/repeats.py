@@ -164,7 +164,9 @@ def remove_repeats(documents: DataFrame, window: int = 50, prefix: int = 12) ->
     # One column for both parts of the key, so that the windows of a common
     # prefix are dealt out anew instead of staying where the prefix is.
     leaves = windows.withColumn("leaf", F.struct("prefix", "window")).drop("window")
-    earliest = leaves.groupBy("leaf").agg(F.min("first").alias("earliest"))
+    # Written before it is joined, so that the join can split a leaf that stands in many branches.
+    spread = leaves.groupBy("leaf").agg(F.min("first").alias("earliest"), F.max("first").alias("latest"))
+    earliest = stash(spread.where("earliest < latest").drop("latest"), "earliest")
     late = leaves.join(earliest, "leaf").where("earliest < first")
     parts = late.groupBy("prefix", "branch").agg(F.collect_set("at").alias("ats"))
     known = nodes.select("prefix", "branch", "first").join(parts, ["prefix", "branch"], "left")

@@ -8,10 +8,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from anchorline.llm import decontamination, language, mixing, near_copies, packing, personal_data, quality, repeats, sharding
+from anchorline.llm.common import text_blocks
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, part int, first string, row string"
 
@@ -285,3 +287,41 @@ def test_resampling_prefers_target_like_documents(spark, documents, nothing):
     assert len(drawn) == 201 and sum(d % 2 for d in drawn) >= 195
     assert quality.resample(docs, targets.limit(0), 0.25).where("selected").count() == round(402 * 0.25)
     assert quality.resample(nothing, targets, 0.5).count() == 0
+
+
+def test_places_of_many_matches(spark):
+    """Addresses are invented."""
+    text = "".join(f"é {i} a{i}@b.cd," for i in range(1_500))
+    rows = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    want = [(m.start(), m.end(), m.group()) for m in re.finditer(r"a\d+@b\.cd", text)]
+    assert [(s["start"], s["end"], s["value"]) for s in rows[0]["email"]] == want
+
+
+def test_a_language_of_one_repeated_text_is_learnt(spark):
+    rows = [("der die das und nicht", "de")] * 20_000 + [(words(i, 9), "xx") for i in range(50)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), max_rows=40)
+    asked = spark.createDataFrame([("der die das und nicht",)], "text string")
+    assert [r["lang_pred"] for r in language.identify(asked, model).collect()] == ["de"]
+
+
+def test_rows_without_an_id_of_their_own_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, words(i, 30)) for i in range(300)], "doc_id bigint, text string")
+    drawn = quality.resample(docs, docs.limit(0), 0.5)
+    assert drawn.where("selected").count() == 150 and drawn.select("log_weight").distinct().count() == 1
+
+
+def test_mixes_agree_when_rows_share_an_id(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(40), rng.choice("abc"), rng.randrange(90)) for _ in range(2_000)]
+    sized = spark.createDataFrame(rows, "doc_id bigint, source string, size int")
+
+    def mix(df):
+        return sorted(tuple(r) for r in mixing.mix_sources(df).select("doc_id", "source", "size", "taken").collect())
+
+    assert mix(sized) == mix(sized.orderBy("size").repartition(7))
+
+
+def test_wide_strings_are_read_like_others():
+    texts = ["one", None, "two words", "é"]
+    blocks = [[(i, d.tobytes(), o.tolist()) for i, d, o in text_blocks(pa.array(texts, t))] for t in (pa.string(), pa.large_string())]
+    assert blocks[0] == blocks[1]
