@@ -20,8 +20,8 @@ SCORING = DEFAULT.scoring
 VOCAB = DEFAULT.vocabulary
 
 
-def _sources(spark: SparkSession, root: str) -> Sources:
-    return Sources.load(spark, root)
+def _sources(spark: SparkSession, root: str, *names: str) -> Sources:
+    return Sources.load(spark, root, *names)
 
 
 def _training_window():
@@ -40,19 +40,19 @@ def first_activation(spark: SparkSession, root: str) -> DataFrame:
 
 def realized_labels(spark: SparkSession, root: str) -> DataFrame:
     """Users whose first-ever activation falls in the outcome window."""
-    return plans.realized_labels(_sources(spark, root))
+    return plans.realized_labels(_sources(spark, root, "app_activity"))
 
 
 def training_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Training users with anchor, label and days from registration to anchor."""
-    return plans.training_cohort(_sources(spark, root)).select(
+    return plans.training_cohort(_sources(spark, root, "users", "app_activity")).select(
         "user_id", "label", "t0", "registered_on", "days_to_anchor"
     )
 
 
 def scoring_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Recent users without activation up to the as-of date."""
-    return plans.scoring_cohort(_sources(spark, root)).select("user_id", "label", "t0")
+    return plans.scoring_cohort(_sources(spark, root, "users", "app_activity")).select("user_id", "label", "t0")
 
 
 def scoped_transactions(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from anchorline.config import DEFAULT, Settings
 from anchorline.functions import user_id_from_key, user_id_from_text
 from anchorline.operators.skew import split_hot_join
 from anchorline.plans import features as plans
+from anchorline.session import stash
 from anchorline.sources import Sources
 
 
@@ -32,13 +33,45 @@ def _drop_after(facts: DataFrame, owner: F.Column, day: F.Column, bounds: DataFr
     return joined.where(keep).select(*cols)
 
 
+def _private_events(events: DataFrame, key: F.Column, day: F.Column, links: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Cuts events that several users share at each user's own ``t0``.
+
+    ``links`` has ``_key``, ``_uid`` and ``_bound``, the user's ``t0``, and any
+    other columns.  Returns the events with a column ``_key``, and the links
+    with keys to match: every user is linked to the events before their own
+    ``t0``, each once, and to no later ones.
+
+    Days are numbered from the first ``t0`` of a key on.  Events are filed under
+    blocks of 1, 2, 4... days; the blocks of the binary digits of a day add up
+    to all days before it.  So neither events nor links grow with the number of
+    users who share a key, only with the logarithm of the days between them.
+    """
+    first = links.groupBy("_key").agg(F.min("_bound").alias("_first"), F.max("_bound").alias("_last"))
+    digits = F.length(F.bin(F.datediff("_last", "_first") + 1))
+    number = F.greatest(F.datediff(day, F.col("_first")) + 1, F.lit(0))
+
+    def block(width: F.Column, index: F.Column) -> F.Column:
+        return F.concat_ws("/", F.col("_key"), width, index)
+
+    filed = split_hot_join(events.withColumn("_key", key), first, "_key", settings.skew, how="left")
+    shifted = F.transform(F.sequence(F.lit(0), digits - 1), lambda b: F.struct(b.alias("b"), F.floor(number / F.pow(F.lit(2.0), b)).alias("i")))
+    blocks = F.transform(F.filter(shifted, lambda x: x["i"] % 2 == 0), lambda x: block(x["b"], x["i"]))
+    nobody = F.col("_first").isNull() | day.isNull()
+    copies = filed.withColumn("_key", F.explode(F.when(nobody, F.array("_key")).otherwise(blocks))).drop("_first", "_last")
+
+    until = F.datediff("_bound", "_first") + 1
+    parts = F.transform(F.sequence(F.lit(0), digits - 1), lambda b: F.struct(b.alias("b"), F.floor(until / F.pow(F.lit(2.0), b)).alias("i")))
+    own = F.transform(F.filter(parts, lambda x: x["i"] % 2 == 1), lambda x: block(x["b"], x["i"] - 1))
+    return copies, links.join(first, "_key").withColumn("_key", F.explode(own)).drop("_first", "_last", "_bound")
+
+
 def truncated_sources(src: Sources, cohort: DataFrame, settings: Settings = DEFAULT) -> Sources:
-    """Copy of ``src`` without the cohort's facts dated on or after their ``t0``.
+    """Stand-in for ``src`` in which each cohort user's facts dated on or after their ``t0`` are gone.
 
-    Purchases and ledger rows belong to one user.  An e-mail event or app
-    event can reach several cohort users (shared contact ids or devices); it
-    is removed when it is dated on or after the ``t0`` of every cohort user it
-    reaches, so removing it cannot change any user's features legitimately.
+    Purchases and ledger rows belong to one user.  An e-mail or app event may
+    reach several users through a shared contact id or device; it is gone for
+    those whose ``t0`` is on or before its date and still counts for the others.
+    Contacts and devices of users outside the cohort are left out.
     """
     anchors = cohort.select(F.col("user_id").alias("_uid"), F.col("t0").alias("_bound"))
     tx = _drop_after(src.tx_headers, user_id_from_key(F.col("user_key")), F.col("tx_date"), anchors, "_uid", settings)
@@ -49,20 +82,22 @@ def truncated_sources(src: Sources, cohort: DataFrame, settings: Settings = DEFA
     contacts = src.contacts.where(F.col("contact_id").isNotNull()).select(
         F.lower("contact_id").alias("_key"), user_id_from_text(F.col("user_id")).alias("_uid")
     )
-    key_bounds = contacts.join(anchors, "_uid").groupBy("_key").agg(F.max("_bound").alias("_bound"))
-    sent = _drop_after(
-        src.email_sent, F.lower("subscriber_key"), F.to_date("ts"), key_bounds, "_key", settings
-    )
-    opens = _drop_after(
-        src.email_opens, F.lower("subscriber_key"), F.to_date("ts"), key_bounds, "_key", settings
-    )
+    contacts = stash(contacts.join(anchors, "_uid"), "audit-contacts")
+    emails = {}
+    for name in ("email_sent", "email_opens"):
+        log = getattr(src, name)
+        events, links = _private_events(log, F.lower("subscriber_key"), F.to_date("ts"), contacts, settings)
+        emails[name] = events.withColumn("subscriber_key", F.col("_key")).select(*log.columns)
+    bridge = links.select(F.col("_key").alias("contact_id"), F.col("_uid").cast("string").alias("user_id"))
 
     owners = src.devices.where(F.col("device_id").isNotNull()).select(
-        F.col("device_id").alias("_dev"), F.col("user_id").alias("_uid")
+        F.col("device_id").alias("_key"), F.col("user_id").alias("_uid"), "platform"
     )
-    device_bounds = owners.join(anchors, "_uid").groupBy("_dev").agg(F.max("_bound").alias("_bound"))
-    events = _drop_after(src.app_events, F.col("device_id"), F.col("event_date"), device_bounds, "_dev", settings)
-    return src.replace(tx_headers=tx, points_ledger=ledger, email_sent=sent, email_opens=opens, app_events=events)
+    owners = stash(owners.join(anchors, "_uid"), "audit-devices")
+    events, links = _private_events(src.app_events, F.col("device_id"), F.col("event_date"), owners, settings)
+    views = events.withColumn("device_id", F.col("_key")).select(*src.app_events.columns)
+    devices = links.select(F.col("_uid").alias("user_id"), F.col("_key").alias("device_id"), "platform")
+    return src.replace(tx_headers=tx, points_ledger=ledger, app_events=views, contacts=bridge, devices=devices, **emails)
 
 
 def differing_rows(one: DataFrame, other: DataFrame, names: list[str], how: str, count: str) -> DataFrame:
