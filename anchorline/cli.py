@@ -206,11 +206,14 @@ STREAMS = {
 }
 
 
-def run_stream(name: str, spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+def run_stream(name: str, spark: SparkSession, landing: str, out: str, checkpoint: str, compact: bool = False) -> None:
     """Drains the feeds under ``landing/<table>/`` into the job's table; resumable."""
     tables, job = STREAMS[name]
     feeds = [streams.read_feed(spark, os.path.join(landing, t), t) for t in tables]
     job(*feeds, out, checkpoint)
+    if compact:
+        before, after = streams.compact(spark, name, out)
+        print(f"{name}: {before} data files compacted to {after}")
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -219,6 +222,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input", required=True, help="folder with <table>.parquet (or landing feeds for streams)")
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint", help="stream checkpoint folder (streams only)")
+    parser.add_argument("--compact", action="store_true", help="streams: fold the stored batches into few files afterwards")
     parser.add_argument("--master")
     parser.add_argument("--dates", help="comma-separated dates to refresh (backfills)")
     parser.add_argument("--redo", action="store_true", help="backfills: recompute stored dates too")
@@ -246,7 +250,7 @@ def main(argv: list[str] | None = None) -> int:
     elif name in STREAMS:
         if not args.checkpoint:
             parser.error("streams need --checkpoint")
-        run_stream(name, spark, root, out, args.checkpoint)
+        run_stream(name, spark, root, out, args.checkpoint, args.compact)
     elif name in TABLE_JOBS:
         result: DataFrame = TABLE_JOBS[name](spark, root)
         write_table(result, out)

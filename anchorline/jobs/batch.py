@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.config import DEFAULT
 from anchorline.operators import identity, propensity
-from anchorline.plans import activation_snapshot, audit, backfill
+from anchorline.plans import activation_snapshot, audit, backfill, erasure
+from anchorline.plans import email_effect as mailing
 from anchorline.plans import features as plans
+from anchorline.session import scratch_path
 from anchorline.sources import Sources, read_table
 
 
@@ -86,3 +92,42 @@ def scoring_set_explanations(spark: SparkSession, root: str) -> DataFrame:
     src = Sources.load(spark, root)
     model = propensity.fit(plans.training_set(src))
     return propensity.explanations(model, plans.scoring_set(src))
+
+
+def model_store(spark: SparkSession, root: str) -> str:
+    """Where the models fitted on the tables under ``root`` are kept: a folder of the warehouse."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/propensity_models/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def target_scores(src: Sources, store: str) -> DataFrame:
+    """Scores of all registered users to win for the app, by the newest model saved under ``store``.
+
+    Only an empty store has a model fitted and saved first.  Users need the
+    purchases that the scoring set asks for.
+    """
+    spark = src.users.sparkSession
+    if propensity.load_latest(spark, store) is None:
+        propensity.save_version(propensity.fit(plans.training_set(src)), spark, store)
+    version, model = propensity.load_latest(spark, store)
+    targets = plans.user_feature_snapshot(src).where((F.col("activated") == 0) & (F.col("tx") >= DEFAULT.scoring.min_tx))
+    return model.score(targets).select("user_id", "score", F.lit(version).alias("model_version"))
+
+
+def campaign_target_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Propensity scores of every registered user without an activation, by the saved model."""
+    return target_scores(Sources.load(spark, root), model_store(spark, root))
+
+
+INACTIVE_SINCE = dt.date(2024, 11, 1)
+
+
+def inactive_user_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Rows kept and erased per table when the data of inactive users is removed from copies of all tables."""
+    folder = scratch_path(spark, f"erased-{uuid.uuid4().hex}")
+    return erasure.erase_inactive_users(Sources.load(spark, root), INACTIVE_SINCE, folder)
+
+
+def email_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Additional activations caused by marketing e-mails, at four month ends."""
+    return mailing.effect(mailing.stratify(mailing.mailing_matrix(Sources.load(spark, root))))

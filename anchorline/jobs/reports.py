@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.config import DEFAULT
-from anchorline.operators import features, quality, reports
+from anchorline.operators import activation_analysis, demand, features, quality, reports
 from anchorline.plans import features as plans
 from anchorline.sources import Sources, read_table
 
@@ -245,3 +245,20 @@ def campaign_open_to_purchase(spark: SparkSession, root: str) -> DataFrame:
     """Recipients and openers of each send job, those who buy within three days of an open, and their spend."""
     tables = [_t(spark, root, name) for name in ("email_sent", "email_opens", "contacts", "tx_headers")]
     return reports.campaign_open_to_purchase(*tables, VOCAB)
+
+
+def activation_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Credit of e-mails and app screens for the activations of each month."""
+    tables = [_t(spark, root, name) for name in ("app_activity", "contacts", "email_opens", "devices", "app_events")]
+    return activation_analysis.activation_attribution(*tables, VOCAB, DEFAULT.skew)
+
+
+def activation_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each registration month still without an activation, by days since registration."""
+    until = DEFAULT.snapshot.as_of - dt.timedelta(days=1)
+    return activation_analysis.activation_survival(_t(spark, root, "users"), _t(spark, root, "app_activity"), until)
+
+
+def site_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and actual purchases of each station on the seven days after September 2025."""
+    return demand.site_demand_forecast(_t(spark, root, "tx_headers"), VOCAB)

@@ -391,3 +391,58 @@ FROM (
   FROM u GROUP BY 1) p
 LEFT JOIN (SELECT job_id AS job, COUNT(DISTINCT user_id) AS buyers, SUM(amount) AS spend FROM b GROUP BY 1) q
   ON job IS NOT DISTINCT FROM job_id"""
+
+ACTIVATION_ATTRIBUTION_SQL = f"""WITH act AS ({_FIRST_ACT}),
+t AS (
+  SELECT {uid_text('c.user_id')} AS user_id, CAST(o.ts AS DATE) AS day, 'email' AS channel
+  FROM email_opens o JOIN contacts c ON lower(c.contact_id) = lower(o.subscriber_key) WHERE o.event_type = 'Open'
+  UNION ALL
+  SELECT d.user_id, e.event_date, k.channel FROM app_events e JOIN devices d USING (device_id)
+  JOIN (VALUES ('catalog', 'cata'), ('coupon', 'cup'), ('promo', 'promo')) k(channel, marker) ON strpos(e.event_name, k.marker) > 0
+  WHERE {GATE}),
+h AS (SELECT DISTINCT a.user_id, t.channel FROM act a JOIN t ON t.user_id = a.user_id AND date_diff('day', t.day, a.act) BETWEEN 1 AND 30),
+n AS (SELECT user_id, COUNT(*) AS n FROM h GROUP BY user_id)
+SELECT CAST(date_trunc('month', a.act) AS DATE) AS month, COALESCE(h.channel, 'none') AS channel,
+  COUNT(*) AS activations, SUM(1.0 / COALESCE(n.n, 1)) AS credit
+FROM act a LEFT JOIN h USING (user_id) LEFT JOIN n USING (user_id) GROUP BY 1, 2"""
+
+ACTIVATION_SURVIVAL_SQL = f"""WITH act AS ({_FIRST_ACT}),
+f AS (
+  SELECT CAST(date_trunc('month', u.registered_at) AS DATE) AS month, a.act <= DATE '2025-10-31' AS activated,
+    date_diff('day', CAST(u.registered_at AS DATE), LEAST(COALESCE(a.act, DATE '2025-10-31'), DATE '2025-10-31')) AS days
+  FROM users u LEFT JOIN act a USING (user_id)
+  WHERE CAST(u.registered_at AS DATE) <= DATE '2025-10-31' AND (a.act IS NULL OR a.act >= CAST(u.registered_at AS DATE))),
+d AS (SELECT DISTINCT month, days AS day FROM f WHERE activated UNION SELECT month, 0 FROM f),
+r AS (
+  SELECT d.month, d.day, COUNT(*) AS at_risk, COUNT(CASE WHEN f.activated AND f.days = d.day THEN 1 END) AS activated
+  FROM d JOIN f ON f.month = d.month AND f.days >= d.day GROUP BY 1, 2)
+SELECT month, CAST(day AS INTEGER) AS day, at_risk, activated,
+  product(1 - CAST(activated AS DOUBLE) / at_risk) OVER (PARTITION BY month ORDER BY day) AS inactive_share
+FROM r"""
+
+_INACTIVE = f"""SELECT user_id FROM users WHERE CAST(registered_at AS DATE) < DATE '2024-11-01' AND user_id NOT IN (
+    SELECT u FROM (
+      SELECT {uid('user_key')} AS u FROM app_activity WHERE ts >= DATE '2024-11-01'
+      UNION ALL SELECT {uid('user_key')} FROM tx_headers WHERE tx_date >= DATE '2024-11-01'
+      UNION ALL SELECT {uid('user_key')} FROM points_ledger WHERE tx_date >= DATE '2024-11-01') a
+    WHERE u IS NOT NULL)"""
+
+
+def _erased(table: str, gone: str) -> str:
+    return f"SELECT '{table}' AS table_name, COUNT(*) - COUNT(CASE WHEN {gone} THEN 1 END) AS kept, COUNT(CASE WHEN {gone} THEN 1 END) AS erased FROM {table}"
+
+
+INACTIVE_USER_ERASURE_SQL = f"""WITH g AS ({_INACTIVE}),
+c AS (
+  SELECT lower(contact_id) AS k FROM contacts WHERE contact_id IS NOT NULL GROUP BY 1
+  HAVING COUNT(*) = COUNT(CASE WHEN {uid_text('user_id')} IN (SELECT user_id FROM g) THEN 1 END)),
+d AS (
+  SELECT device_id AS k FROM devices WHERE device_id IS NOT NULL GROUP BY 1
+  HAVING COUNT(*) = COUNT(CASE WHEN user_id IN (SELECT user_id FROM g) THEN 1 END))
+""" + "\nUNION ALL ".join(
+    [_erased(t, "user_id IN (SELECT user_id FROM g)") for t in ("users", "devices")]
+    + [_erased(t, f"{uid('user_key')} IN (SELECT user_id FROM g)") for t in ("app_activity", "tx_headers", "points_ledger")]
+    + [_erased("contacts", f"{uid_text('user_id')} IN (SELECT user_id FROM g)")]
+    + [_erased(t, "lower(subscriber_key) IN (SELECT k FROM c)") for t in ("email_sent", "email_opens")]
+    + [_erased("app_events", "device_id IN (SELECT k FROM d)")]
+)

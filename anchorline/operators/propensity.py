@@ -9,6 +9,10 @@ equals the cutoff exactly when the label is 0.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,11 +20,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.operators.ranking import rank_by
-from anchorline.session import stash
+from anchorline.session import stash, subfolders
 
 EXCLUDED = ("user_id", "label", "t0")
 CATEGORICAL = "preferred_payment"
@@ -51,7 +55,13 @@ class PropensityModel:
         return [*self.numeric, CATEGORICAL]
 
     def score(self, matrix: DataFrame) -> DataFrame:
-        """``matrix`` with ``score``: the estimated probability of label 1."""
+        """``matrix`` with ``score``: the estimated probability of label 1.
+
+        Fails when an input is missing.
+        """
+        absent = sorted({*self.feature_list} - {*matrix.columns})
+        if absent:
+            raise ValueError(f"the model needs columns that are missing: {', '.join(absent)}")
         out = self.pipeline.transform(prepare(matrix, self.numeric))
         return out.withColumn("score", vector_to_array("probability")[1])
 
@@ -59,6 +69,28 @@ class PropensityModel:
         self.pipeline.write().overwrite().save(path)
 
 
+def save_version(model: PropensityModel, spark: SparkSession, store: str) -> str:
+    """Saves the model as a new version under ``store`` and returns the version's name.
+
+    The list of inputs is written last: a version without it was never finished.
+    """
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+    model.pipeline.write().save(os.path.join(store, version, "pipeline"))
+    inputs = spark.createDataFrame([(json.dumps(model.numeric),)], "value string")
+    inputs.coalesce(1).write.text(os.path.join(store, version, "inputs"))
+    return version
+
+
+def load_latest(spark: SparkSession, store: str) -> tuple[str, PropensityModel] | None:
+    """The newest finished version under ``store`` with its name, or None."""
+    for version in sorted(subfolders(spark, store), reverse=True):
+        folder = os.path.join(store, version)
+        if subfolders(spark, folder).get("inputs"):
+            numeric = json.loads(spark.read.text(os.path.join(folder, "inputs")).first()[0])
+            return version, PropensityModel(PipelineModel.load(os.path.join(folder, "pipeline")), numeric)
+    return None
+
+
 def fit(matrix: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> PropensityModel:
     """Fits the model on a labelled feature matrix."""
     numeric = numeric_inputs(matrix)

@@ -85,3 +85,14 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def subfolders(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Names of the folders directly in ``path``, and whether Spark finished writing each."""
+    Path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return {}
+    found = [entry.getPath() for entry in files.listStatus(folder) if entry.isDirectory()]
+    return {entry.getName(): files.exists(Path(entry, "_SUCCESS")) for entry in found}

@@ -11,6 +11,7 @@ stopped without losing or double counting rows.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
@@ -23,6 +24,67 @@ from anchorline.sources import SCHEMAS
 from anchorline.streaming import changelog
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """How a stream job stores rows: the newest per key where it has ``keys``, else all that were ever appended."""
+
+    schema: str
+    keys: tuple[str, ...] = ()
+    partition_by: str | None = None
+    folder: str = ""
+
+    def path(self, root: str) -> str:
+        return os.path.join(root, self.folder) if self.folder else root
+
+    def read_current(self, spark: SparkSession, root: str) -> DataFrame:
+        return changelog.read_current(spark, self.path(root), list(self.keys), self.schema)
+
+    def files(self, spark: SparkSession, root: str) -> int:
+        return changelog.data_files(spark, self.path(root), self.schema)
+
+    def compact(self, spark: SparkSession, root: str) -> bool:
+        return changelog.compact(spark, self.path(root), self.schema, list(self.keys), self.partition_by)
+
+
+FIRST_ACTIVATION = StoredTable("user_id bigint, activated_on date, rows bigint", ("user_id",))
+POINTS_BALANCE = StoredTable("user_id bigint, balance bigint, movements bigint, last_movement date", ("user_id",))
+EMAIL_JOBS = StoredTable("job_id bigint, sends bigint, opens bigint, bounces bigint", ("job_id",))
+DEVICE_VIEWS = StoredTable(
+    "event_date date, device_id string, views bigint, catalog bigint, coupon bigint, promo bigint", ("event_date", "device_id")
+)
+PURCHASE_ROWS = StoredTable(
+    ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["tx_headers"].fields) + ", row_month date",
+    partition_by="row_month",
+)
+SITE_DAYS = StoredTable("tx_date date, site string, spend bigint, purchases bigint", ("tx_date", "site"), folder="days")
+# The purchases behind the totals; only the stream itself reads them.
+SITE_PURCHASES = StoredTable(PURCHASE_ROWS.schema, partition_by="row_month", folder="purchases")
+ACTIVITY_PARTS = StoredTable("user_id bigint, slot bigint, start bigint, end bigint, events bigint, products array<string>")
+
+# What each job stores; the first table is the one that its readers open.
+STORED = {
+    "stream_first_activation": (FIRST_ACTIVATION,),
+    "stream_tx_dedup": (PURCHASE_ROWS,),
+    "stream_daily_site_spend": (SITE_DAYS, SITE_PURCHASES),
+    "stream_email_job_counts": (EMAIL_JOBS,),
+    "stream_points_balance": (POINTS_BALANCE,),
+    "stream_activity_sessions": (ACTIVITY_PARTS,),
+    "stream_gated_event_counts": (DEVICE_VIEWS,),
+}
+
+
+def compact(spark: SparkSession, job: str, path: str) -> tuple[int, int]:
+    """Compacts what ``job`` has stored at ``path``; returns the files that a reader opens before and after.
+
+    Readers and the stream itself may go on meanwhile.
+    """
+    tables = STORED[job]
+    before = tables[0].files(spark, path)
+    for table in tables:
+        table.compact(spark, path)
+    return before, tables[0].files(spark, path)
+
+
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Streams the Parquet files landing in ``folder`` (or its subfolders) with ``table``'s schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
@@ -70,7 +132,7 @@ def stream_first_activation(activity: DataFrame, path: str, checkpoint: str) ->
 
 
 def read_first_activation(spark: SparkSession, path: str) -> DataFrame:
-    return changelog.read_current(spark, path, ["user_id"], "user_id bigint, activated_on date, rows bigint")
+    return FIRST_ACTIVATION.read_current(spark, path)
 
 
 # ---------------------------------------------------------------- points balance
@@ -93,9 +155,7 @@ def stream_points_balance(ledger: DataFrame, path: str, checkpoint: str) -> Stre
 
 
 def read_points_balance(spark: SparkSession, path: str) -> DataFrame:
-    return changelog.read_current(
-        spark, path, ["user_id"], "user_id bigint, balance bigint, movements bigint, last_movement date"
-    )
+    return POINTS_BALANCE.read_current(spark, path)
 
 
 # ---------------------------------------------------------------- e-mail jobs
@@ -119,7 +179,7 @@ def stream_email_job_counts(sent: DataFrame, opens: DataFrame, path: str, checkp
 
 
 def read_email_job_counts(spark: SparkSession, path: str) -> DataFrame:
-    return changelog.read_current(spark, path, ["job_id"], "job_id bigint, sends bigint, opens bigint, bounces bigint")
+    return EMAIL_JOBS.read_current(spark, path)
 
 
 # ---------------------------------------------------------------- gated app events
@@ -146,12 +206,7 @@ def stream_gated_event_counts(events: DataFrame, path: str, checkpoint: str) ->
 
 
 def read_gated_event_counts(spark: SparkSession, path: str) -> DataFrame:
-    per_device = changelog.read_current(
-        spark,
-        path,
-        ["event_date", "device_id"],
-        "event_date date, device_id string, views bigint, catalog bigint, coupon bigint, promo bigint",
-    )
+    per_device = DEVICE_VIEWS.read_current(spark, path)
     return per_device.groupBy("event_date").agg(
         F.sum("views").alias("views"),
         F.count("device_id").alias("devices"),
@@ -192,14 +247,11 @@ def stream_tx_dedup(tx: DataFrame, path: str, checkpoint: str) -> StreamingQuery
 
 
 def read_tx_dedup(spark: SparkSession, path: str) -> DataFrame:
-    cols = [f.name for f in SCHEMAS["tx_headers"].fields]
-    return spark.read.parquet(path).select(*cols)
+    return changelog.read_batches(spark, path, PURCHASE_ROWS.schema).drop("row_month", "batch_id")
 
 
 # ---------------------------------------------------------------- daily site spend
 
-SITE_DAY_SCHEMA = "tx_date date, site string, spend bigint, purchases bigint"
-
 
 def stream_daily_site_spend(
     tx: DataFrame, path: str, checkpoint: str, vocab: Vocabulary = DEFAULT.vocabulary
@@ -212,13 +264,11 @@ def stream_daily_site_spend(
     """
     purchases = os.path.join(path, "purchases")
     days = os.path.join(path, "days")
-    stored_schema = "tx_date date, site string, tx_id string, amount bigint, row_month date"
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = new_rows(batch.where(in_scope(vocab)), purchases, batch_id, "tx_date")
         changelog.write_batch(fresh, purchases, batch_id, ["row_month"])
-        history = changelog.read_changes(spark, purchases, batch_id + 1, stored_schema)
+        history = changelog.read_changes(spark, purchases, batch_id + 1, SITE_PURCHASES.schema)
         touched = history.where(F.col("batch_id") == batch_id).select(F.col("tx_date").alias("_d"), F.col("site").alias("_s")).distinct()
         months = [r[0] for r in touched.select(month_start(F.col("_d"))).distinct().collect()]
         same_pair = (F.col("tx_date") == F.col("_d")) & F.col("site").eqNullSafe(F.col("_s"))
@@ -233,13 +283,12 @@ def stream_daily_site_spend(
 
 
 def read_daily_site_spend(spark: SparkSession, path: str) -> DataFrame:
-    return changelog.read_current(spark, os.path.join(path, "days"), ["tx_date", "site"], SITE_DAY_SCHEMA)
+    return SITE_DAYS.read_current(spark, path)
 
 
 # ---------------------------------------------------------------- activity sessions
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
-SESSION_PARTS = "user_id bigint, slot bigint, start bigint, end bigint, events bigint, products array<string>"
 
 
 def session_parts(activity: DataFrame, gap: int = SESSION_GAP_MICROS) -> DataFrame:
@@ -293,4 +342,4 @@ def stream_activity_sessions(activity: DataFrame, path: str, checkpoint: str) ->
 
 
 def read_activity_sessions(spark: SparkSession, path: str) -> DataFrame:
-    return sessions(changelog.read_batches(spark, path, SESSION_PARTS))
+    return sessions(changelog.read_batches(spark, path, ACTIVITY_PARTS.schema))

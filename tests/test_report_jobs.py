@@ -48,6 +48,8 @@ CASES = {
     "coupon_redemption_funnel": sql.COUPON_REDEMPTION_FUNNEL_SQL,
     "site_payment_mix": sql.SITE_PAYMENT_MIX_SQL,
     "campaign_open_to_purchase": sql.CAMPAIGN_OPEN_TO_PURCHASE_SQL,
+    "activation_attribution": sql.ACTIVATION_ATTRIBUTION_SQL,
+    "activation_survival": sql.ACTIVATION_SURVIVAL_SQL,
 }
 
 

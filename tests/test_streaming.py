@@ -6,10 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from anchorline.sources import SCHEMAS
-from anchorline.streaming import jobs
+from anchorline.streaming import changelog, jobs
 
 
 def _write(spark, table, rows, folder, name):
@@ -124,3 +125,59 @@ def test_site_spend_updates_late_days_across_restarts(spark):
     jobs.stream_daily_site_spend(jobs.read_feed(spark, f"{land}/*", "tx_headers", 1), out, ckpt)
     got = {(r.tx_date, r.site): (r.spend, r.purchases) for r in jobs.read_daily_site_spend(spark, out).collect()}
     assert got == {(dt.date(2025, 1, 1), "S1"): (157, 2), (dt.date(2025, 1, 2), None): (10, 1)}
+
+
+def _purchases(first, last):
+    """Made-up purchases, one a day, each also in the file after its own."""
+    return [
+        ("PERSONAS_1", f"F-{d}", f"2025-0{1 + d % 3}-11", "2025-01-01 10:00:00", "FUEL", "EFECTIVO", str(d), "CAJA", "PERSONAS", f"S{d % 2}", f"2025-0{1 + d % 3}-12 12:00:00")
+        for d in range(first, last)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "read"),
+    [("stream_tx_dedup", jobs.read_tx_dedup), ("stream_daily_site_spend", jobs.read_daily_site_spend)],
+)
+def test_compaction_changes_no_row_and_streams_go_on(spark, tmp_path, job, read):
+    land, out, plain = f"{tmp_path}/land", f"{tmp_path}/out", f"{tmp_path}/plain"
+
+    def drain(path):
+        getattr(jobs, job)(jobs.read_feed(spark, f"{land}/*", "tx_headers", 1), path, f"{path}-state")
+
+    def rows(path):
+        return sorted(map(repr, read(spark, path).collect()))
+
+    for part in range(5):
+        _write(spark, "tx_headers", _purchases(part, part + 2), land, f"p{part}")
+    drain(out)
+    found = rows(out)
+    # A compaction that was stopped before Spark marked it complete.
+    table = jobs.STORED[job][0]
+    broken = f"{table.path(out)}/_compacted/through=9-x"
+    spark.range(3).write.parquet(broken)
+    os.remove(f"{broken}/_SUCCESS")
+    assert rows(out) == found
+    before, after = jobs.compact(spark, job, out)
+    assert rows(out) == found and 0 < after < before
+    assert jobs.compact(spark, job, out) == (after, after) and rows(out) == found
+    for part in range(5, 8):
+        _write(spark, "tx_headers", _purchases(part - 3, part + 2), land, f"p{part}")
+    drain(out)
+    drain(plain)
+    assert rows(out) == rows(plain) and rows(out) != found
+    assert jobs.compact(spark, job, out)[1] <= before and rows(out) == rows(plain)
+
+
+def test_a_batch_replayed_after_compaction_keeps_its_rows(spark, tmp_path):
+    out = f"{tmp_path}/out"
+    batches = [spark.createDataFrame([(u, b) for u in range(b, b + 3)], "user_id bigint, v bigint") for b in range(4)]
+    for number, batch in enumerate(batches):
+        changelog.write_batch(batch, out, number)
+    schema, keys = "user_id bigint, v bigint", ["user_id"]
+    want = sorted(changelog.read_current(spark, out, keys, schema).collect())
+    assert changelog.compact(spark, out, schema, keys)
+    changelog.write_batch(batches[3], out, 3)
+    assert sorted(changelog.read_current(spark, out, keys, schema).collect()) == want
+    changelog.write_batch(batches[0], out, 4)
+    assert {r.user_id: r.v for r in changelog.read_current(spark, out, keys, schema).collect()} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3}
