@@ -104,10 +104,12 @@ def data_files(spark: SparkSession, path: str, schema: str) -> int:
     return len(read_batches(spark, path, schema).inputFiles())
 
 
-def compact(spark: SparkSession, path: str, schema: str, keys: list[str] | None = None, partition_by: str | None = None) -> bool:
+def compact(spark: SparkSession, path: str, schema: str, keys: list[str] | None = None, sort_by: str | None = None) -> bool:
     """Folds all finished batches into few files; False when that would not make them fewer.
 
-    With ``keys`` only the newest row of each stays, else all rows.  Rows keep
+    With ``keys`` only the newest row of each stays, else all rows.  Rows that
+    share ``sort_by`` stand together, so that readers of a few of its values
+    skip most of the data.  Rows keep
     their ``batch_id``, so a batch that the stream replays afterwards still
     tells its own rows from earlier ones.  File sizes follow
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
@@ -123,9 +125,9 @@ def compact(spark: SparkSession, path: str, schema: str, keys: list[str] | None
     if files < 2:
         return False
     folded = newest_rows(rows, keys) if keys else rows
-    sized = folded.hint("rebalance", partition_by) if partition_by else folded.hint("rebalance")
-    writer = sized.coalesce(files).write
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(os.path.join(path, COMPACTED, f"through={through}-{uuid.uuid4().hex}"))
+    together = [sort_by] if sort_by else []
+    sized = folded.hint("rebalance", *together).coalesce(files)
+    if sort_by:
+        sized = sized.sortWithinPartitions(sort_by)
+    sized.write.parquet(os.path.join(path, COMPACTED, f"through={through}-{uuid.uuid4().hex}"))
     return True

@@ -30,7 +30,7 @@ class StoredTable:
 
     schema: str
     keys: tuple[str, ...] = ()
-    partition_by: str | None = None
+    sort_by: str | None = None
     folder: str = ""
 
     def path(self, root: str) -> str:
@@ -43,7 +43,7 @@ class StoredTable:
         return changelog.data_files(spark, self.path(root), self.schema)
 
     def compact(self, spark: SparkSession, root: str) -> bool:
-        return changelog.compact(spark, self.path(root), self.schema, list(self.keys), self.partition_by)
+        return changelog.compact(spark, self.path(root), self.schema, list(self.keys), self.sort_by)
 
 
 FIRST_ACTIVATION = StoredTable("user_id bigint, activated_on date, rows bigint", ("user_id",))
@@ -54,11 +54,11 @@ DEVICE_VIEWS = StoredTable(
 )
 PURCHASE_ROWS = StoredTable(
     ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["tx_headers"].fields) + ", row_month date",
-    partition_by="row_month",
+    sort_by="row_month",
 )
 SITE_DAYS = StoredTable("tx_date date, site string, spend bigint, purchases bigint", ("tx_date", "site"), folder="days")
 # The purchases behind the totals; only the stream itself reads them.
-SITE_PURCHASES = StoredTable(PURCHASE_ROWS.schema, partition_by="row_month", folder="purchases")
+SITE_PURCHASES = StoredTable(PURCHASE_ROWS.schema, sort_by="row_month", folder="purchases")
 ACTIVITY_PARTS = StoredTable("user_id bigint, slot bigint, start bigint, end bigint, events bigint, products array<string>")
 
 # What each job stores; the first table is the one that its readers open.
