@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from anchorline.config import DEFAULT
 from anchorline.jobs import batch, features, reports
 from anchorline.operators import propensity, quality
-from anchorline.plans import activation_snapshot, audit, backfill
+from anchorline.plans import activation_snapshot, audit, backfill, email_effect, erasure
 from anchorline.plans import features as plans
 from anchorline.plans.tables import record_run, write_table
 from anchorline.session import build_session
@@ -94,6 +94,9 @@ TABLE_JOBS = {
             "coupon_redemption_funnel",
             "site_payment_mix",
             "campaign_open_to_purchase",
+            "activation_attribution",
+            "activation_survival",
+            "site_demand_forecast",
         )
     },
     "shared_device_components": batch.shared_device_components,
@@ -191,6 +194,23 @@ def run_scores(spark: SparkSession, root: str, out: str) -> None:
     write_table(scored, os.path.join(out, "scores"))
 
 
+def run_target_scores(spark: SparkSession, root: str, out: str) -> None:
+    """Scores with the newest model in ``out/models``; the first run fits and saves it."""
+    scored = batch.target_scores(Sources.load(spark, root), os.path.join(out, "models"))
+    write_table(scored, os.path.join(out, "scores"))
+
+
+def run_erasure(spark: SparkSession, root: str, out: str) -> None:
+    report = erasure.erase_inactive_users(Sources.load(spark, root), batch.INACTIVE_SINCE, os.path.join(out, "tables"))
+    write_table(report, os.path.join(out, "report"))
+
+
+def run_email_effect(spark: SparkSession, root: str, out: str) -> None:
+    strata = email_effect.stratify(email_effect.mailing_matrix(Sources.load(spark, root)))
+    write_table(email_effect.effect(strata), os.path.join(out, "effect"))
+    write_table(email_effect.balance(strata), os.path.join(out, "balance"))
+
+
 def run_snapshot(spark: SparkSession, root: str, out: str, loads_per_version: int = 1) -> None:
     activation_snapshot.maintain(read_table(spark, root, "app_activity"), out, loads_per_version=loads_per_version)
 
@@ -239,6 +259,9 @@ def main(argv: list[str] | None = None) -> int:
         "quarantine_bad_keys": run_quarantine,
         "activation_propensity_model": run_model,
         "activation_scores": run_scores,
+        "campaign_target_scores": run_target_scores,
+        "inactive_user_erasure": run_erasure,
+        "email_effect": run_email_effect,
         "first_activation_snapshot": run_snapshot,
     }
     if name == "first_activation_snapshot":
