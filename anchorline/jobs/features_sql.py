@@ -1,9 +1,8 @@
 """Plain-SQL statements of the feature jobs, written for DuckDB over the source tables.
 
-They restate each job's result directly from its definition (one
-``COUNT(DISTINCT ...)`` aggregate, a ``LAG`` over raw rows, a ``ROW_NUMBER``
-ranking) and serve as an independent check of the Spark plans.  Each constant
-is one self-contained statement reading the tables by name.
+They restate a job's result directly from its definition, as an independent
+check of the Spark plans.  Each constant is one self-contained statement
+reading the tables by name.
 """
 
 from __future__ import annotations
@@ -28,16 +27,6 @@ def uid_text(col: str) -> str:
     return f"(CASE WHEN regexp_matches({col}, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim({col}) AS BIGINT) END)"
 
 
-def rnd(num: str, den: str, places: int) -> str:
-    """num/den rounded half away from zero in integer arithmetic, as DOUBLE."""
-    s = 10**places
-    n = f"CAST(({num}) AS HUGEINT)"
-    d = f"CAST(({den}) AS HUGEINT)"
-    return (
-        f"(CASE WHEN {d} > 0 THEN CAST(sign({n}) * ((2 * abs({n}) * {s} + {d}) // (2 * {d})) AS DOUBLE) / {s} END)"
-    )
-
-
 IN_SCOPE = (
     "business IN ('FUEL', 'KIOSK', 'SHOP') AND channel IN ('CAJA', 'POSES', 'APPPERSONAS') "
     "AND authorizer = 'PERSONAS'"
