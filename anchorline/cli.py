@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from anchorline.config import DEFAULT
 from anchorline.jobs import batch, features, reports
 from anchorline.operators import propensity, quality
-from anchorline.plans import activation_snapshot, audit, backfill, email_effect, erasure
+from anchorline.plans import activation_snapshot, audit, backfill, email_effect, erasure, model_checks, refresh
 from anchorline.plans import features as plans
 from anchorline.plans.tables import record_run, write_table
 from anchorline.session import build_session
@@ -97,6 +97,7 @@ TABLE_JOBS = {
             "activation_attribution",
             "activation_survival",
             "site_demand_forecast",
+            "buyer_value_forecast",
         )
     },
     "shared_device_components": batch.shared_device_components,
@@ -104,6 +105,7 @@ TABLE_JOBS = {
     "late_load_impact": batch.late_load_impact,
     "propensity_evaluation": batch.propensity_evaluation,
     "scoring_set_explanations": batch.scoring_set_explanations,
+    "propensity_backtest": batch.propensity_backtest,
 }
 
 
@@ -211,6 +213,20 @@ def run_email_effect(spark: SparkSession, root: str, out: str) -> None:
     write_table(email_effect.balance(strata), os.path.join(out, "balance"))
 
 
+def run_refresh(spark: SparkSession, root: str, out: str) -> None:
+    """Applies the loads that ``out/loads`` does not hold yet; the snapshot and the report replace those of the last run."""
+    loads = os.path.join(out, "loads")
+    report = refresh.refresh(Sources.load(spark, root), loads)
+    write_table(refresh.current_snapshot(spark, loads), os.path.join(out, "snapshot"))
+    write_table(report, os.path.join(out, "report"))
+
+
+def run_selection(spark: SparkSession, root: str, out: str) -> None:
+    """Saves the best model in ``out/models``, where ``campaign_target_scores`` with the same output finds it."""
+    report = model_checks.select_model(plans.training_set(Sources.load(spark, root)), os.path.join(out, "models"))
+    write_table(report, os.path.join(out, "candidates"))
+
+
 def run_snapshot(spark: SparkSession, root: str, out: str, loads_per_version: int = 1) -> None:
     activation_snapshot.maintain(read_table(spark, root, "app_activity"), out, loads_per_version=loads_per_version)
 
@@ -262,6 +278,8 @@ def main(argv: list[str] | None = None) -> int:
         "campaign_target_scores": run_target_scores,
         "inactive_user_erasure": run_erasure,
         "email_effect": run_email_effect,
+        "feature_refresh": run_refresh,
+        "propensity_model_selection": run_selection,
         "first_activation_snapshot": run_snapshot,
     }
     if name == "first_activation_snapshot":

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from anchorline.config import DEFAULT
 from anchorline.operators import identity, propensity
-from anchorline.plans import activation_snapshot, audit, backfill, erasure
+from anchorline.plans import activation_snapshot, audit, backfill, erasure, model_checks, refresh
 from anchorline.plans import email_effect as mailing
 from anchorline.plans import features as plans
 from anchorline.session import scratch_path
@@ -94,10 +94,10 @@ def scoring_set_explanations(spark: SparkSession, root: str) -> DataFrame:
     return propensity.explanations(model, plans.scoring_set(src))
 
 
-def model_store(spark: SparkSession, root: str) -> str:
+def model_store(spark: SparkSession, root: str, kind: str = "propensity_models") -> str:
     """Where the models fitted on the tables under ``root`` are kept: a folder of the warehouse."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/propensity_models/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+    return f"{warehouse}/{kind}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def target_scores(src: Sources, store: str) -> DataFrame:
@@ -131,3 +131,19 @@ def inactive_user_erasure(spark: SparkSession, root: str) -> DataFrame:
 def email_effect(spark: SparkSession, root: str) -> DataFrame:
     """Additional activations caused by marketing e-mails, at four month ends."""
     return mailing.effect(mailing.stratify(mailing.mailing_matrix(Sources.load(spark, root))))
+
+
+def feature_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, changed and recomputed users of each weekly load applied to a new user feature snapshot."""
+    return refresh.refresh(Sources.load(spark, root), scratch_path(spark, f"snapshot-{uuid.uuid4().hex}"))
+
+
+def propensity_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of the propensity model as it would have been fitted at four past month ends."""
+    return model_checks.backtest(Sources.load(spark, root))
+
+
+def propensity_model_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated quality of the candidate models; the best is fitted on all rows and saved."""
+    matrix = plans.training_set(Sources.load(spark, root))
+    return model_checks.select_model(matrix, model_store(spark, root, "selected_models"))

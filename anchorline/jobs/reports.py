@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.config import DEFAULT
-from anchorline.operators import activation_analysis, demand, features, quality, reports
+from anchorline.operators import activation_analysis, buyer_value, demand, features, quality, reports
 from anchorline.plans import features as plans
 from anchorline.sources import Sources, read_table
 
@@ -262,3 +262,8 @@ def activation_survival(spark: SparkSession, root: str) -> DataFrame:
 def site_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Expected and actual purchases of each station on the seven days after September 2025."""
     return demand.site_demand_forecast(_t(spark, root, "tx_headers"), VOCAB)
+
+
+def buyer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected and actual spend of each active buyer in the three months after July 2025."""
+    return buyer_value.buyer_value_forecast(_t(spark, root, "tx_headers"), VOCAB)

@@ -15,12 +15,12 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorline.operators.ranking import rank_by
@@ -45,6 +45,11 @@ def prepare(matrix: DataFrame, numeric: list[str]) -> DataFrame:
     return matrix.select(*cols)
 
 
+def positive_chance() -> Column:
+    """The probability of label 1 in a classifier's output."""
+    return vector_to_array("probability")[1]
+
+
 @dataclass
 class PropensityModel:
     pipeline: PipelineModel
@@ -63,19 +68,23 @@ class PropensityModel:
         if absent:
             raise ValueError(f"the model needs columns that are missing: {', '.join(absent)}")
         out = self.pipeline.transform(prepare(matrix, self.numeric))
-        return out.withColumn("score", vector_to_array("probability")[1])
+        return out.withColumn("score", positive_chance())
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(path)
 
 
-def save_version(model: PropensityModel, spark: SparkSession, store: str) -> str:
+def save_version(model: PropensityModel, spark: SparkSession, store: str, settings: dict | None = None) -> str:
     """Saves the model as a new version under ``store`` and returns the version's name.
 
-    The list of inputs is written last: a version without it was never finished.
+    ``settings`` are kept next to it.  The list of inputs is written last: a
+    version without it was never finished.
     """
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
     model.pipeline.write().save(os.path.join(store, version, "pipeline"))
+    if settings is not None:
+        notes = spark.createDataFrame([(json.dumps(settings),)], "value string")
+        notes.coalesce(1).write.text(os.path.join(store, version, "settings"))
     inputs = spark.createDataFrame([(json.dumps(model.numeric),)], "value string")
     inputs.coalesce(1).write.text(os.path.join(store, version, "inputs"))
     return version
@@ -91,22 +100,30 @@ def load_latest(spark: SparkSession, store: str) -> tuple[str, PropensityModel]
     return None
 
 
-def fit(matrix: DataFrame, reg_param: float = 0.01, max_iter: int = 100) -> PropensityModel:
-    """Fits the model on a labelled feature matrix."""
-    numeric = numeric_inputs(matrix)
+def encoding(numeric: list[str]) -> list[Estimator | Transformer]:
+    """The stages that turn prepared inputs into the vector ``features``."""
     inputs = [f"{c}__v" for c in numeric] + [f"{c}__missing" for c in numeric]
-    stages = [
+    return [
         StringIndexer(inputCol=f"{CATEGORICAL}__cat", outputCol="_tender_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_tender_idx"], outputCols=["_tender_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=[*inputs, "_tender_vec"], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=False, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
     ]
-    data = prepare(matrix, numeric).withColumn("label", F.col("label").cast("double"))
+
+
+def labelled(matrix: DataFrame, numeric: list[str]) -> DataFrame:
+    """``prepare`` with the label as the number that classifiers ask for."""
+    return prepare(matrix, numeric).withColumn("label", F.col("label").cast("double"))
+
+
+def fit(matrix: DataFrame, classifier: Estimator | None = None) -> PropensityModel:
+    """Fits the model on a labelled feature matrix, by default as a logistic regression."""
+    numeric = numeric_inputs(matrix)
+    stages = [*encoding(numeric), classifier or LogisticRegression(regParam=0.01, maxIter=100)]
     # Every stage's fit and each optimizer pass reads the data: materialize
     # it once in the shared checkpoint folder instead of recomputing the
     # feature matrix per pass.
-    return PropensityModel(Pipeline(stages=stages).fit(stash(data, "model-input")), numeric)
+    return PropensityModel(Pipeline(stages=stages).fit(stash(labelled(matrix, numeric), "model-input")), numeric)
 
 
 def auc(scored: DataFrame, score: str = "score", label: str = "label") -> float:
